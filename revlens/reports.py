@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.operators import cohorts, subscriptions
+from revlens.operators import cohorts, kpis, roas, spend, subscriptions
 from revlens.session import configure
 from revlens.sources import Tables
 
@@ -83,4 +83,140 @@ def retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return cohorts.retention_cohorts(_facts(spark, base), PARAMS)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
+
+
+# Ad spend
+
+
+def _spend_lines(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return spend.normalize_spend(spend.spend_report_rows(t.spend_reports), t.label_rules)
+
+
+def spend_report_rows(spark: SparkSession, base: str) -> DataFrame:
+    return spend.spend_report_rows(_tables(spark, base).spend_reports)
+
+
+def normalize_spend(spark: SparkSession, base: str) -> DataFrame:
+    return _spend_lines(spark, base).select("report_id", "line", "app_id", "iso", "date", "cost", "status")
+
+
+def unmapped_spend_labels(spark: SparkSession, base: str) -> DataFrame:
+    return spend.unmapped_spend_labels(_spend_lines(spark, base))
+
+
+def _spend_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return spend.spend_rollup(_spend_lines(spark, base), _tables(spark, base).apps)
+
+
+def spend_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return _spend_rollup(spark, base)
+
+
+# Install cohorts and return on ad spend
+
+
+def _revenue(spark: SparkSession, base: str):
+    t = _tables(spark, base)
+    unique = subscriptions.unique_events(t.revenue_events)
+    facts = subscriptions.subscription_facts(unique)
+    return unique, facts, roas.cohort_revenue_by_age(unique, facts, PARAMS)
+
+
+def _roas(spark: SparkSession, base: str) -> DataFrame:
+    _, facts, revenue = _revenue(spark, base)
+    return roas.roas_cohorts(revenue, facts, _spend_rollup(spark, base), PARAMS)
+
+
+def cohort_revenue_by_age(spark: SparkSession, base: str) -> DataFrame:
+    return _revenue(spark, base)[2]
+
+
+def roas_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return _roas(spark, base)
+
+
+def revenue_curves(spark: SparkSession, base: str) -> DataFrame:
+    return roas.revenue_curves(_revenue(spark, base)[2], PARAMS)
+
+
+def break_even_age(spark: SparkSession, base: str) -> DataFrame:
+    _, facts, revenue = _revenue(spark, base)
+    cohorts_ = roas.roas_cohorts(revenue, facts, _spend_rollup(spark, base), PARAMS)
+    return roas.break_even_age(roas.revenue_curves(revenue, PARAMS), cohorts_)
+
+
+def roas_by_period(spark: SparkSession, base: str) -> DataFrame:
+    return roas.roas_by_period(_roas(spark, base), PARAMS)
+
+
+def _proas(spark: SparkSession, base: str) -> DataFrame:
+    return roas.proas_inputs(_facts(spark, base), _spend_rollup(spark, base), PARAMS)
+
+
+def proas_inputs(spark: SparkSession, base: str) -> DataFrame:
+    return _proas(spark, base)
+
+
+def weekly_proceeds_estimate(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return roas.weekly_proceeds_estimate(subscriptions.unique_events(t.revenue_events), PARAMS)
+
+
+def roas_proas_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    _, facts, revenue = _revenue(spark, base)
+    spend_ = _spend_rollup(spark, base)
+    return roas.roas_proas_reconciliation(
+        roas.roas_cohorts(revenue, facts, spend_, PARAMS), roas.proas_inputs(facts, spend_, PARAMS)
+    )
+
+
+def roas_projection(spark: SparkSession, base: str) -> DataFrame:
+    unique, facts, _ = _revenue(spark, base)
+    return roas.roas_projection(
+        roas.proas_inputs(facts, _spend_rollup(spark, base), PARAMS), roas.weekly_proceeds_estimate(unique, PARAMS)
+    )
+
+
+# Dashboard KPIs
+
+
+def app_event_fields(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.app_event_fields(_tables(spark, base).app_events)
+
+
+def trial_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.trial_outcomes(_tables(spark, base).revenue_events, PARAMS.today)
+
+
+def trial_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.trial_kpis(trial_outcomes(spark, base))
+
+
+def install_funnel(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return kpis.install_funnel(t.app_events, t.revenue_events, PARAMS.today)
+
+
+def install_funnel_approx(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return kpis.install_funnel_approx(t.app_events, t.revenue_events, PARAMS.today)
+
+
+def install_to_paid(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return kpis.install_to_paid(t.app_events, t.revenue_events, PARAMS.today)
+
+
+def daily_kpi_series(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.daily_kpi_series(
+        trial_kpis(spark, base), install_funnel(spark, base), install_to_paid(spark, base), PARAMS.today
+    )
+
+
+def kpi_headline(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.kpi_headline(daily_kpi_series(spark, base), PARAMS.today)
+
+
+def user_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.user_lifetime_value(_tables(spark, base).app_events)
