@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.operators import cohorts, kpis, roas, spend, subscriptions
+from revlens.operators import billing, cohorts, kpis, ledger, roas, spend, subscriptions
 from revlens.session import configure
 from revlens.sources import Tables
 
@@ -220,3 +220,120 @@ def kpi_headline(spark: SparkSession, base: str) -> DataFrame:
 
 def user_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
     return kpis.user_lifetime_value(_tables(spark, base).app_events)
+
+
+# Ledger: subscription webhooks
+
+
+def classify_subscription_events(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.classify_subscription_events(_tables(spark, base).sub_webhooks).select("event_id", "type", "transaction_type")
+
+
+def label_store_apps(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ledger.label_store_apps(t.sub_webhooks, t.label_rules)
+
+
+def subscription_ledger_rows(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ledger.subscription_ledger_rows(ledger.classify_subscription_events(t.sub_webhooks))
+
+
+def subscription_webhook_ingest(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ledger.subscription_webhook_ingest(t.sub_webhooks, t.ledger, t.label_rules)
+
+
+def subscription_webhook_rejects(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ledger.subscription_webhook_rejects(t.sub_webhooks, t.ledger, t.label_rules)
+
+
+def billing_recovery_flags(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.billing_recovery_flags(_tables(spark, base).ledger)
+
+
+def running_lifetime_spend(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.running_lifetime_spend(_tables(spark, base).ledger)
+
+
+def activity_feed(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.activity_feed(_tables(spark, base).ledger)
+
+
+def activity_history(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.activity_history(_tables(spark, base).ledger)
+
+
+def legacy_ledger_repair(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ledger.legacy_ledger_repair(t.ledger, t.label_rules).select(
+        "event_id", "app_name", "relabeled_from_legacy", "store", "product_id"
+    )
+
+
+def legacy_repair_counts(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ledger.legacy_repair_counts(t.ledger, t.label_rules)
+
+
+# Ledger: web billing
+
+
+def billing_envelope_routing(spark: SparkSession, base: str) -> DataFrame:
+    return billing.route_billing_envelopes(_tables(spark, base).billing_events)
+
+
+def classify_invoices(spark: SparkSession, base: str) -> DataFrame:
+    return billing.classify_invoices(_tables(spark, base).invoices).select("id", "billing_reason", "transaction_type")
+
+
+LEDGER_PROJECTION = [
+    "id", "transaction_type", "price", "currency", "product_id", "app_name", "country_code", "purchased_at_ms",
+    "app_user_id", "original_transaction_id", "is_sandbox", "stripe_dedupe_key",
+]
+
+
+def invoice_ledger_rows(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return billing.invoice_ledger_rows(t.invoices, t.products, t.label_rules).select(*LEDGER_PROJECTION)
+
+
+def charge_ledger_rows(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return billing.charge_ledger_rows(t.charges, t.label_rules).select(*LEDGER_PROJECTION)
+
+
+def refund_ledger_rows(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return billing.refund_ledger_rows(t.charges, t.invoices, t.products, t.label_rules).select(
+        "id", "price", "product_id", "app_name", "purchased_at_ms", "app_user_id", "original_transaction_id",
+        "is_sandbox", "stripe_dedupe_key",
+    )
+
+
+def label_billing_apps(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return billing.label_billing_apps(t.invoices, t.charges, t.products, t.label_rules)
+
+
+def resolve_billing_identity(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return billing.resolve_billing_identity(t.invoices, t.charges)
+
+
+def billing_webhook_ingest(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ledger.billing_webhook_ingest(t.billing_events, t.invoices, t.products, t.label_rules, t.ledger).select(
+        *ledger.BILLING_INGEST_COLUMNS
+    )
+
+
+def billing_webhook_rejects(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ledger.billing_webhook_rejects(t.billing_events, t.invoices, t.products, t.label_rules, t.ledger)
+
+
+def dedupe_ledger(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ledger.dedupe_ledger(t.sub_webhooks, t.billing_events, t.invoices, t.products, t.label_rules, t.ledger)
