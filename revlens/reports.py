@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.operators import billing, cohorts, kpis, ledger, roas, spend, subscriptions
+from revlens.operators import billing, cohorts, kpis, ledger, mrr, roas, spend, subscriptions
 from revlens.session import configure
 from revlens.sources import Tables
 
@@ -337,3 +337,11 @@ def billing_webhook_rejects(spark: SparkSession, base: str) -> DataFrame:
 def dedupe_ledger(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return ledger.dedupe_ledger(t.sub_webhooks, t.billing_events, t.invoices, t.products, t.label_rules, t.ledger)
+
+
+# Portfolio MRR
+
+
+def portfolio_mrr(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return mrr.portfolio_mrr(t.app_mrr, t.apps, PARAMS.as_of)
