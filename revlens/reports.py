@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.operators import billing, cohorts, kpis, ledger, mrr, roas, spend, subscriptions
-from revlens.session import configure
+from revlens.operators import billing, cohorts, kpis, ledger, roas, spend, subscriptions
+from revlens.plans import jobs
+from revlens.session import configure, run_dir
 from revlens.sources import Tables
 
 PARAMS = config.Params()
@@ -343,5 +344,38 @@ def dedupe_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 
 def portfolio_mrr(spark: SparkSession, base: str) -> DataFrame:
-    t = _tables(spark, base)
-    return mrr.portfolio_mrr(t.app_mrr, t.apps, PARAMS.as_of)
+    """The seven trailing days, upserted into a fresh MRR table in the shared folder."""
+    return jobs.upsert_portfolio_mrr(spark, base, f"{run_dir(spark, 'portfolio_mrr')}/mrr", PARAMS.as_of)
+
+
+# Jobs that write tables; each run writes under its own folder in the shared folder.
+
+
+def spend_sync(spark: SparkSession, base: str) -> DataFrame:
+    folder = run_dir(spark, "spend_sync")
+    return jobs.sync_spend(spark, base, f"{folder}/spend", f"{folder}/unmapped_spend_labels", PARAMS.as_of)
+
+
+def unified_ledger_build(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.build_unified_ledger(spark, base, f"{run_dir(spark, 'unified_ledger')}/ledger")
+
+
+def _backfill(spark: SparkSession, base: str) -> jobs.Backfill:
+    return jobs.run_backfill(spark, base, _tables(spark, base).path("ledger"), dry_run=True, as_of=PARAMS.as_of)
+
+
+def billing_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Dry run of the billing backfill against the stored ledger."""
+    return _backfill(spark, base).rows
+
+
+def billing_backfill_counts(spark: SparkSession, base: str) -> DataFrame:
+    return _backfill(spark, base).counts
+
+
+def daily_cohort_refresh(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.daily_refresh(spark, base, run_dir(spark, "daily_refresh"), PARAMS.as_of)
+
+
+def cohort_snapshot_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.cohort_snapshots(spark, base, PARAMS.as_of)

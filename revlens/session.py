@@ -49,8 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
     Read from `spark.checkpoint.dir`; a session without one (a local test run)
     gets a fresh folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     path = tempfile.mkdtemp(prefix="revlens-")
     spark.conf.set("spark.checkpoint.dir", path)
