@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revlens import config
 from revlens.operators import billing, cohorts, kpis, ledger, roas, spend, subscriptions
 from revlens.plans import jobs
+from revlens.streaming import ledger_stream
 from revlens.session import configure, run_dir
 from revlens.sources import Tables
 
@@ -379,3 +380,41 @@ def daily_cohort_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 def cohort_snapshot_payloads(spark: SparkSession, base: str) -> DataFrame:
     return jobs.cohort_snapshots(spark, base, PARAMS.as_of)
+
+
+# Streaming ingest over the stored webhook tables as landing folders
+
+
+def _stream_inputs(spark: SparkSession, base: str) -> ledger_stream.StreamInputs:
+    t = _tables(spark, base)
+    return ledger_stream.StreamInputs(t.ledger, t.label_rules, t.products, t.invoices)
+
+
+def ledger_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    folder = run_dir(spark, "ledger_stream")
+    return ledger_stream.run_ledger_stream(
+        spark, t.path("sub_webhooks"), t.path("billing_events"), _stream_inputs(spark, base), f"{folder}/out",
+        f"{folder}/checkpoint",
+    )
+
+
+def _subscription_stream(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    folder = run_dir(spark, "subscription_stream")
+    out = f"{folder}/out"
+    ledger_stream.start_subscription_stream(
+        spark, t.path("sub_webhooks"), _stream_inputs(spark, base), out, f"{folder}/checkpoint"
+    ).awaitTermination()
+    return ledger_stream.appended_subscription_rows(spark, out)
+
+
+def webhook_stream_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    return _subscription_stream(spark, base).select(F.col("event_id").cast("bigint"), "transaction_type")
+
+
+def stream_lifetime_state(spark: SparkSession, base: str) -> DataFrame:
+    return _subscription_stream(spark, base).select(
+        F.col("event_id").cast("bigint"), "transaction_type", F.col("recovered_from_billing").cast("boolean"),
+        F.col("lifetime_spend").cast("decimal(18,2)"), F.col("lifetime_payments").cast("bigint"),
+    )
