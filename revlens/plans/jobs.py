@@ -19,6 +19,7 @@ from revlens.operators import billing, cohorts, ledger, mrr, roas, spend, subscr
 from revlens.plans.tables import append_rows, read_if_exists, replace_table, upsert_by_key
 from revlens.session import configure, run_dir
 from revlens.sources import Tables
+from revlens.sources.tables import LEDGER
 
 SPEND_KEYS = ["app_id", "geo", "date"]
 SPEND_COLUMNS = ["app_id", "geo", "date", "app_name", "spend_usd"]
@@ -315,3 +316,84 @@ def daily_refresh(spark: SparkSession, base: str, out_dir: str, as_of: datetime
     return spark.createDataFrame(
         [(n, r, ok, all_ok) for n, r, ok in status], "output string, rows bigint, ok boolean, all_ok boolean"
     )
+
+
+# Webhook ingest into the ledger table
+
+
+@dataclass
+class Ingest:
+    """Rows one ingest run appended, per provider, and the deliveries it rejected."""
+
+    sub_rows: DataFrame
+    billing_rows: DataFrame
+    sub_rejects: DataFrame
+    billing_rejects: DataFrame
+
+
+def as_ledger_rows(df: DataFrame, event_id) -> DataFrame:
+    """New ingest rows in the stored ledger's layout; columns a provider lacks are NULL."""
+    have = set(df.columns)
+    cols = []
+    for field in LEDGER.fields:
+        if field.name == "event_id":
+            cols.append(event_id.cast("string").alias("event_id"))
+        elif field.name in have:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def ingest_webhooks(spark: SparkSession, base: str, ledger_path: str, rejects_dir: str | None = None) -> Ingest:
+    """Append the new ledger rows of landed subscription webhooks and billing envelopes to the ledger.
+
+    The stored ledger at `ledger_path` is the dedupe and history reference.
+    Appended rows carry the webhook event id (or envelope id) as their event_id,
+    and deliveries whose id is already stored are skipped, so a rerun appends
+    nothing, also for rows without a dedupe key. New rows are materialised in the
+    run folder before the append, so the returned frames describe this run.
+    """
+    configure(spark)
+    t = Tables(spark, base)
+    stored = spark.read.schema(LEDGER).parquet(ledger_path)
+    stored_ids = stored.select(F.col("event_id").alias("_stored_id"))
+    webhooks = t.sub_webhooks.join(stored_ids, F.col("event_id").cast("string") == F.col("_stored_id"), "left_anti")
+    envelopes = t.billing_events.join(stored_ids, F.col("id") == F.col("_stored_id"), "left_anti")
+    sub_new = ledger.subscription_webhook_ingest(webhooks, stored, t.label_rules)
+    bill_new = ledger.billing_webhook_ingest(envelopes, t.invoices, t.products, t.label_rules, stored).withColumn(
+        "recovered_from_billing", F.lit(False)
+    )
+    folder = run_dir(spark, "ingest")
+    sub_new.write.parquet(f"{folder}/sub")
+    bill_new.write.parquet(f"{folder}/billing")
+    sub_rows = spark.read.parquet(f"{folder}/sub")
+    bill_rows = spark.read.parquet(f"{folder}/billing")
+    append_rows(
+        as_ledger_rows(sub_rows, F.col("event_id")).unionByName(as_ledger_rows(bill_rows, F.col("envelope_id"))),
+        ledger_path,
+    )
+    sub_rejects = ledger.subscription_webhook_rejects(t.sub_webhooks, stored, t.label_rules)
+    bill_rejects = ledger.billing_webhook_rejects(t.billing_events, t.invoices, t.products, t.label_rules, stored)
+    if rejects_dir:
+        replace_table(sub_rejects, f"{rejects_dir.rstrip('/')}/sub")
+        replace_table(bill_rejects, f"{rejects_dir.rstrip('/')}/billing")
+    return Ingest(sub_rows, bill_rows, sub_rejects, bill_rejects)
+
+
+# Legacy ledger repair
+
+
+def repair_legacy_ledger(spark: SparkSession, base: str, ledger_path: str, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the repaired ledger as a new table at `out_path` and return it with the action counts.
+
+    The input ledger is only read. Counts are taken from the same read as the repair.
+    """
+    configure(spark)
+    t = Tables(spark, base)
+    current = spark.read.schema(LEDGER).parquet(ledger_path)
+    counts = ledger.legacy_repair_counts(current, t.label_rules)
+    folder = run_dir(spark, "repair")
+    counts.write.parquet(f"{folder}/counts")
+    replace_table(ledger.legacy_ledger_repair(current, t.label_rules), out_path)
+    return spark.read.parquet(out_path), spark.read.parquet(f"{folder}/counts")

@@ -268,10 +268,10 @@ def activity_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def legacy_ledger_repair(spark: SparkSession, base: str) -> DataFrame:
+    """The repaired ledger, written as a new table in the shared folder; the stored ledger is only read."""
     t = _tables(spark, base)
-    return ledger.legacy_ledger_repair(t.ledger, t.label_rules).select(
-        "event_id", "app_name", "relabeled_from_legacy", "store", "product_id"
-    )
+    repaired, _ = jobs.repair_legacy_ledger(spark, base, t.path("ledger"), f"{run_dir(spark, 'legacy_repair')}/ledger")
+    return repaired.select("event_id", "app_name", "relabeled_from_legacy", "store", "product_id")
 
 
 def legacy_repair_counts(spark: SparkSession, base: str) -> DataFrame:

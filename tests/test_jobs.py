@@ -154,3 +154,38 @@ def test_unified_ledger_has_one_owner_per_sale(spark, sf001, tmp_path):
     new = merged.where(F.col("source") != "stored")
     assert new.where((F.col("source") == "sub") & (F.upper("store") == "STRIPE")).count() == 0
     assert merged.groupBy("source", "source_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_ingest_appends_once(spark, sf001, tmp_path):
+    path = copy_ledger(spark, sf001, tmp_path)
+    t = Tables(spark, sf001)
+    stored = t.ledger.count()
+    run = jobs.ingest_webhooks(spark, sf001, path, str(tmp_path / "rejects"))
+    sub_cols = ["event_id", "transaction_type", "price", "recovered_from_billing", "lifetime_spend", "lifetime_payments"]
+    expected_sub = reports.subscription_webhook_ingest(spark, sf001).select(*sub_cols).collect()
+    ok, why = same_rows(run.sub_rows.select(*sub_cols).collect(), expected_sub)
+    assert ok, why
+    bill_cols = ["envelope_id", "transaction_type", "price", "lifetime_spend", "lifetime_payments"]
+    expected_bill = reports.billing_webhook_ingest(spark, sf001).select(*bill_cols).collect()
+    ok, why = same_rows(run.billing_rows.select(*bill_cols).collect(), expected_bill)
+    assert ok, why
+    added = len(expected_sub) + len(expected_bill)
+    assert spark.read.parquet(path).count() == stored + added
+    again = jobs.ingest_webhooks(spark, sf001, path)
+    assert again.sub_rows.count() == 0 and again.billing_rows.count() == 0
+    assert spark.read.parquet(path).count() == stored + added
+    rejects = spark.read.parquet(str(tmp_path / "rejects" / "sub"))
+    assert rejects.count() == reports.subscription_webhook_rejects(spark, sf001).count()
+
+
+def test_legacy_repair_writes_new_table_and_is_stable(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    source = copy_ledger(spark, sf001, tmp_path)
+    repaired, counts = jobs.repair_legacy_ledger(spark, sf001, source, str(tmp_path / "repaired"))
+    c = counts.first()
+    assert spark.read.parquet(source).count() == t.ledger.count()
+    assert repaired.count() == t.ledger.count() - c["deleted"]
+    assert repaired.where(F.col("relabeled_from_legacy") & (F.col("store") == "STRIPE")).count() >= c["relabeled"]
+    _, second = jobs.repair_legacy_ledger(spark, sf001, str(tmp_path / "repaired"), str(tmp_path / "repaired2"))
+    s = second.first()
+    assert s["deleted"] == 0 and s["relabeled"] == 0
