@@ -20,6 +20,8 @@ from revlens import config
 from revlens.functions.exprs import is_true, nonempty, or_empty, round_money
 from revlens.functions.rules import exact_lookup, first_label, load_rules
 from revlens.operators import billing
+from revlens.operators.running import running
+from revlens.session import materialize
 
 ANCHOR_TYPES = ("renewal", "new_subscription", "trial_to_paid")
 
@@ -200,32 +202,48 @@ def with_history_flags(history: DataFrame) -> DataFrame:
     trial conversion, or an issue and no such anchor. lifetime: over rows ordered
     by (received_at, row id) up to this row, paid prices minus refunds, and the
     number of paid rows; only on paid rows.
+
+    Both are running aggregates per subscription computed by a sliced scan
+    (`revlens.operators.running`), so one subscription with a huge history is
+    spread over many tasks. "Strictly earlier" compares arrival times, so the
+    last anchor and issue times are scanned over (subscription, arrival time)
+    groups, which also collapses any pile of copies sharing one arrival time.
     """
     has_id = F.col("original_transaction_id") != ""
-    keyed = history.where(has_id)
-    unkeyed = history.where(~has_id)
     part = ["original_transaction_id", "is_sandbox"]
-    micros = F.unix_micros(F.col("received_at"))
-    earlier = Window.partitionBy(*part).orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
-    running = Window.partitionBy(*part).orderBy("received_at", "row_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keyed = history.where(has_id).withColumn("_micros", F.unix_micros(F.col("received_at")))
+    unkeyed = history.where(~has_id)
     ttype = F.col("transaction_type")
     paid = ttype.isin(*config.PAID_TYPES)
-    last_anchor = F.max(F.when(ttype.isin(*ANCHOR_TYPES), micros)).over(earlier)
-    last_issue = F.max(F.when(ttype == "billing_issue", micros)).over(earlier)
+    delta = F.when(paid, F.col("price")).when(ttype == "refund", -F.abs(F.col("price"))).otherwise(F.lit(0))
+    totals = running(
+        keyed, part, ["received_at", "row_id"],
+        sums={"_spend": delta, "_payments": F.when(paid, F.lit(1)).otherwise(F.lit(0))},
+    )
+    per_time = keyed.groupBy(*part, "_micros").agg(
+        F.max(F.when(ttype.isin(*ANCHOR_TYPES), F.col("_micros"))).alias("_anchor_at"),
+        F.max(F.when(ttype == "billing_issue", F.col("_micros"))).alias("_issue_at"),
+    )
+    earlier = running(
+        per_time, part, ["_micros"], maxes={"_last_anchor": F.col("_anchor_at"), "_last_issue": F.col("_issue_at")},
+        inclusive=False,
+    ).select(
+        *[F.col(c).alias(f"_e_{c}") for c in part], F.col("_micros").alias("_e_micros"), "_last_anchor", "_last_issue"
+    )
+    match = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in part] + [F.col("_micros") == F.col("_e_micros")]
+    joined = totals.join(earlier, match, "left")
+    last_anchor, last_issue = F.col("_last_anchor"), F.col("_last_issue")
     recovered = (
         (ttype == "renewal")
         & ~is_true(F.upper(F.col("store")) == "STRIPE")
         & last_issue.isNotNull()
         & (last_anchor.isNull() | (last_issue > last_anchor))
     )
-    delta = F.when(paid, F.col("price")).when(ttype == "refund", -F.abs(F.col("price"))).otherwise(F.lit(0))
-    spend = F.sum(delta).over(running)
-    payments = F.sum(F.when(paid, F.lit(1)).otherwise(F.lit(0))).over(running)
-    flagged = keyed.select(
-        "*",
+    flagged = joined.select(
+        *history.columns,
         F.coalesce(recovered, F.lit(False)).alias("recovered_from_billing"),
-        F.when(paid, round_money(spend)).alias("lifetime_spend"),
-        F.when(paid, payments.cast("bigint")).alias("lifetime_payments"),
+        F.when(paid, round_money(F.col("_spend"))).alias("lifetime_spend"),
+        F.when(paid, F.col("_payments").cast("bigint")).alias("lifetime_payments"),
     )
     rest = unkeyed.select(
         "*",
@@ -282,8 +300,8 @@ def subscription_candidates(webhooks: DataFrame, rules: DataFrame) -> DataFrame:
 
 def subscription_webhook_ingest(webhooks: DataFrame, ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """New ledger rows from landed subscription webhooks."""
-    cands = subscription_candidates(webhooks, rules)
-    kept = first_arrivals(cands, stored_subscription_keys(ledger), "event_id")
+    cands = materialize(subscription_candidates(webhooks, rules))
+    kept = materialize(first_arrivals(cands, stored_subscription_keys(ledger), "event_id"))
     enriched = enrich_new_rows(kept, ledger, "event_id")
     return enriched.select(*SUB_INGEST_COLUMNS)
 
@@ -293,7 +311,7 @@ def subscription_webhook_rejects(webhooks: DataFrame, ledger: DataFrame, rules:
     early = webhooks.withColumn("reason", subscription_reject_reason()).where(F.col("reason").isNotNull()).select(
         "event_id", "type", "reason"
     )
-    cands = subscription_candidates(webhooks, rules)
+    cands = materialize(subscription_candidates(webhooks, rules))
     dup = losing_candidates(cands, stored_subscription_keys(ledger), "event_id").select(
         "event_id", F.col("event_type").alias("type"), F.lit("duplicate").alias("reason")
     )
@@ -329,8 +347,8 @@ def billing_candidates(envelopes: DataFrame, invoices: DataFrame, products: Data
 def billing_webhook_ingest(envelopes: DataFrame, invoices: DataFrame, products: DataFrame, rules: DataFrame,
                            ledger: DataFrame) -> DataFrame:
     """New ledger rows from landed billing envelopes, without double counting."""
-    cands = billing_candidates(envelopes, invoices, products, rules)
-    kept = first_arrivals(cands, stored_billing_keys(ledger), "envelope_id")
+    cands = materialize(billing_candidates(envelopes, invoices, products, rules))
+    kept = materialize(first_arrivals(cands, stored_billing_keys(ledger), "envelope_id"))
     enriched = enrich_new_rows(kept.withColumn("_rid", F.concat_ws("@", "envelope_id", F.col("received_at").cast("string"))), ledger, "_rid")
     return enriched.select(*BILLING_INGEST_COLUMNS, "proceeds", "price_local", "store", "environment")
 
@@ -351,7 +369,7 @@ def billing_webhook_rejects(envelopes: DataFrame, invoices: DataFrame, products:
     early = envelopes.select(
         F.col("id").alias("envelope_id"), F.col("received_at").alias("delivered_at"), "type", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
-    cands = billing_candidates(envelopes, invoices, products, rules)
+    cands = materialize(billing_candidates(envelopes, invoices, products, rules))
     dup = losing_candidates(cands, stored_billing_keys(ledger), "envelope_id").select(
         "envelope_id",
         F.col("received_at").alias("delivered_at"),
@@ -372,8 +390,8 @@ def dedupe_ledger(webhooks: DataFrame, envelopes: DataFrame, invoices: DataFrame
         F.lit("billing").alias("source"), F.col("envelope_id").alias("source_id"), "transaction_type", "dedupe_key",
         "received_at",
     )
-    kept_sub = first_arrivals(sub, stored_subscription_keys(ledger), "source_id")
-    kept_bill = first_arrivals(bill, stored_billing_keys(ledger), "source_id")
+    kept_sub = first_arrivals(materialize(sub), stored_subscription_keys(ledger), "source_id")
+    kept_bill = first_arrivals(materialize(bill), stored_billing_keys(ledger), "source_id")
     return kept_sub.unionByName(kept_bill).select("source", "source_id", "transaction_type", "dedupe_key")
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock, adaptive execution with
 # partition coalescing and skew-join splitting.
@@ -68,3 +68,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder and cut its lineage.
+
+    For intermediate results that several later steps read: each step then
+    scans the checkpoint instead of recomputing the joins behind it, and a lost
+    executor does not send the job back to the source tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
