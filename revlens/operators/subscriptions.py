@@ -46,9 +46,18 @@ def production_revenue_events(
     return events.where(cond)
 
 
+def production_events(events: DataFrame) -> DataFrame:
+    """Every production revenue event once (copies share event_id), with or without a subscription id."""
+    return events.where(F.col("is_sandbox") == F.lit(False)).dropDuplicates(["event_id"])
+
+
+def with_subscription_id(events: DataFrame) -> DataFrame:
+    return events.where(F.col("otid").isNotNull() & (F.col("otid") != ""))
+
+
 def unique_events(events: DataFrame) -> DataFrame:
-    """Production revenue events with exact repeats collapsed (copies share event_id)."""
-    return production_revenue_events(events).dropDuplicates(["event_id"])
+    """Production revenue events of a subscription, with exact repeats collapsed (copies share event_id)."""
+    return with_subscription_id(production_events(events))
 
 
 def role_columns() -> dict[str, Column]:

@@ -235,8 +235,9 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 @dataclass
 class RefreshInputs:
-    """The revenue log scanned once: deduplicated events and subscription facts, checkpointed."""
+    """The revenue log scanned once: deduplicated production events and subscription facts, checkpointed."""
 
+    production: DataFrame
     unique: DataFrame
     facts: DataFrame
     params: config.Params
@@ -246,8 +247,9 @@ class RefreshInputs:
         configure(spark)
         run_dir(spark, "refresh")
         t = Tables(spark, base)
-        unique = subscriptions.unique_events(t.revenue_events).checkpoint()
-        return cls(unique, subscriptions.subscription_facts(unique).checkpoint(), params)
+        production = subscriptions.production_events(t.revenue_events).checkpoint()
+        unique = subscriptions.with_subscription_id(production)
+        return cls(production, unique, subscriptions.subscription_facts(unique).checkpoint(), params)
 
     def start_cohorts(self) -> dict:
         return {
@@ -261,7 +263,7 @@ class RefreshInputs:
         return {
             "roas_cohorts": roas.roas_cohorts(revenue, self.facts, spend_rows, self.params),
             "proas_inputs": roas.proas_inputs(self.facts, spend_rows, self.params),
-            "weekly_proceeds_estimate": roas.weekly_proceeds_estimate(self.unique, self.params),
+            "weekly_proceeds_estimate": roas.weekly_proceeds_estimate(self.production, self.params),
         }
 
 

@@ -125,6 +125,10 @@ def _revenue(spark: SparkSession, base: str):
     return unique, facts, roas.cohort_revenue_by_age(unique, facts, PARAMS)
 
 
+def _production(spark: SparkSession, base: str) -> DataFrame:
+    return subscriptions.production_events(_tables(spark, base).revenue_events)
+
+
 def _roas(spark: SparkSession, base: str) -> DataFrame:
     _, facts, revenue = _revenue(spark, base)
     return roas.roas_cohorts(revenue, facts, _spend_rollup(spark, base), PARAMS)
@@ -162,7 +166,7 @@ def proas_inputs(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_proceeds_estimate(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return roas.weekly_proceeds_estimate(subscriptions.unique_events(t.revenue_events), PARAMS)
+    return roas.weekly_proceeds_estimate(subscriptions.production_events(t.revenue_events), PARAMS)
 
 
 def roas_proas_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -174,9 +178,10 @@ def roas_proas_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def roas_projection(spark: SparkSession, base: str) -> DataFrame:
-    unique, facts, _ = _revenue(spark, base)
+    _, facts, _ = _revenue(spark, base)
     return roas.roas_projection(
-        roas.proas_inputs(facts, _spend_rollup(spark, base), PARAMS), roas.weekly_proceeds_estimate(unique, PARAMS)
+        roas.proas_inputs(facts, _spend_rollup(spark, base), PARAMS),
+        roas.weekly_proceeds_estimate(_production(spark, base), PARAMS),
     )
 
 
