@@ -13,6 +13,7 @@ fields and breaks ties by `event_id`.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -46,9 +47,21 @@ def production_revenue_events(
     return events.where(cond)
 
 
+# Revenue-log columns the subscription reports read.
+EVENT_COLUMNS = (
+    "event_id", "app_id", "otid", "name", "ts", "purchased_at", "install_at", "expiration_at", "product_id",
+    "price", "proceeds", "is_refund", "country_code", "cancel_reason",
+)
+
+
 def production_events(events: DataFrame) -> DataFrame:
-    """Every production revenue event once (copies share event_id), with or without a subscription id."""
-    return events.where(F.col("is_sandbox") == F.lit(False)).dropDuplicates(["event_id"])
+    """Every production revenue event once, with or without a subscription id.
+
+    Rows sharing an event_id are exact copies, so a distinct over the read
+    columns removes them. It runs as a hash aggregate combined map-side, where
+    deduplicating on event_id alone would sort the whole log.
+    """
+    return events.where(F.col("is_sandbox") == F.lit(False)).select(*EVENT_COLUMNS).distinct()
 
 
 def with_subscription_id(events: DataFrame) -> DataFrame:
@@ -88,9 +101,25 @@ def _geo_condition(geo: str) -> Column:
     return is_true(F.col("country_code") == F.lit(geo))
 
 
-def _first(cond: Column, *fields: str) -> Column:
-    """Earliest row by (purchased_at, event_id) among rows matching cond, as a struct."""
-    return F.min(F.when(cond, F.struct(F.col("purchased_at"), F.col("event_id"), *[F.col(f) for f in fields])))
+def order_key() -> Column:
+    """(purchased_at, event_id) packed into one decimal(38,0) that sorts the same way.
+
+    A fixed-width key lets `min_by` pick a subscription's first row inside a hash
+    aggregate; a struct key would force a sort-based aggregate over the whole log.
+    """
+    micros = (F.unix_micros(F.col("purchased_at")).cast("decimal(38,0)") + F.lit(Decimal(10**17))) * F.lit(Decimal(10**20))
+    return (micros + F.col("event_id").cast("decimal(38,0)") + F.lit(Decimal(2**63))).cast("decimal(38,0)")
+
+
+def _first(cond: Column, value: Column) -> Column:
+    """`value` on the earliest row by (purchased_at, event_id) among rows matching cond."""
+    return F.min_by(value, F.when(cond, order_key()))
+
+
+def is_annual(product: Column) -> Column:
+    """The product id says annual or year (any case)."""
+    p = F.lower(product)
+    return p.contains("annual") | p.contains("year")
 
 
 def subscription_facts(unique: DataFrame, geos: tuple = config.GEOS) -> DataFrame:
@@ -109,7 +138,7 @@ def subscription_facts(unique: DataFrame, geos: tuple = config.GEOS) -> DataFram
     aggs = [
         # starts
         F.min(F.when(initial, F.col("purchased_at"))).alias("start_at"),
-        _first(initial, "product_id").alias("start_first"),
+        _first(initial, is_annual(F.col("product_id"))).alias("start_annual"),
         # intent churn on the event clock
         F.min(F.when(leave, F.col("ts"))).alias("leave_at"),
         F.max(F.when(paid_renewal, whole_seconds(F.col("ts")))).alias("last_renewal_s"),
@@ -125,7 +154,7 @@ def subscription_facts(unique: DataFrame, geos: tuple = config.GEOS) -> DataFram
         # economics
         F.sum(F.when(paid_name() & ~is_refund, F.col("proceeds"))).alias("paid_proceeds"),
         F.sum(F.when(is_refund, F.abs(F.col("proceeds")))).alias("refund_proceeds"),
-        _first(paid & F.lower(F.col("product_id")).contains("week"), "proceeds").alias("weekly_first"),
+        _first(paid & F.lower(F.col("product_id")).contains("week"), F.col("proceeds")).alias("weekly_price"),
         # refunds on the event clock, by price
         F.sum(F.when(paid_name() & ~is_refund & (F.col("price") > 0), F.col("price"))).alias("gross_price"),
         F.sum(F.when(is_refund, F.col("price"))).alias("refund_price"),
@@ -137,16 +166,15 @@ def subscription_facts(unique: DataFrame, geos: tuple = config.GEOS) -> DataFram
             F.count_if(cond).alias(f"{g}_n"),
             F.min(F.when(cond, F.col("install_at"))).alias(f"{g}_install"),
             F.min(F.when(cond, F.col("purchased_at"))).alias(f"{g}_purchase"),
-            _first(cond, "product_id").alias(f"{g}_first"),
+            _first(cond, is_annual(F.col("product_id"))).alias(f"{g}_annual"),
             F.min(F.when(cond & paid, F.col("purchased_at"))).alias(f"{g}_first_paid"),
         ]
     return ev.groupBy("app_id", "otid").agg(*aggs)
 
 
-def plan_of(product: Column) -> Column:
-    """annual when the product id says annual or year (any case), else weekly."""
-    p = F.lower(product)
-    return F.when(p.contains("annual") | p.contains("year"), F.lit("annual")).otherwise(F.lit("weekly"))
+def plan_of(annual: Column) -> Column:
+    """annual when the first row's product says so, else weekly."""
+    return F.when(F.coalesce(annual, F.lit(False)), F.lit("annual")).otherwise(F.lit("weekly"))
 
 
 def starts_view(facts: DataFrame, extra: tuple = ()) -> DataFrame:
@@ -155,7 +183,7 @@ def starts_view(facts: DataFrame, extra: tuple = ()) -> DataFrame:
         "app_id",
         "otid",
         utc_date(F.col("start_at")).alias("start_day"),
-        plan_of(F.col("start_first.product_id")).alias("plan"),
+        plan_of(F.col("start_annual")).alias("plan"),
         *extra,
     )
 
@@ -189,7 +217,7 @@ def with_state(facts: DataFrame, as_of: datetime = config.AS_OF) -> DataFrame:
             "billing_now": billing_now,
             "alive": alive,
             "net": net.cast("decimal(18,6)"),
-            "weekly_price": F.col("weekly_first.proceeds").cast("decimal(18,6)"),
+            "weekly_price": F.col("weekly_price").cast("decimal(18,6)"),
         }
     )
 
@@ -225,7 +253,7 @@ def anchors_view(
             F.lit(g).alias("geo"),
             F.col(f"{g}_n").alias("n"),
             local_date(F.coalesce(F.col(f"{g}_install"), F.col(f"{g}_purchase")), tz).alias("cohort_day"),
-            plan_of(F.col(f"{g}_first.product_id")).alias("plan"),
+            plan_of(F.col(f"{g}_annual")).alias("plan"),
             F.col(f"{g}_first_paid").alias("first_paid_at"),
         )
         for g in geos

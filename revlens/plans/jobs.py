@@ -17,7 +17,7 @@ from revlens import config
 from revlens.functions.exprs import ts_lit
 from revlens.operators import billing, cohorts, ledger, mrr, roas, spend, subscriptions
 from revlens.plans.tables import append_rows, read_if_exists, replace_table, upsert_by_key
-from revlens.session import configure, run_dir
+from revlens.session import configure, materialize, run_dir
 from revlens.sources import Tables
 from revlens.sources.tables import LEDGER
 
@@ -235,7 +235,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 @dataclass
 class RefreshInputs:
-    """The revenue log scanned once: deduplicated production events and subscription facts, checkpointed."""
+    """The revenue log scanned once: deduplicated production events and subscription facts, written once."""
 
     production: DataFrame
     unique: DataFrame
@@ -245,11 +245,10 @@ class RefreshInputs:
     @classmethod
     def load(cls, spark: SparkSession, base: str, params: config.Params) -> RefreshInputs:
         configure(spark)
-        run_dir(spark, "refresh")
         t = Tables(spark, base)
-        production = subscriptions.production_events(t.revenue_events).checkpoint()
+        production = materialize(subscriptions.production_events(t.revenue_events), "refresh")
         unique = subscriptions.with_subscription_id(production)
-        return cls(production, unique, subscriptions.subscription_facts(unique).checkpoint(), params)
+        return cls(production, unique, materialize(subscriptions.subscription_facts(unique), "refresh"), params)
 
     def start_cohorts(self) -> dict:
         return {

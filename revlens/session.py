@@ -70,12 +70,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write `df` once as Parquet under the shared folder and read it back.
 
     For intermediate results that several later steps read: each step then
-    scans the checkpoint instead of recomputing the joins behind it, and a lost
-    executor does not send the job back to the source tables.
+    scans the written table (columnar, with pruning and size statistics for the
+    planner) instead of recomputing the joins behind it, and a lost executor
+    does not send the job back to the source tables.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{run_dir(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
