@@ -91,6 +91,9 @@ TRACKED_COUNTRIES = (
 # Label rule tables are configuration; a larger table is an error, not a silent cut.
 MAX_RULES = 5000
 
+# Keywords of one rule scope, the rows of a broadcast lookup table.
+MAX_RULE_KEYS = 100_000
+
 
 @dataclass(frozen=True)
 class Params:

@@ -90,11 +90,13 @@ def exact_lookup(rules: DataFrame, scope: str, normalize=None) -> DataFrame:
     """(key, label, app_id) per keyword of the exact rules of one scope; lowest priority wins.
 
     `normalize` maps the keyword column to its lookup key (default: as is).
-    The result has one row per distinct key and is as small as the rule list.
+    The result has one row per distinct key. Callers broadcast it, so its size
+    is checked here: more than MAX_RULE_KEYS keywords is an error, not a silent cut.
     """
-    load_rules(rules, scope)  # raises when the rule list is larger than a configuration table
     kw = F.explode(F.col("keywords")).alias("keyword")
     df = rules.where(F.col("scope") == scope).select("rule_id", "priority", "label", "app_id", kw)
+    if df.limit(config.MAX_RULE_KEYS + 1).count() > config.MAX_RULE_KEYS:
+        raise ValueError(f"more than {config.MAX_RULE_KEYS} rule keywords in scope {scope!r}")
     key = F.col("keyword") if normalize is None else normalize(F.col("keyword"))
     best = F.min(F.struct("priority", "rule_id", "label", "app_id"))
     return (
