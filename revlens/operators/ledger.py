@@ -336,12 +336,14 @@ def billing_candidates(envelopes: DataFrame, invoices: DataFrame, products: Data
     ch = billing.charge_ledger_rows(objs.where(F.col("_env_route") == "charge"), rules, live)
     rf = billing.refund_ledger_rows(objs.where(F.col("_env_route") == "refund"), invoices, products, rules, live)
     rows = inv.unionByName(ch, allowMissingColumns=True).unionByName(rf, allowMissingColumns=True)
+    # Identical copies of one delivery (same envelope id and arrival time) map to identical
+    # rows; a hash distinct keeps one, so the delivery gives one candidate.
     return rows.select(
         F.col("_env_id").alias("envelope_id"),
         F.col("_env_received_at").alias("received_at"),
         F.col("_env_type").alias("envelope_type"),
         *billing.LEDGER_ROW,
-    ).withColumn("dedupe_key", billing_key(F.col("stripe_dedupe_key"), F.col("transaction_type")))
+    ).withColumn("dedupe_key", billing_key(F.col("stripe_dedupe_key"), F.col("transaction_type"))).distinct()
 
 
 def billing_webhook_ingest(envelopes: DataFrame, invoices: DataFrame, products: DataFrame, rules: DataFrame,
