@@ -368,9 +368,10 @@ def billing_webhook_rejects(envelopes: DataFrame, invoices: DataFrame, products:
         .when(is_charge & (nonempty(obj["invoice"]).isNotNull()), F.lit("invoiced_charge"))
         .when(is_charge & (is_true(obj["amount"] == 0) | ~is_true(obj["status"] == "succeeded")), F.lit("unsuccessful_charge"))
     )
+    # One row per delivery: identical copies (same id and arrival time) collapse.
     early = envelopes.select(
         F.col("id").alias("envelope_id"), F.col("received_at").alias("delivered_at"), "type", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    ).where(F.col("reason").isNotNull()).distinct()
     cands = materialize(billing_candidates(envelopes, invoices, products, rules))
     dup = losing_candidates(cands, stored_billing_keys(ledger), "envelope_id").select(
         "envelope_id",
