@@ -349,7 +349,7 @@ def as_ledger_rows(df: DataFrame, event_id) -> DataFrame:
 def ingest_webhooks(spark: SparkSession, base: str, ledger_path: str, rejects_dir: str | None = None) -> Ingest:
     """Append the new ledger rows of landed subscription webhooks and billing envelopes to the ledger.
 
-    The stored ledger at `ledger_path` is the dedupe and history reference.
+    Dedupe and the history windows compare against the stored ledger at `ledger_path`.
     Appended rows carry the webhook event id (or envelope id) as their event_id,
     and deliveries whose id is already stored are skipped, so a rerun appends
     nothing, also for rows without a dedupe key. New rows are materialised in the
