@@ -1,5 +1,6 @@
 """Properties of reports whose exact output is not fixed: approximate counts, sparse curves, projections."""
 
+import json
 from decimal import Decimal
 
 from revlens import reports
@@ -37,3 +38,17 @@ def test_projection_never_below_net_to_date(spark, sf001):
         key = (r["app_id"], r["geo"], r["cohort_day"])
         assert r["projected_net"] >= proas[key].quantize(Decimal("0.01")) - Decimal("0.01"), key
         assert r["weekly_survival"] is None or 0 <= r["weekly_survival"] <= 1
+
+
+def test_snapshots_hold_each_slice_in_order(spark, sf001):
+    snaps = reports.cohort_snapshot_payloads(spark, sf001).collect()
+    churn = reports.churn_cohorts(spark, sf001)
+    expected = {(r["app_id"], r["plan"]) for r in churn.select("app_id", "plan").distinct().collect()}
+    got = {(r["app_id"], r["slice"]) for r in snaps if r["output"] == "churn_cohorts"}
+    assert got == expected
+    for r in snaps:
+        rows = json.loads(r["payload"])
+        assert len(rows) == r["rows"] > 0
+        first = "week" if r["output"] in ("churn_cohorts", "refund_cohorts") else "cohort_day"
+        keys = [row[first] for row in rows]
+        assert keys == sorted(keys)
