@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -44,30 +44,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "revle
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared folder, named by `spark.checkpoint.dir`.
 
-    Read from `spark.checkpoint.dir`; a session without one (a local test run)
-    gets a fresh folder of its own.
+    A local session without that setting gets a fresh folder of its own. On a
+    cluster a machine's own folder would lose what other machines write, so a
+    missing setting is an error there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    path = tempfile.mkdtemp(prefix="revlens-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not configured:
+        if not re.fullmatch(r"local(\[[^-]*\])?", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="revlens-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared folder for one run of a job."""
-    base = shared_dir(spark)
-    path = f"{base}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh path under the shared folder for one run of a job. Spark's writers create it."""
+    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
