@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import language, packing, token_store
+from revlens.llm.repeated_lines import remove_repeated_lines
 from revlens.llm.repeated_words import remove_repeated_words
 from revlens.llm.tokens import read_tokenizer, tokenizer_file
 from revlens.session import run_dir
@@ -49,3 +50,9 @@ def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Remove words in windows of 35 words that occur more than once in the corpus."""
     kept = remove_repeated_words(_table(spark, folder, "documents"), 35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete runs of lines that an earlier document or place already has."""
+    kept = remove_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", "text")
