@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import language, packing, token_store
+from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.repeated_lines import remove_repeated_lines
 from revlens.llm.repeated_words import remove_repeated_words
 from revlens.llm.tokens import read_tokenizer, tokenizer_file
@@ -56,3 +57,9 @@ def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Delete runs of lines that an earlier document or place already has."""
     kept = remove_repeated_lines(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 80 % of their four-word shingles; the smallest id of a group stays."""
+    groups = near_duplicates(_table(spark, folder, "documents"), length=4, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
