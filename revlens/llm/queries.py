@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import language, packing, token_store
+from revlens.llm.decontamination import find_leaks
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.repeated_lines import remove_repeated_lines
 from revlens.llm.repeated_words import remove_repeated_words
@@ -63,3 +64,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least 80 % of their four-word shingles; the smallest id of a group stays."""
     groups = near_duplicates(_table(spark, folder, "documents"), length=4, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """List the documents that hold a benchmark question, with the question's id."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
