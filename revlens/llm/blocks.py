@@ -117,6 +117,7 @@ def ask(blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", ea
         .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "said"))).alias("replies"))
     )
     # One row per shard in each list. A block without keys gets no answers.
+    replies = materialize(replies, "replies")
     return blocks.join(replies, "block", "left").select(blocks["*"], F.col("replies.said").alias(name))
 
 

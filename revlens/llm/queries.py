@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from revlens.llm import language, packing, token_store
 from revlens.llm.decontamination import find_leaks
 from revlens.llm.near_duplicates import near_duplicates
+from revlens.llm.neighbours import nearest
 from revlens.llm.repeated_lines import remove_repeated_lines
 from revlens.llm.repeated_words import remove_repeated_words
+from revlens.llm.scoring import learn_and_score
 from revlens.llm.tokens import read_tokenizer, tokenizer_file
 from revlens.session import run_dir
 
@@ -69,3 +71,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """List the documents that hold a benchmark question, with the question's id."""
     return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model of nine tenths of them."""
+    return learn_and_score(_table(spark, folder, "documents"), folds=10)
