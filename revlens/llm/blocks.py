@@ -44,8 +44,8 @@ def block_texts(sizes: np.ndarray, text: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
-def write_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Store documents as blocks and read them back. NULL text becomes empty text."""
+def write_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = BLOCK_BYTES) -> DataFrame:
+    """Store documents as blocks of about `size` bytes and read them back. NULL text becomes empty text."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -54,7 +54,7 @@ def write_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             texts = [t or b"" for t in batch.column(1).to_pylist()]
-            filled = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
+            filled = np.cumsum([len(t) for t in texts]) // size
             cuts = np.flatnonzero(np.diff(filled)) + 1
             for lo, hi in zip([0, *cuts], [*cuts, len(texts)], strict=True):
                 if hi > lo:
@@ -74,7 +74,7 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.nda
             yield row, row.pop("ids").values.to_numpy(), block_texts(sizes, row.pop("text").as_py())
 
 
-Keys = Callable[[np.ndarray, list[bytes], np.ndarray], tuple[np.ndarray, np.ndarray]]
+Keys = Callable[[np.ndarray, list[bytes], np.ndarray], tuple[np.ndarray, ...]]
 Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -82,7 +82,8 @@ def ask(blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", ea
     """Add to each block a column `name`: what `answer` says about each of its keys, in ascending key order.
 
     keys(ids, texts, answers) gives a block's distinct 64-bit keys in ascending order
-    and a number for each; it also gets the answers in the column `earlier`, if named. answer(group, numbers) gets the keys of one shard as group
+    and a number (or a row of them) for each, and optionally a place for each, also
+    ascending, that chooses the shard instead of the key; it also gets the answers in the column `earlier`, if named. answer(group, numbers) gets the keys of one shard as group
     numbers 0, 1, ... and returns one int64 per entry. With key_bytes=4 keys of one
     shard that agree in their lowest 32 bits count as one key, so a sum over a key
     can be too large but never too small.
@@ -92,8 +93,8 @@ def ask(blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", ea
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, ids, texts in each_block(iter([batch])):
-                found, numbers = keys(ids, texts, answers(row, earlier))
-                shard = ((found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+                found, numbers, *place = keys(ids, texts, answers(row, earlier))
+                shard = (((place or [found])[0] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
                 if key_bytes == 4:
                     found = found.astype(np.uint32)
                 edges = np.flatnonzero(np.diff(shard, prepend=-1))

@@ -12,6 +12,7 @@ from revlens.llm import language, packing, token_store
 from revlens.llm.decontamination import find_leaks
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.neighbours import nearest
+from revlens.llm.repeated_bytes import remove_repeated_bytes
 from revlens.llm.repeated_lines import remove_repeated_lines
 from revlens.llm.repeated_words import remove_repeated_words
 from revlens.llm.scoring import learn_and_score
@@ -82,3 +83,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a language model of nine tenths of them."""
     return learn_and_score(_table(spark, folder, "documents"), folds=10)
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove bytes in strings of 50 bytes that a document with a smaller id has, too."""
+    kept = remove_repeated_bytes(_table(spark, folder, "documents"), 50)
+    return kept.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
