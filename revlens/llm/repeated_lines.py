@@ -4,38 +4,28 @@ Lines are compared by a 64-bit hash of their trimmed text. Blank lines never
 match, and a run goes on across them.
 
 1. Winnowing: every pair of neighbouring lines has a hash; of every two
-   neighbouring pairs the smaller is kept as a fingerprint. Two copies of a run
-   of at least three lines therefore share a fingerprint.
-2. Each fingerprint is joined to its first occurrence in the corpus (smallest
-   document, then place), not to all others.
-3. The match is extended line by line to both sides as far as both copies agree.
-   The next fingerprint of a longer run is at most two lines away, so each
-   fingerprint carries just that much context.
-4. The matched lines of the later copy are deleted.
+   neighbouring pairs the smaller is kept as a fingerprint. So each stretch of
+   three lines holds a fingerprint, and its copies hold the same one.
+2. A fingerprint is extended by a line to either side. Equal extended fingerprints
+   are joined to their first occurrence in the corpus (smallest document, then
+   place), not to each other.
+3. The lines of all later occurrences are deleted. Longer runs are made of such
+   stretches, so they go as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.session import materialize
 
-_REACH = 2
-
-
-def _agreeing(a: Column, b: Column) -> Column:
-    """How many leading elements of two short arrays are equal and not NULL."""
-    unequal = F.zip_with(a, b, lambda x, y: F.coalesce(x != y, F.lit(True)))
-    return F.when(F.array_contains(unequal, True), F.array_position(unequal, True) - 1).otherwise(F.size(unequal))
-
-
 def _fingerprints(docs: DataFrame) -> DataFrame:
-    """One row per fingerprint: its hash, document, place among the filled lines and the lines around it."""
+    """One row per extended fingerprint: its hash, document and first place among the filled lines."""
     hashed = docs.select(
         "doc_id",
         F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x))).alias("lines"),
-    ).where(F.size("lines") >= 2)
+    ).where(F.size("lines") >= 3)
     pairs = hashed.withColumn(
         "pairs",
         F.zip_with(F.slice("lines", 1, F.size("lines") - 1), F.slice("lines", 2, F.size("lines") - 1), lambda a, b: F.xxhash64(a, b)),
@@ -46,40 +36,29 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
         F.concat(F.array(F.lit(None).cast("long")), F.col("pairs")).alias("left"),
         F.slice("pairs", F.lit(2), F.size("pairs")).alias("right"),
     )
-    single = F.size("pairs") == 1
-    chosen = pairs.select("doc_id", "lines", single.alias("single"), F.posexplode(around)).where(
-        F.col("col.pair").isNotNull()
-        & (F.col("single") | (F.col("col.pair") <= F.col("col.left")) | (F.col("col.pair") <= F.col("col.right")))
-    )
-    return chosen.select(
-        F.col("col.pair").alias("pair"),
-        "doc_id",
-        F.col("pos").alias("line"),
-        F.reverse(F.slice("lines", F.greatest(F.col("pos") + 1 - _REACH, F.lit(1)), F.least(F.col("pos"), F.lit(_REACH)))).alias("before"),
-        F.slice("lines", F.col("pos") + 3, F.lit(_REACH)).alias("after"),
+    chosen = pairs.select("doc_id", "lines", F.posexplode(around)).where(
+        F.col("col.pair").isNotNull() & ((F.col("col.pair") <= F.col("col.left")) | (F.col("col.pair") <= F.col("col.right")))
     )
+    start = F.explode(F.array(F.col("pos") - 1, F.col("pos"))).alias("line")
+    stretches = chosen.select("doc_id", "lines", start).where((F.col("line") >= 0) & (F.col("line") + 2 < F.size("lines")))
+    return stretches.select(F.xxhash64(*[F.get("lines", F.col("line") + k) for k in range(3)]).alias("stretch"), "doc_id", "line")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Delete later copies of line runs. Keeps all columns, replaces `text`, adds n_lines and n_removed.
 
     `docs` has a unique doc_id and text; columns named n_lines or n_removed are
-    replaced. Runs of two lines go when their pair is a fingerprint, longer runs
-    always. The first copy stays whole. NULL texts stay NULL and have no lines;
-    single lines are never removed.
+    replaced. Every line goes that lies in three consecutive lines which occur in a
+    document with a smaller id, or earlier in the same one. Shorter repeats stay.
+    NULL texts stay NULL and have no lines.
     """
     docs = docs.drop("n_lines", "n_removed")
     found = materialize(_fingerprints(docs), "line_fingerprints")
-    first = found.groupBy("pair").agg(
-        F.min(F.struct("doc_id", "line", "before", "after")).alias("first"), F.count("*").alias("copies")
-    ).where("copies > 1").select("pair", "first")
-    later = found.join(first, "pair").where(F.struct("doc_id", "line") > F.struct("first.doc_id", "first.line"))
-    matched = later.select(
-        "doc_id",
-        (F.col("line") - _agreeing(F.col("before"), F.col("first.before"))).alias("from"),
-        (F.col("line") + 1 + _agreeing(F.col("after"), F.col("first.after"))).alias("to"),
-    )
-    repeated = matched.select("doc_id", F.explode(F.sequence("from", "to")).alias("line"))
+    first = found.groupBy("stretch").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"), F.max(F.struct("doc_id", "line")).alias("last")
+    ).where("first != last").select("stretch", "first")
+    later = found.join(first, "stretch").where(F.struct("doc_id", "line") > F.col("first"))
+    repeated = later.select("doc_id", F.explode(F.sequence(F.col("line"), F.col("line") + 2)).alias("line"))
     removed = repeated.groupBy("doc_id").agg(F.collect_set("line").alias("removed"))  # at most a document's lines
     joined = docs.join(removed, "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
     # `removed` counts filled lines only; blank lines stay where they are.
