@@ -76,9 +76,10 @@ def pct(num: Column, den: Column, scale: int | None = 1, zero: float | None = No
     With `scale`, rounds half up to that many places. On a zero denominator
     gives `zero` (NULL by default).
     """
-    n = num.cast("decimal(38,6)")
-    d = den.cast("decimal(38,6)")
-    ratio = F.lit(100).cast("decimal(38,6)") * n / d
+    # These precisions give the quotient 16 places, so it is rounded only once.
+    n = num.cast("decimal(18,6)")
+    d = den.cast("decimal(18,6)")
+    ratio = F.lit(100).cast("decimal(3,0)") * n / d
     if scale is not None:
         ratio = F.round(ratio, scale)
     value = ratio.cast("double")
@@ -99,4 +100,5 @@ def json_str(doc: Column, key: str) -> Column:
 def json_number(doc: Column, key: str) -> Column:
     """Numeric value of a top-level JSON key (numeric text counts), 0 otherwise."""
     raw = F.get_json_object(doc, f"$.{key}")
-    return F.coalesce(raw.try_cast("double"), F.lit(0.0))
+    plain = raw.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return F.coalesce(F.when(plain, raw.try_cast("double")), F.lit(0.0))

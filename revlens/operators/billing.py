@@ -28,7 +28,7 @@ def route_billing_envelopes(envelopes: DataFrame) -> DataFrame:
         F.col("received_at").alias("delivered_at"),
         route.alias("route"),
         F.col("data.object.id").alias("object_id"),
-        (F.col("livemode") == F.lit(False)).alias("is_sandbox"),
+        is_true(F.col("livemode") == F.lit(False)).alias("is_sandbox"),
     )
 
 

@@ -23,6 +23,9 @@ from revlens.operators import billing
 from revlens.operators.running import running
 from revlens.session import materialize
 
+# Up to this many keys (under 100 MB) are broadcast to the scan of the stored ledger.
+BROADCAST_KEYS = 1_000_000
+
 ANCHOR_TYPES = ("renewal", "new_subscription", "trial_to_paid")
 
 
@@ -147,19 +150,15 @@ def first_arrivals(candidates: DataFrame, stored_keys: DataFrame, id_col: str) -
     """
     keyed = candidates.where(F.col("dedupe_key").isNotNull())
     unkeyed = candidates.where(F.col("dedupe_key").isNull())
-    id_type = candidates.schema[id_col].dataType
-    order = F.struct(F.lit(1).alias("r"), F.col("received_at"), F.col(id_col).alias("id"))
-    stored = stored_keys.select(
-        "dedupe_key",
-        F.struct(F.lit(0).alias("r"), F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast(id_type).alias("id")).alias("o"),
-    )
-    winners = (
-        keyed.select("dedupe_key", order.alias("o"))
-        .unionByName(stored)
-        .groupBy("dedupe_key")
-        .agg(F.min("o").alias("o"))
-        .where(F.col("o.r") == 1)
-        .select(F.col("dedupe_key").alias("_k"), F.col("o.id").alias("_winner"), F.col("o.received_at").alias("_wra"))
+    order = F.struct(F.col("received_at"), F.col(id_col).alias("id"))
+    first = materialize(keyed.groupBy("dedupe_key").agg(F.min(order).alias("o")), "first_arrivals")
+    # The stored ledger is only scanned for the new keys. A batch's keys are broadcast while
+    # they are few; a backfill with more of them joins by shuffle.
+    keys = first.select("dedupe_key")
+    keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    hits = stored_keys.join(keys, "dedupe_key", "left_semi").distinct()
+    winners = first.join(hits, "dedupe_key", "left_anti").select(
+        F.col("dedupe_key").alias("_k"), F.col("o.id").alias("_winner"), F.col("o.received_at").alias("_wra")
     )
     match = (
         (F.col("dedupe_key") == F.col("_k"))

@@ -18,6 +18,7 @@ from revlens import config
 from revlens.functions.exprs import is_true, local_date, round_money, ts_lit
 from revlens.operators.cohorts import monday_of
 from revlens.operators.subscriptions import anchors_view, paid_name, with_state
+from revlens.session import materialize
 
 COHORT_KEY = ["app_id", "geo", "cohort_day"]
 
@@ -32,7 +33,9 @@ def cohort_revenue_by_age(unique: DataFrame, facts: DataFrame, params: config.Pa
     The geo applies to the anchor only: a subscription anchored in US carries all of
     its revenue, wherever later events were booked.
     """
-    anchors = anchors_view(facts, params.tz, params.geos).select("geo", "app_id", "otid", "cohort_day")
+    # Read back from a table, the anchors are shuffled for this join alone, so adaptive
+    # execution can split the events of a subscription that has very many.
+    anchors = materialize(anchors_view(facts, params.tz, params.geos).select("geo", "app_id", "otid", "cohort_day"), "anchors")
     is_refund = is_true(F.col("is_refund"))
     events = unique.where(paid_name() | is_refund).select(
         "app_id",

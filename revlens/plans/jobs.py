@@ -7,8 +7,11 @@ failed job leaves the previous table readable.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ from revlens.sources.tables import LEDGER
 
 SPEND_KEYS = ["app_id", "geo", "date"]
 SPEND_COLUMNS = ["app_id", "geo", "date", "app_name", "spend_usd"]
+SPEND_SCHEMA = "app_id bigint, geo string, date date, app_name string, spend_usd decimal(18,2)"
+
+log = logging.getLogger(__name__)
 
 
 def _utc_day(ts: datetime):
@@ -57,8 +63,8 @@ def sync_spend(spark: SparkSession, base: str, spend_table: str, unmapped_path:
     upsert_by_key(spark, spend_table, updates, SPEND_KEYS, "date")
     if unmapped_path:
         replace_table(spend.unmapped_spend_labels(lines), unmapped_path)
-    stored = spark.read.parquet(spend_table).select(*SPEND_COLUMNS)
-    return spend_window(stored, as_of, days)
+    stored = read_if_exists(spark, spend_table)
+    return spend_window(updates.limit(0) if stored is None else stored.select(*SPEND_COLUMNS), as_of, days)
 
 
 # Portfolio MRR
@@ -250,20 +256,21 @@ class RefreshInputs:
         unique = subscriptions.with_subscription_id(production)
         return cls(production, unique, materialize(subscriptions.subscription_facts(unique), "refresh"), params)
 
-    def start_cohorts(self) -> dict:
-        return {
-            "churn_cohorts": cohorts.churn_cohorts(self.facts, self.params),
-            "refund_cohorts": cohorts.refund_cohorts(self.facts, self.params),
-            "retention_cohorts": cohorts.retention_cohorts(self.facts, self.params),
-        }
-
-    def install_cohorts(self, spend_rows: DataFrame) -> dict:
-        revenue = roas.cohort_revenue_by_age(self.unique, self.facts, self.params)
-        return {
-            "roas_cohorts": roas.roas_cohorts(revenue, self.facts, spend_rows, self.params),
-            "proas_inputs": roas.proas_inputs(self.facts, spend_rows, self.params),
-            "weekly_proceeds_estimate": roas.weekly_proceeds_estimate(self.production, self.params),
-        }
+    def build(self, output: str, spend_rows: Callable[[], DataFrame]) -> DataFrame:
+        """One refresh output, from the shared scan and, where it needs them, the spend rows."""
+        p = self.params
+        if output == "churn_cohorts":
+            return cohorts.churn_cohorts(self.facts, p)
+        if output == "refund_cohorts":
+            return cohorts.refund_cohorts(self.facts, p)
+        if output == "retention_cohorts":
+            return cohorts.retention_cohorts(self.facts, p)
+        if output == "roas_cohorts":
+            revenue = roas.cohort_revenue_by_age(self.unique, self.facts, p)
+            return roas.roas_cohorts(revenue, self.facts, spend_rows(), p)
+        if output == "proas_inputs":
+            return roas.proas_inputs(self.facts, spend_rows(), p)
+        return roas.weekly_proceeds_estimate(self.production, p)
 
 
 def computed_spend(spark: SparkSession, base: str) -> DataFrame:
@@ -274,45 +281,53 @@ def computed_spend(spark: SparkSession, base: str) -> DataFrame:
 def cohort_snapshots(spark: SparkSession, base: str, as_of: datetime = config.AS_OF) -> DataFrame:
     """Snapshot records of every sliced refresh output, from one scan of the revenue log."""
     inputs = RefreshInputs.load(spark, base, config.Params(as_of=as_of))
-    frames = {**inputs.start_cohorts(), **inputs.install_cohorts(computed_spend(spark, base))}
-    return union_all([snapshot_payloads(frames[name], name, as_of) for name in SNAPSHOT_SLICES])
+    frames = {name: inputs.build(name, lambda: computed_spend(spark, base)) for name in SNAPSHOT_SLICES}
+    return union_all([snapshot_payloads(frame, name, as_of) for name, frame in frames.items()])
 
 
-def daily_refresh(spark: SparkSession, base: str, out_dir: str, as_of: datetime = config.AS_OF,
-                  fail: tuple = ()) -> DataFrame:
+def daily_refresh(spark: SparkSession, base: str, out_dir: str, as_of: datetime = config.AS_OF) -> DataFrame:
     """Rebuild every refresh output under `out_dir` and return the status table.
 
-    Each output is written on its own; a failure is recorded and the rest go
-    on. When the spend sync fails, the ROAS and projection outputs read the spend
-    table as it was stored. Snapshot records go to `out_dir/snapshots`.
-    `fail` names outputs to fail on purpose, for exercising the isolation.
+    Each output is built and written on its own; a failure is logged and recorded,
+    its earlier table and snapshots stay, and the rest go on. The ROAS and
+    projection outputs use all spend reports. When the spend sync fails, they use
+    the spend table as an earlier run stored it, or no spend at all. Snapshot
+    records go to `out_dir/snapshots/output=<name>`.
     """
     out_dir = out_dir.rstrip("/")
     spend_table = f"{out_dir}/spend"
     status: list[tuple] = []
 
-    def attempt(name: str, build) -> None:
+    def attempt(name: str, build: Callable[[], int]) -> None:
         try:
-            if name in fail:
-                raise RuntimeError(f"{name} failed on request")
             status.append((name, int(build()), True))
         except Exception:
+            log.exception("refresh output %s failed", name)
             status.append((name, None, False))
 
-    inputs = RefreshInputs.load(spark, base, config.Params(as_of=as_of))
-    for name, frame in inputs.start_cohorts().items():
-        attempt(name, lambda frame=frame, name=name: replace_table(frame, f"{out_dir}/{name}"))
+    @cache
+    def inputs() -> RefreshInputs:
+        return RefreshInputs.load(spark, base, config.Params(as_of=as_of))
+
+    def publish(name: str) -> int:
+        rows = replace_table(inputs().build(name, spend_rows), f"{out_dir}/{name}")
+        if name in SNAPSHOT_SLICES:
+            payloads = snapshot_payloads(spark.read.parquet(f"{out_dir}/{name}"), name, as_of)
+            replace_table(payloads.drop("output"), f"{out_dir}/snapshots/output={name}")
+        return rows
+
+    @cache
+    def spend_rows() -> DataFrame:
+        if ("spend_sync", True) in [(n, ok) for n, _, ok in status]:
+            return materialize(computed_spend(spark, base).select(*SPEND_COLUMNS), "refresh_spend")
+        stored = read_if_exists(spark, spend_table)
+        return spark.createDataFrame([], SPEND_SCHEMA) if stored is None else stored.select(*SPEND_COLUMNS)
+
+    for name in ("churn_cohorts", "refund_cohorts", "retention_cohorts"):
+        attempt(name, lambda name=name: publish(name))
     attempt("spend_sync", lambda: sync_spend(spark, base, spend_table, f"{out_dir}/unmapped_spend_labels", as_of).count())
-    stored_spend = read_if_exists(spark, spend_table)
-    spend_rows = stored_spend.select(*SPEND_COLUMNS) if stored_spend is not None else computed_spend(spark, base).limit(0)
-    for name, frame in inputs.install_cohorts(spend_rows).items():
-        attempt(name, lambda frame=frame, name=name: replace_table(frame, f"{out_dir}/{name}"))
-    written = [n for n, _, ok in status if ok and n in SNAPSHOT_SLICES]
-    if written:
-        replace_table(
-            union_all([snapshot_payloads(spark.read.parquet(f"{out_dir}/{n}"), n, as_of) for n in written]),
-            f"{out_dir}/snapshots",
-        )
+    for name in ("roas_cohorts", "proas_inputs", "weekly_proceeds_estimate"):
+        attempt(name, lambda name=name: publish(name))
     all_ok = all(ok for _, _, ok in status)
     return spark.createDataFrame(
         [(n, r, ok, all_ok) for n, r, ok in status], "output string, rows bigint, ok boolean, all_ok boolean"

@@ -8,13 +8,14 @@ target is unchanged. This assumes one writer per table.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from revlens.session import run_dir
+from revlens.session import materialize, run_dir
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -28,9 +29,11 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
     """Insert or replace rows of a partitioned table by key.
 
     Rows of the target whose key is not in `updates` survive, inside and outside
-    the touched partitions.
+    the touched partitions. An update without rows changes nothing.
     """
-    updates = updates.select(*sorted(updates.columns))
+    updates = materialize(updates.select(*sorted(updates.columns)), "updates")
+    if updates.isEmpty():
+        return
     existing = read_if_exists(spark, path)
     if existing is None:
         merged = updates
@@ -39,9 +42,9 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
         current = existing.join(touched, partition_col, "left_semi").select(*updates.columns)
         merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     staged = f"{run_dir(spark, 'staged')}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
+    merged.write.parquet(staged)
     (
-        spark.read.parquet(staged)
+        spark.read.schema(merged.schema).parquet(staged)
         .select(*updates.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -51,15 +54,30 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
 
 
 def replace_table(df: DataFrame, path: str) -> int:
-    """Replace a table with `df` through a staged copy; returns its row count.
+    """Replace a table with `df`; returns its row count.
 
-    The staged copy is written first, so a failure leaves the old table in place.
+    The new version is written beside the old one and then renamed into place,
+    so a failure while writing leaves the old table as it was, and rows are
+    written once. The version before is kept beside it as
+    `.<name>.before-<time>`, which readers of the folder skip.
     """
     spark = df.sparkSession
-    staged = f"{run_dir(spark, 'staged')}/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(staged)
-    written = spark.read.parquet(staged)
-    written.write.mode("overwrite").parquet(path)
+    path = path.rstrip("/")
+    folder, _, name = path.rpartition("/")
+    new = f"{folder}/.{name}.new-{uuid.uuid4().hex}"
+    df.write.parquet(new)
+    jvm = spark.sparkContext._jvm
+    target, staged = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, new))
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    before = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.before-{time.time_ns()}")
+    replaced = files.exists(target)
+    if replaced and not files.rename(target, before):
+        raise OSError(f"cannot move {path} aside")
+    if not files.rename(staged, target):
+        if replaced:
+            files.rename(before, target)
+        raise OSError(f"cannot move the new version to {path}")
+    spark.catalog.refreshByPath(path)
     return spark.read.parquet(path).count()
 
 

@@ -2,11 +2,12 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from revlens import config, reports
 from revlens.operators import mrr
-from revlens.plans import jobs
+from revlens.plans import jobs, tables
 from revlens.sources import Tables
 
 from compare import same_rows
@@ -118,24 +119,43 @@ def test_backfill_since_limits_candidates(spark, sf001, tmp_path):
     assert recent.where(F.col("received_at") < F.lit(since)).count() == 0
 
 
-def test_refresh_isolates_a_failed_output(spark, sf001, tmp_path):
+def test_refresh_equals_the_reports_and_isolates_failures(spark, sf001, tmp_path, monkeypatch):
     out = str(tmp_path / "refresh")
     status = {r["output"]: r for r in jobs.daily_refresh(spark, sf001, out).collect()}
     assert all(r["ok"] and r["all_ok"] for r in status.values())
-    assert list(status) == [
-        "churn_cohorts", "refund_cohorts", "retention_cohorts", "spend_sync", "roas_cohorts", "proas_inputs",
-        "weekly_proceeds_estimate",
-    ]
-    churn_before = spark.read.parquet(f"{out}/churn_cohorts").count()
-    assert status["churn_cohorts"]["rows"] == churn_before
-    failed = {r["output"]: r for r in jobs.daily_refresh(spark, sf001, out, fail=("churn_cohorts", "spend_sync")).collect()}
-    assert failed["churn_cohorts"]["ok"] is False and failed["churn_cohorts"]["rows"] is None
-    assert failed["spend_sync"]["ok"] is False
-    assert failed["roas_cohorts"]["ok"] is True
-    assert not any(r["all_ok"] for r in failed.values())
-    assert spark.read.parquet(f"{out}/churn_cohorts").count() == churn_before
-    snaps = spark.read.parquet(f"{out}/snapshots")
-    assert snaps.select("output").distinct().count() >= 4
+    for name in ("churn_cohorts", "roas_cohorts", "proas_inputs"):  # spend of all cohort days included
+        ok, why = same_rows(spark.read.parquet(f"{out}/{name}").collect(), getattr(reports, name)(spark, sf001).collect())
+        assert ok, f"{name}: {why}"
+    snapshots = spark.read.parquet(f"{out}/snapshots").groupBy("output").count().collect()
+    assert {r["output"] for r in snapshots} == set(jobs.SNAPSHOT_SLICES)
+
+    def broken(*args):
+        raise RuntimeError("no churn today")
+
+    monkeypatch.setattr(jobs.cohorts, "churn_cohorts", lambda *a: (_ for _ in ()).throw(RuntimeError("no churn today")))
+    monkeypatch.setattr(jobs, "sync_spend", broken)
+    failed = {r["output"]: r for r in jobs.daily_refresh(spark, sf001, out).collect()}
+    assert failed["spend_sync"]["ok"] is False and failed["churn_cohorts"]["rows"] is None
+    assert failed["roas_cohorts"]["ok"] is True and not any(r["all_ok"] for r in failed.values())
+    assert spark.read.parquet(f"{out}/churn_cohorts").count() == status["churn_cohorts"]["rows"]
+    again = spark.read.parquet(f"{out}/snapshots").groupBy("output").count().collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, snapshots))
+
+
+def test_upsert_without_rows_changes_nothing(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, "a", 5)], "k int, p string, v int")
+    tables.upsert_by_key(spark, path, rows, ["k"], "p")
+    tables.upsert_by_key(spark, path, rows.limit(0), ["k"], "p")
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_failed_write_keeps_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert tables.replace_table(spark.range(3), path) == 3
+    with pytest.raises(Exception, match="broken row"):
+        tables.replace_table(spark.range(5).select(F.raise_error(F.lit("broken row"))), path)
+    assert spark.read.parquet(path).count() == 3
 
 
 def test_refresh_rerun_writes_identical_tables(spark, sf001, tmp_path):
