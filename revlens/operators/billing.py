@@ -228,6 +228,44 @@ def refund_ledger_rows(charges: DataFrame, invoices: DataFrame, products: DataFr
     )
 
 
+def billing_ledger_audit(invoices: DataFrame, charges: DataFrame, products: DataFrame, rules: DataFrame,
+                         ledger: DataFrame) -> DataFrame:
+    """Sales and refunds of the provider's history against the ledger, one row per key found on either side.
+
+    Ledger rows without a provider key cannot be traced and are left out.
+    """
+    columns = ["stripe_dedupe_key", "transaction_type", "price"]
+    expected = (
+        invoice_ledger_rows(invoices, products, rules).select(*columns)
+        .unionByName(charge_ledger_rows(charges, rules).select(*columns))
+        .unionByName(refund_ledger_rows(charges, invoices, products, rules).select(*columns))
+    )
+    traced = ledger.where(nonempty(F.col("stripe_dedupe_key")).isNotNull()).select(*columns)
+    stored = F.col("stored")
+    kind = F.when(is_true(F.col("transaction_type") == "refund"), F.lit("refund")).otherwise(F.lit("sale"))
+
+    def types(side: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(side, or_empty(F.col("transaction_type")))))
+
+    sides = expected.withColumn("stored", F.lit(False)).unionByName(traced.withColumn("stored", F.lit(True)))
+    compared = sides.groupBy("stripe_dedupe_key", kind.alias("kind")).agg(
+        F.sum(F.when(~stored, F.col("price"))).cast("decimal(18,6)").alias("expected_price"),
+        F.sum(F.when(stored, F.col("price"))).cast("decimal(18,6)").alias("stored_price"),
+        F.count_if(stored).alias("stored_rows"),
+        F.count_if(~stored).alias("expected_rows"),
+        (types(stored) == types(~stored)).alias("same_types"),
+    )
+    status = (
+        F.when(F.col("stored_rows") == 0, "missing")
+        .when(F.col("expected_rows") == 0, "unexpected")
+        .when(F.col("stored_rows") > 1, "stored_twice")
+        .when(~F.col("expected_price").eqNullSafe(F.col("stored_price")), "amount_differs")
+        .when(~F.col("same_types"), "type_differs")
+        .otherwise("ok")
+    )
+    return compared.select("stripe_dedupe_key", "kind", "expected_price", "stored_price", "stored_rows", status.alias("status"))
+
+
 def resolve_billing_identity(invoices: DataFrame, charges: DataFrame) -> DataFrame:
     """Subscription key, user id and sandbox flag of every invoice and charge."""
     inv_ident = identity_columns(invoice_metadata(), F.col("subscription"), F.col("livemode"))

@@ -105,6 +105,32 @@ def roas_cohorts(
     )
 
 
+def acquisition_cost(facts: DataFrame, spend: DataFrame, params: config.Params = config.Params()) -> DataFrame:
+    """Ad spend, buyers and what each payer cost per app, geo and install day.
+
+    Days with spend but no buyers stay, and so do buyers on days without spend.
+    Buyers include trials that never paid. The geo `all` is not the sum of the others.
+    """
+    key = ["app_id", "geo", "day"]
+    bought = (
+        anchors_view(with_state(facts, params.as_of), params.tz, params.geos, extra=("net",))
+        .groupBy("app_id", "geo", F.col("cohort_day").alias("day"))
+        .agg(F.count("*").alias("buyers"), F.count("first_paid_at").alias("payers"), F.sum("net").alias("net"))
+    )
+    spent = spend.where(F.col("spend_usd") > 0).select("app_id", "geo", F.col("date").alias("day"), F.col("spend_usd").alias("spend"))
+    both = bought.join(spent, key, "full").select(
+        *key,
+        *[F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c) for c, kind in
+          (("spend", "decimal(18,2)"), ("buyers", "bigint"), ("payers", "bigint"), ("net", "decimal(18,6)"))],
+    )
+    priced = (F.col("spend") > 0) & (F.col("payers") > 0)
+    return both.select(
+        "*",
+        (F.col("net") - F.col("spend")).cast("decimal(18,6)").alias("margin"),
+        F.when(priced, F.col("spend").cast("double") / F.col("payers")).alias("cost_per_payer"),
+    )
+
+
 def revenue_curves(revenue: DataFrame, params: config.Params = config.Params()) -> DataFrame:
     """Sparse (age, net) curve per install cohort; zero entries after rounding are dropped.
 

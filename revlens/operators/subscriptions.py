@@ -116,6 +116,13 @@ def _first(cond: Column, value: Column) -> Column:
     return F.min_by(value, F.when(cond, order_key()))
 
 
+def net_proceeds() -> Column:
+    """A subscription's lifetime net: proceeds of its sales minus its refunds, as an aggregate."""
+    refund = is_true(F.col("is_refund"))
+    signed = F.when(refund, -F.abs("proceeds")).when(paid_name(), F.col("proceeds"))
+    return F.coalesce(F.sum(signed), F.lit(0)).cast("decimal(18,6)")
+
+
 def is_annual(product: Column) -> Column:
     """The product id says annual or year (any case)."""
     p = F.lower(product)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.operators import billing, cohorts, kpis, ledger, roas, spend, subscriptions
+from revlens.operators import billing, cohorts, kpis, ledger, roas, spend, subscribers, subscriptions
 from revlens.plans import jobs
 from revlens.streaming import ledger_stream
 from revlens.session import configure, run_dir
@@ -85,6 +85,16 @@ def retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return cohorts.retention_cohorts(_facts(spark, base), PARAMS)
 
 
+def active_subscribers_daily(spark: SparkSession, base: str) -> DataFrame:
+    return subscribers.active_subscribers_daily(subscriptions.unique_events(_tables(spark, base).revenue_events), PARAMS)
+
+
+def paywall_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return subscribers.paywall_revenue(_tables(spark, base).revenue_events)
+
+
+def payment_recovery(spark: SparkSession, base: str) -> DataFrame:
+    return subscribers.payment_recovery(subscriptions.unique_events(_tables(spark, base).revenue_events))
 
 
 # Ad spend
@@ -142,6 +152,10 @@ def roas_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return _roas(spark, base)
 
 
+def acquisition_cost(spark: SparkSession, base: str) -> DataFrame:
+    return roas.acquisition_cost(_facts(spark, base), _spend_rollup(spark, base), PARAMS)
+
+
 def revenue_curves(spark: SparkSession, base: str) -> DataFrame:
     return roas.revenue_curves(_revenue(spark, base)[2], PARAMS)
 
@@ -324,6 +338,11 @@ def label_billing_apps(spark: SparkSession, base: str) -> DataFrame:
     return billing.label_billing_apps(t.invoices, t.charges, t.products, t.label_rules)
 
 
+def billing_ledger_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return billing.billing_ledger_audit(t.invoices, t.charges, t.products, t.label_rules, t.ledger)
+
+
 def resolve_billing_identity(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return billing.resolve_billing_identity(t.invoices, t.charges)
