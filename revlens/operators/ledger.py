@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.functions.exprs import is_true, nonempty, or_empty, round_money
+from revlens.functions.exprs import MONEY, is_true, nonempty, or_empty, round_money, utc_date
 from revlens.functions.rules import exact_lookup, first_label, load_rules
 from revlens.operators import billing
 from revlens.operators.running import running
@@ -141,6 +141,16 @@ def stored_billing_keys(ledger: DataFrame) -> DataFrame:
     )
 
 
+def held_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of `keys` (one column, already written) that a column of the stored ledger holds.
+
+    The ledger is only scanned for them. A batch's keys are broadcast while they are
+    few; a backfill with more of them joins by shuffle.
+    """
+    small = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    return stored.join(small, keys.columns, "left_semi").distinct()
+
+
 def first_arrivals(candidates: DataFrame, stored_keys: DataFrame, id_col: str) -> DataFrame:
     """Candidates that hold their dedupe key first; rows without a key always pass.
 
@@ -152,11 +162,7 @@ def first_arrivals(candidates: DataFrame, stored_keys: DataFrame, id_col: str) -
     unkeyed = candidates.where(F.col("dedupe_key").isNull())
     order = F.struct(F.col("received_at"), F.col(id_col).alias("id"))
     first = materialize(keyed.groupBy("dedupe_key").agg(F.min(order).alias("o")), "first_arrivals")
-    # The stored ledger is only scanned for the new keys. A batch's keys are broadcast while
-    # they are few; a backfill with more of them joins by shuffle.
-    keys = first.select("dedupe_key")
-    keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-    hits = stored_keys.join(keys, "dedupe_key", "left_semi").distinct()
+    hits = held_among(stored_keys, first.select("dedupe_key"))
     winners = first.join(hits, "dedupe_key", "left_anti").select(
         F.col("dedupe_key").alias("_k"), F.col("o.id").alias("_winner"), F.col("o.received_at").alias("_wra")
     )
@@ -199,8 +205,9 @@ def with_history_flags(history: DataFrame) -> DataFrame:
     recovered: a renewal whose history (same subscription, received strictly
     earlier) has a billing issue after the latest renewal, new subscription or
     trial conversion, or an issue and no such anchor. lifetime: over rows ordered
-    by (received_at, row id) up to this row, paid prices minus refunds, and the
-    number of paid rows; only on paid rows.
+    by arrival up to this row, paid prices minus refunds, and the number of paid
+    rows; only on paid rows. Rows of one arrival time follow their id; those of
+    webhooks are numbers, compared as such, after all others.
 
     Both are running aggregates per subscription computed by a sliced scan
     (`revlens.operators.running`), so one subscription with a huge history is
@@ -210,13 +217,15 @@ def with_history_flags(history: DataFrame) -> DataFrame:
     """
     has_id = F.col("original_transaction_id") != ""
     part = ["original_transaction_id", "is_sandbox"]
-    keyed = history.where(has_id).withColumn("_micros", F.unix_micros(F.col("received_at")))
+    keyed = history.where(has_id).withColumns(
+        {"_micros": F.unix_micros(F.col("received_at")), "_number": F.col("row_id").try_cast("bigint")}
+    )
     unkeyed = history.where(~has_id)
     ttype = F.col("transaction_type")
     paid = ttype.isin(*config.PAID_TYPES)
     delta = F.when(paid, F.col("price")).when(ttype == "refund", -F.abs(F.col("price"))).otherwise(F.lit(0))
     totals = running(
-        keyed, part, ["received_at", "row_id"],
+        keyed, part, ["received_at", "_number", "row_id"],
         sums={"_spend": delta, "_payments": F.when(paid, F.lit(1)).otherwise(F.lit(0))},
     )
     per_time = keyed.groupBy(*part, "_micros").agg(
@@ -381,6 +390,54 @@ def billing_webhook_rejects(envelopes: DataFrame, invoices: DataFrame, products:
     return early.unionByName(dup)
 
 
+# Store history
+
+
+HISTORY_COLUMNS = [
+    "event_id", "transaction_type", "app_name", "product_id", "price", "proceeds", "received_at", "purchased_at_ms",
+    "app_user_id", "original_transaction_id", "is_sandbox", "backfilled",
+]
+
+
+def missing_store_events(events: DataFrame, webhooks: DataFrame, ledger: DataFrame, apps: DataFrame) -> DataFrame:
+    """Events of the revenue log that neither the ledger nor a landed webhook has, as ledger rows.
+
+    They are classified like webhooks; the log names no store and spells period types
+    in either case. Sandbox events count too.
+    """
+    columns = ["event_id", "app_id", "otid", "user_id", "name", "ts", "purchased_at", "product_id", "period_type",
+               "is_trial_conversion", "is_sandbox", "price", "proceeds"]
+    logged = events.where(nonempty(F.col("otid")).isNotNull()).select(*columns).distinct()
+    as_webhooks = logged.withColumns({
+        "type": F.col("name"),
+        "data": F.struct(
+            F.lit(None).cast("string").alias("store"), "price", F.upper("period_type").alias("periodType"),
+            F.col("is_trial_conversion").alias("isTrialConversion"),
+        ),
+    })
+    candidates = classify_subscription_events(as_webhooks).select(
+        "event_id", "transaction_type", "app_id", "product_id", "price", "proceeds",
+        F.col("ts").alias("received_at"),
+        F.unix_millis("purchased_at").alias("purchased_at_ms"),
+        F.col("user_id").alias("app_user_id"),
+        F.col("otid").alias("original_transaction_id"),
+        "is_sandbox",
+        F.lit(True).alias("backfilled"),
+    )
+    candidates = materialize(candidates.withColumn(
+        "dedupe_key", subscription_key(F.col("original_transaction_id"), F.col("transaction_type"), F.col("purchased_at_ms"))
+    ))
+    landed = subscription_ledger_rows(classify_subscription_events(webhooks))
+    known = stored_subscription_keys(ledger).unionByName(stored_subscription_keys(landed))
+    names = apps.select("app_id", "app_name")
+    return (
+        first_arrivals(candidates, known, "event_id")
+        .join(names, "app_id", "left")
+        .withColumn("app_name", F.coalesce("app_name", F.lit("Unknown")))
+        .select(*HISTORY_COLUMNS)
+    )
+
+
 def dedupe_ledger(webhooks: DataFrame, envelopes: DataFrame, invoices: DataFrame, products: DataFrame,
                   rules: DataFrame, ledger: DataFrame) -> DataFrame:
     """Surviving first arrivals of both providers' candidates, with their dedupe key."""
@@ -406,6 +463,30 @@ def unified_ledger(ledger: DataFrame, sub_rows: DataFrame, billing_rows: DataFra
     return stored.unionByName(sub).unionByName(bill)
 
 
+# Daily revenue
+
+
+def daily_revenue(ledger: DataFrame) -> DataFrame:
+    """Sales and refunds of production rows per UTC day of receipt and app. Totals of parts of a ledger add up."""
+    sale = F.col("transaction_type").isin(*config.PAID_TYPES)
+    gross, refunded = F.when(sale, F.col("price")), F.when(~sale, F.abs("price"))
+    return feed_rows(ledger).groupBy(utc_date(F.col("received_at")).alias("day"), "app_name").agg(
+        F.count_if(sale).alias("sales"),
+        F.count_if(~sale).alias("refunds"),
+        F.coalesce(F.sum(gross), F.lit(0)).cast(MONEY).alias("gross"),
+        F.coalesce(F.sum(refunded), F.lit(0)).cast(MONEY).alias("refunded"),
+    )
+
+
+def added_up(parts: DataFrame) -> DataFrame:
+    """Daily revenue of several parts of a ledger as one table, with the net."""
+    sums = parts.groupBy("day", "app_name").agg(
+        F.sum("sales").alias("sales"), F.sum("refunds").alias("refunds"),
+        F.sum("gross").cast(MONEY).alias("gross"), F.sum("refunded").cast(MONEY).alias("refunded"),
+    )
+    return sums.withColumn("net", (F.col("gross") - F.col("refunded")).cast(MONEY))
+
+
 # Activity feed
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from revlens import config
 from revlens.functions.exprs import ts_lit
 from revlens.operators import billing, cohorts, ledger, mrr, roas, spend, subscriptions
-from revlens.plans.tables import append_rows, read_if_exists, replace_table, upsert_by_key
+from revlens.plans.tables import GrowingLedger, append_rows, read_if_exists, replace_table, upsert_by_key
 from revlens.session import configure, materialize, run_dir
 from revlens.sources import Tables
 from revlens.sources.tables import LEDGER
@@ -361,6 +361,35 @@ def as_ledger_rows(df: DataFrame, event_id) -> DataFrame:
     return df.select(*cols)
 
 
+def not_held(batch: DataFrame, id_col: str, stored: DataFrame) -> DataFrame:
+    """Deliveries whose id the ledger does not hold as an event_id."""
+    ids = materialize(batch.select(F.col(id_col).cast("string").alias("event_id")).distinct(), "batch_ids")
+    held = ledger.held_among(stored.select("event_id"), ids).select(F.col("event_id").alias("_held"))
+    return batch.join(held, F.col(id_col).cast("string") == F.col("_held"), "left_anti")
+
+
+def append_subscription_webhooks(table: GrowingLedger, webhooks: DataFrame, rules: DataFrame, run: int) -> None:
+    """Ingest landed subscription webhooks into the ledger as run number `run`.
+
+    Webhooks whose rows an earlier run added are skipped, also those without a dedupe key.
+    """
+    stored = table.rows(before=run)
+    new = ledger.subscription_webhook_ingest(not_held(webhooks, "event_id", stored), stored, rules)
+    table.add(as_ledger_rows(new, F.col("event_id")), run)
+
+
+def backfill_store_history(spark: SparkSession, base: str, table: GrowingLedger, run: int) -> DataFrame:
+    """Add the revenue log's events whose webhook never arrived to the ledger; returns the added rows."""
+    configure(spark)
+    t = Tables(spark, base)
+    rows = materialize(
+        ledger.missing_store_events(t.revenue_events, t.sub_webhooks, table.rows(before=run), t.apps), "store_history"
+    )
+    # The log numbers its events on its own, so their ids get a prefix in the ledger.
+    table.add(as_ledger_rows(rows, F.concat(F.lit("history:"), F.col("event_id"))), run)
+    return rows
+
+
 def ingest_webhooks(spark: SparkSession, base: str, ledger_path: str, rejects_dir: str | None = None) -> Ingest:
     """Append the new ledger rows of landed subscription webhooks and billing envelopes to the ledger.
 
@@ -373,9 +402,8 @@ def ingest_webhooks(spark: SparkSession, base: str, ledger_path: str, rejects_di
     configure(spark)
     t = Tables(spark, base)
     stored = spark.read.schema(LEDGER).parquet(ledger_path)
-    stored_ids = stored.select(F.col("event_id").alias("_stored_id"))
-    webhooks = t.sub_webhooks.join(stored_ids, F.col("event_id").cast("string") == F.col("_stored_id"), "left_anti")
-    envelopes = t.billing_events.join(stored_ids, F.col("id") == F.col("_stored_id"), "left_anti")
+    webhooks = not_held(t.sub_webhooks, "event_id", stored)
+    envelopes = not_held(t.billing_events, "id", stored)
     sub_new = ledger.subscription_webhook_ingest(webhooks, stored, t.label_rules)
     bill_new = ledger.billing_webhook_ingest(envelopes, t.invoices, t.products, t.label_rules, stored).withColumn(
         "recovered_from_billing", F.lit(False)

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from revlens.session import materialize, run_dir
+from revlens.sources.tables import LEDGER
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -88,5 +90,30 @@ def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> N
     writer.parquet(path)
 
 
+@dataclass(frozen=True)
+class GrowingLedger:
+    """A stored ledger and the rows that ingest runs add to it.
+
+    Each run owns one folder `run=N` beside the stored rows and writes it whole, so a
+    repeated run replaces its own rows and never adds them twice.
+    """
+
+    spark: SparkSession
+    stored: str
+    added: str
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """All rows with the `run` that added them, 0 for stored ones; only runs below `before` if given."""
+        stored = self.spark.read.schema(LEDGER).parquet(self.stored).withColumn("run", F.lit(0))
+        added = read_if_exists(self.spark, self.added)
+        if added is None:
+            return stored
+        return stored.unionByName(added if before is None else added.where(F.col("run") < before))
+
+    def add(self, rows: DataFrame, run: int) -> None:
+        """Write the rows of one run, numbered from 1, in the ledger's columns."""
+        rows.write.mode("overwrite").parquet(f"{self.added}/run={run}")
+
+
 def with_date_partition(df: DataFrame, ts_col: str, name: str = "received_day") -> DataFrame:
     return df.withColumn(name, F.to_date(F.col(ts_col)))

@@ -7,18 +7,25 @@ collected; the caller decides whether to show, write or count it.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import config
+from revlens.functions.exprs import ts_lit
 from revlens.operators import billing, cohorts, kpis, ledger, roas, spend, subscribers, subscriptions
 from revlens.plans import jobs
+from revlens.plans.tables import GrowingLedger
 from revlens.streaming import ledger_stream
 from revlens.session import configure, run_dir
 from revlens.sources import Tables
 
 PARAMS = config.Params()
 
+# Arrival time that divides the landed webhooks between the two runs of the repeated ingest.
+FIRST_RUN_UNTIL = datetime(2024, 6, 15, tzinfo=timezone.utc)
+
 
 def _tables(spark: SparkSession, base: str) -> Tables:
     configure(spark)
@@ -381,6 +388,28 @@ def spend_sync(spark: SparkSession, base: str) -> DataFrame:
     return jobs.sync_spend(spark, base, f"{folder}/spend", f"{folder}/unmapped_spend_labels", PARAMS.as_of)
 
 
+def _growing_ledger(spark: SparkSession, base: str) -> GrowingLedger:
+    return GrowingLedger(spark, _tables(spark, base).path("ledger"), f"{run_dir(spark, 'ledger')}/added")
+
+
+def subscription_webhook_ingest_append(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger after two ingest runs; the second gets all webhooks, those of the first included."""
+    t = _tables(spark, base)
+    table = _growing_ledger(spark, base)
+    early = t.sub_webhooks.where(F.col("received_at") < ts_lit(FIRST_RUN_UNTIL))
+    for run, landed in enumerate((early, t.sub_webhooks), 1):
+        jobs.append_subscription_webhooks(table, landed, t.label_rules, run)
+    return table.rows().select(
+        "run", "event_id", "transaction_type", "app_name", "original_transaction_id", "price", "received_at", "is_sandbox",
+        "recovered_from_billing", "lifetime_spend", "lifetime_payments",
+    )
+
+
+def store_history_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that the revenue log has and the ledger lacked, added in a fresh folder beside the stored ledger."""
+    return jobs.backfill_store_history(spark, base, _growing_ledger(spark, base), run=1)
+
+
 def unified_ledger_build(spark: SparkSession, base: str) -> DataFrame:
     return jobs.build_unified_ledger(spark, base, f"{run_dir(spark, 'unified_ledger')}/ledger")
 
@@ -423,12 +452,22 @@ def ledger_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _subscription_stream(spark: SparkSession, base: str) -> DataFrame:
+def live_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    folder = run_dir(spark, "live_revenue")
+    ledger_stream.run_ledger_stream(
+        spark, t.path("sub_webhooks"), t.path("billing_events"), _stream_inputs(spark, base), f"{folder}/out",
+        f"{folder}/checkpoint",
+    )
+    return ledger_stream.live_daily_revenue(spark, t.ledger, f"{folder}/out")
+
+
+def _subscription_stream(spark: SparkSession, base: str, landed: str = "sub_webhooks") -> DataFrame:
     t = _tables(spark, base)
     folder = run_dir(spark, "subscription_stream")
     out = f"{folder}/out"
     ledger_stream.start_subscription_stream(
-        spark, t.path("sub_webhooks"), _stream_inputs(spark, base), out, f"{folder}/checkpoint"
+        spark, t.path(landed), _stream_inputs(spark, base), out, f"{folder}/checkpoint"
     ).awaitTermination()
     return ledger_stream.appended_subscription_rows(spark, out)
 
@@ -442,3 +481,11 @@ def stream_lifetime_state(spark: SparkSession, base: str) -> DataFrame:
         F.col("event_id").cast("bigint"), "transaction_type", F.col("recovered_from_billing").cast("boolean"),
         F.col("lifetime_spend").cast("decimal(18,2)"), F.col("lifetime_payments").cast("bigint"),
     )
+
+
+def ledger_stream_ingest_hot_subscription(spark: SparkSession, base: str) -> DataFrame:
+    """The subscription stream over the high-volume landing folder, where one subscription has most events."""
+    return _subscription_stream(spark, base, "volume_webhooks").select(
+        "event_id", "transaction_type", "original_transaction_id", "is_sandbox", "received_at", "price",
+        "recovered_from_billing", "lifetime_spend", "lifetime_payments",
+    )
