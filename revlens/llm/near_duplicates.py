@@ -8,17 +8,20 @@
 3. Inside a cluster the registers of two sets give the likeliest similarity. Pairs
    that can reach the threshold are compared on their full sets. A pair is skipped
    only when both are already known to be in one component.
+4. A cluster too large for one task is confirmed in blocks that share a few rows.
+   Rows still outside its largest component are then compared with every block,
+   so no link is lost and no task holds more than two blocks.
 
 With 28 bands of 5 registers, a pair just at 0.8 shares no band once in 60,000 times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import components
@@ -31,6 +34,12 @@ TOP = 65_535
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _STEP_BYTES = 1 << 20
 
+# Shingles that one task confirms together (about 70 MB of hashes and text), and what a row weighs beside its own.
+BLOCK = 1 << 22
+_ROW = 64
+# Rows of a large cluster that all its blocks share.
+_SHARED = 16
+
 
 def shingle_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts in a row, ascending in each, and where each text's begin.
@@ -104,11 +113,17 @@ def _sketches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _confirmed(length: int, percent: int, group: pa.Table) -> pa.Table:
-    """Components of one cluster over links whose full sets are similar enough."""
+    """Components of the rows of one block over links whose full sets are similar enough.
+
+    Rows with the same `label` are known to be in one component already.
+    """
     ids = group["doc_id"].to_numpy()
     shingles, bounds = shingle_sets([t or b"" for t in group["text"].to_pylist()], length)
     sketch, sizes = registers(shingles, bounds), np.diff(bounds)
-    label, members = np.arange(len(ids)), {i: [i] for i in range(len(ids))}
+    label = np.unique(group["label"].to_numpy(), return_inverse=True)[1]
+    members: dict[int, list[int]] = {}
+    for row, known in enumerate(label.tolist()):
+        members.setdefault(known, []).append(row)
     middle = np.median(sketch, axis=0)
     waiting = dict.fromkeys(np.argsort((sketch != middle).sum(axis=1), kind="stable").tolist())
     while waiting:
@@ -137,14 +152,63 @@ def _confirmed(length: int, percent: int, group: pa.Table) -> pa.Table:
     smallest = np.empty(len(ids), np.int64)
     for rows in members.values():
         smallest[rows] = ids[rows].min()
-    return pa.table({"class_id": ids, "component_id": smallest})
+    return pa.table({"cluster": group["cluster"], "class_id": ids, "component_id": smallest})
+
+
+def _blocks(weight: str, block: int) -> Column:
+    return F.ceil(F.sum(F.col(weight) + _ROW) / block).cast("int")
+
+
+def _confirmed_clusters(members: DataFrame, confirm: Callable[[DataFrame, list[str]], DataFrame], block: int) -> DataFrame:
+    """class_id and component_id of all members (class_id, cluster, n_shingles), with large clusters in blocks."""
+    large = materialize(members.groupBy("cluster").agg(_blocks("n_shingles", block).alias("blocks")).where("blocks > 1"), "large")
+    placed = materialize(
+        members.join(large, "cluster", "left").fillna(1, "blocks")
+        .withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks").cast("int")).withColumn("label", F.col("class_id")),
+        "placed",
+    )
+    rows = ["class_id", "cluster", "block", "label"]
+    split = placed.where("blocks > 1")
+    other_blocks = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))).alias("block")
+    shared = (
+        split.where(F.col("block") < _SHARED).groupBy("cluster", "block", "blocks").agg(F.min("class_id").alias("class_id"))
+        .select("class_id", "cluster", other_blocks, F.col("class_id").alias("label"))
+    )
+    first = materialize(confirm(placed.select(rows).union(shared), ["cluster", "block"]), "confirmed")
+    if large.isEmpty():
+        return first.select("class_id", "component_id")
+
+    def merged(links: DataFrame) -> DataFrame:
+        found = components(links.select(F.col("class_id").alias("a"), F.col("component_id").alias("b")))
+        return split.drop("label").join(found, split["class_id"] == found["node"], "left").select(
+            "class_id", "cluster", "n_shingles", "blocks", "block", F.coalesce("component", "class_id").alias("label")
+        )
+
+    links = first.join(large, "cluster", "left_semi")
+    labelled = materialize(merged(links), "labelled")
+    largest = (
+        labelled.groupBy("cluster", "label").agg(F.count("*").alias("n"))
+        .groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
+    )
+    strays = labelled.join(largest, "cluster").where("label != largest")
+    parts = materialize(strays.groupBy("cluster").agg(_blocks("n_shingles", block).alias("parts")), "parts")
+    strays = strays.join(parts, "cluster").select(
+        "class_id", "cluster", other_blocks, "label",
+        F.pmod(F.xxhash64("class_id", F.lit(1)), "parts").cast("int").alias("part"),
+    )
+    homes = labelled.join(parts, "cluster").select(*rows, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    second = materialize(confirm(homes.union(strays), ["cluster", "block", "part"]), "confirmed")
+    whole = merged(links.union(second)).select("class_id", F.col("label").alias("component_id"))
+    return first.join(large, "cluster", "left_anti").select("class_id", "component_id").union(whole)
 
 
-def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text",
+                    block: int = BLOCK) -> DataFrame:
     """Component of each document over links of at least `percent` shared shingles of `length` words.
 
     Returns doc_id, n_shingles and component_id, the smallest id that can be
-    reached. NULL texts and texts without words are linked with nothing.
+    reached. NULL texts and texts without words are linked with nothing. One task
+    confirms up to `block` shingles of a cluster; the result does not depend on it.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     sketches = materialize(
@@ -160,10 +224,15 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
     banded = classes.select("class_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("class_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     clusters = components(banded.join(buckets, "band").select(F.col("class_id").alias("a"), F.col("first").alias("b")))
-    texts = docs.join(clusters, docs["doc_id"] == clusters["node"]).select("component", "doc_id", "text")
-    linked = texts.groupBy("component").applyInArrow(
-        lambda g: _confirmed(length, percent, g), "class_id long, component_id long"
-    )
+    members = clusters.join(classes, F.col("node") == F.col("class_id")).select("class_id", F.col("component").alias("cluster"), "n_shingles")
+
+    def confirm(rows: DataFrame, key: list[str]) -> DataFrame:
+        texts = rows.join(docs, rows["class_id"] == docs["doc_id"]).select(*key, "label", "doc_id", "text")
+        return texts.groupBy(*key).applyInArrow(
+            lambda g: _confirmed(length, percent, g), "cluster long, class_id long, component_id long"
+        )
+
+    linked = _confirmed_clusters(members, confirm, block)
     found = classes.select(*same, "class_id").join(linked, "class_id", "left").select(
         *same, F.coalesce("component_id", "class_id").alias("component_id")
     )
