@@ -2,13 +2,17 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders,
 other words are lower-cased without outer punctuation. Windows of template words
-are joined by hash with those of the benchmark. What stood in the placeholders
-must then map consistently: one benchmark value always to the same document
-value. That keeps re-parameterised questions and drops chance matches.
+are joined by hash with those of the benchmark. Matches of a document and item are
+grouped by alignment, the distance between their places in both, so that each copy
+of a question is judged by itself. What stood in the placeholders must map
+consistently within a copy: one benchmark value always to the same document value.
+That keeps re-parameterised questions and drops chance matches.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +38,7 @@ def _hash_words(text: str) -> np.ndarray:
 
 
 def _templates(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
-    """Template windows of all texts: text number, hash, words that are no placeholder, and all slots and values."""
+    """Template windows of all texts: text number, hash, words that are no placeholder, first word in all texts and in its own, and all slots and values."""
     raw = b"\n".join(texts)
     data = np.frombuffer(raw + b" ", np.uint8)
     starts, stops, _ = words(raw)
@@ -57,7 +61,7 @@ def _templates(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
     at = np.flatnonzero(document[: max(0, len(starts) - width + 1)] == document[width - 1 :])
     plain = np.concatenate([[0], np.cumsum(kind == 0)])
     template = Sequence(np.where(kind > 0, kind, value)).spans(at, at + width)
-    return document[at], template, plain[at + width] - plain[at], at, kind, value
+    return document[at], template, plain[at + width] - plain[at], at, at - np.searchsorted(document, document[at]), kind, value
 
 
 def _windows(width: int, literal: int, cells: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +71,7 @@ def _windows(width: int, literal: int, cells: np.ndarray | None, batches: Iterat
         for lo, hi in zip([0, *cuts], [*cuts, len(texts)], strict=True):
             if hi == lo:
                 continue
-            document, template, plain, at, kind, value = _templates(texts[lo:hi], width)
+            document, template, plain, at, place, kind, value = _templates(texts[lo:hi], width)
             good = plain >= literal
             if cells is not None:
                 good &= cells[(template >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
@@ -75,20 +79,76 @@ def _windows(width: int, literal: int, cells: np.ndarray | None, batches: Iterat
             slots = [value[a : a + width][kind[a : a + width] > 0].view(np.int64) for a in at[good]]
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column(0)[lo:hi].take(pa.array(document[good], pa.int64())),
-                "template": pa.array(template[good].view(np.int64)), "slots": pa.array(slots, pa.list_(pa.int64())),
+                "template": pa.array(template[good].view(np.int64)), "place": pa.array(place[good], pa.int64()), "slots": pa.array(slots, pa.list_(pa.int64())),
             })
 
 
+def _mapped(mapping: dict[int, int], matches: list[dict]) -> dict[int, int] | None:
+    """The mapping of item values to document values with those of more matches, or None if they contradict it."""
+    mapping = dict(mapping)
+    for m in matches:
+        for ours, theirs in zip(m["slots"], m["doc_slots"], strict=True):
+            if mapping.setdefault(ours, theirs) != theirs:
+                return None
+    return mapping
+
+
+def _best_copy(matches: list[dict], least: float) -> tuple[bool, int] | None:
+    """Whether the best copy of an item has the item's own values, and how many distinct windows; None without a copy.
+
+    If all matches agree they count as one copy, however far apart. Otherwise a copy
+    is one alignment, and goes on in the nearest others, as words put in or left
+    out move the rest, where these add windows that agree with it.
+    """
+    copies = []
+
+    def note(mapping: dict[int, int], templates: set[int]) -> None:
+        if len(templates) >= least:
+            copies.append((all(a == b for a, b in mapping.items()), len(templates)))
+
+    if (mapping := _mapped({}, matches)) is not None:
+        note(mapping, {m["template"] for m in matches})
+        return max(copies, default=None)
+    aligned = defaultdict(list)
+    for m in matches:
+        aligned[m["doc_place"] - m["place"]].append(m)
+    shifts, reach = sorted(aligned), max(m["place"] for m in matches) + 1
+    for shift in shifts:
+        if (mapping := _mapped({}, aligned[shift])) is None:
+            continue
+        taken = {m["place"]: m["template"] for m in aligned[shift]}
+        note(mapping, set(taken.values()))
+        near = shifts[bisect_left(shifts, shift - reach) : bisect_right(shifts, shift + reach)]
+        for other in sorted(near, key=lambda s: abs(s - shift)):
+            fresh = [m for m in aligned[other] if m["place"] not in taken]
+            if fresh and (more := _mapped(mapping, fresh)) is not None:
+                mapping = more
+                taken |= {m["place"]: m["template"] for m in fresh}
+                note(mapping, set(taken.values()))
+    return max(copies, default=None)
+
+
+def _judged(share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc, item, of, matches in zip(*batch.columns, strict=True):
+            if (best := _best_copy(matches.as_py(), share * of.as_py())) is not None:
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array([doc.as_py()], pa.int64()), "item_id": pa.array([item.as_py()], pa.int64()),
+                    "share": pa.array([best[1] / of.as_py()]), "same_values": pa.array([best[0]]),
+                })
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, literal: int = 5, share: float = 0.3) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, share and same_values.
 
     `docs` has doc_id and text, `benchmark` item_id and text. A window has `width`
     template words, at least `literal` of them no placeholder. An item counts as
-    found when at least `share` of its distinct windows are in the document and
-    its slots map consistently. same_values tells a plain copy from a changed one.
+    found when a copy of it in the document has at least `share` of its distinct
+    windows and its slots map consistently. A document with several copies gets the
+    share of the best, a plain one first; same_values tells a plain copy from a changed one.
     NULL and empty texts, and texts shorter than a window, match nothing.
     """
-    schema = "id long, template long, slots array<long>"
+    schema = "id long, template long, place long, slots array<long>"
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         lambda b: _windows(width, literal, None, b), schema
     ).distinct()
@@ -100,16 +160,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, literal: i
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         lambda b: _windows(width, literal, np.unpackbits(sent.value).astype(bool), b), schema
     )
-    pairs = found.select(F.col("id").alias("doc_id"), "template", F.col("slots").alias("doc_slots")).join(
-        items.select(F.col("id").alias("item_id"), "template", "slots"), "template"
+    pairs = found.select(
+        F.col("id").alias("doc_id"), "template", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots")
+    ).join(items.withColumnRenamed("id", "item_id"), "template")
+    # At most the windows of one document that one item has too.
+    matches = F.collect_list(F.struct("template", "place", "slots", "doc_place", "doc_slots")).alias("matches")
+    enough = pairs.groupBy("doc_id", "item_id").agg(matches).join(sizes.withColumnRenamed("id", "item_id"), "item_id").where(
+        F.size(F.array_distinct("matches.template")) >= share * F.col("of")
     )
-    # Sets of at most an item's windows and the values in its slots.
-    values = F.explode_outer(F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")))
-    leaks = pairs.select("doc_id", "item_id", "template", values.alias("value")).groupBy("doc_id", "item_id").agg(
-        F.count_distinct("template").alias("n"), F.count_distinct("value.item").alias("values"),
-        F.count_distinct("value.item", "value.doc").alias("mappings"),
-        F.bool_and(F.coalesce(F.col("value.item") == F.col("value.doc"), F.lit(True))).alias("same_values"),
+    return enough.select("doc_id", "item_id", "of", "matches").mapInArrow(
+        lambda b: _judged(share, b), "doc_id long, item_id long, share double, same_values boolean"
     )
-    return leaks.join(sizes.withColumnRenamed("id", "item_id"), "item_id").withColumn("share", F.col("n") / F.col("of")).where(
-        (F.col("share") >= share) & (F.col("same_values") | (F.col("mappings") <= F.col("values")))
-    ).select("doc_id", "item_id", "share", "same_values")
