@@ -78,16 +78,21 @@ Keys = Callable[[np.ndarray, list[bytes], np.ndarray], tuple[np.ndarray, ...]]
 Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def ask(blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", earlier: str = "", key_bytes: int = 8) -> DataFrame:
+def ask(
+    blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", earlier: str = "", key_bytes: int = 8, squeeze: bool = False
+) -> DataFrame:
     """Add to each block a column `name`: what `answer` says about each of its keys, in ascending key order.
 
     keys(ids, texts, answers) gives a block's distinct 64-bit keys in ascending order
     and a number (or a row of them) for each, and optionally a place for each, also
     ascending, that chooses the shard instead of the key; it also gets the answers in the column `earlier`, if named. answer(group, numbers) gets the keys of one shard as group
-    numbers 0, 1, ... and returns one int64 per entry. With key_bytes=4 keys of one
+    numbers 0, 1, ... and returns one int64 (or a row of them) per entry. A key may repeat,
+    if its numbers tell the entries apart. With key_bytes=4 keys of one
     shard that agree in their lowest 32 bits count as one key, so a sum over a key
-    can be too large but never too small.
+    can be too large but never too small. With squeeze=True all is compressed on its
+    way, which pays for many keys with mostly small numbers.
     """
+    pack = _squeezed if squeeze else _packed
     shards = max(1, blocks.count())
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,16 +106,20 @@ def ask(blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", ea
                 stops = [*edges[1:], len(shard)]
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array(shard[edges], pa.int64()), "block": pa.array([row["block"].as_py()] * len(edges), pa.int64()),
-                    "keys": pa.array([found[a:b].tobytes() for a, b in zip(edges, stops, strict=True)], pa.binary()),
-                    "numbers": pa.array([_packed(numbers[a:b]) for a, b in zip(edges, stops, strict=True)], pa.binary()),
+                    "keys": pa.array([
+                        _squeezed(np.diff(found[a:b], prepend=found.dtype.type(0))) if squeeze else found[a:b].tobytes()
+                        for a, b in zip(edges, stops, strict=True)
+                    ], pa.binary()),
+                    "numbers": pa.array([pack(numbers[a:b]) for a, b in zip(edges, stops, strict=True)], pa.binary()),
                 })
 
     def answered(group: pa.Table) -> pa.Table:
-        found = [np.frombuffer(k, np.uint32 if key_bytes == 4 else np.uint64) for k in group["keys"].to_pylist()]
+        kind = np.uint32 if key_bytes == 4 else np.uint64
+        found = [np.cumsum(_unpacked(k).astype(kind), dtype=kind) if squeeze else np.frombuffer(k, kind) for k in group["keys"].to_pylist()]
         _, at = np.unique(np.concatenate(found), return_inverse=True)
         said = answer(at, np.concatenate([_unpacked(n) for n in group["numbers"].to_pylist()]))
         parts = np.split(said, np.cumsum([len(f) for f in found])[:-1])
-        return pa.table({"block": group["block"], "shard": group["shard"], "said": pa.array([_packed(p) for p in parts], pa.binary())})
+        return pa.table({"block": group["block"], "shard": group["shard"], "said": pa.array([pack(p) for p in parts], pa.binary())})
 
     replies = (
         blocks.mapInArrow(sent, "shard long, block long, keys binary, numbers binary")
@@ -130,7 +139,17 @@ def _packed(numbers: np.ndarray) -> bytes:
     return bytes([np.dtype(kind).itemsize]) + numbers.astype(kind).tobytes()
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers, or rows of them, compressed with equal bytes of all rows side by side, after a zero and both sizes."""
+    rows = np.ascontiguousarray(numbers.astype(np.int64)).view(np.uint8).reshape(len(numbers), -1)
+    return bytes(1) + np.array(rows.shape, np.int64).tobytes() + _CODEC.compress(rows.T.tobytes(), asbytes=True)
+
+
 def _unpacked(data: bytes) -> np.ndarray:
+    if data[0] == 0:
+        size, width = np.frombuffer(data, np.int64, 2, offset=1).tolist()
+        planes = np.frombuffer(_CODEC.decompress(data[17:], size * width, asbytes=True), np.uint8)
+        return np.ascontiguousarray(planes.reshape(width, size).T).view(np.int64).ravel()
     return np.frombuffer(data, {1: np.uint8, 2: np.uint16, 4: np.uint32, 8: np.int64}[data[0]], offset=1).astype(np.int64)
 
 
