@@ -53,7 +53,7 @@ def test_later_line_runs_go(spark):
     }
 
 
-def test_exactly_the_later_runs_of_three_lines_go(spark):
+def test_exactly_the_later_runs_of_three_lines_and_whole_copies_go(spark):
     r = random.Random(3)
     rows = [(i, "\n".join(r.choices("abcdefgh", k=r.randint(0, 12)))) for i in range(150)]
     found = {x["doc_id"]: x["n_removed"] for x in remove_repeated_lines(table(spark, rows)).collect()}
@@ -65,9 +65,24 @@ def test_exactly_the_later_runs_of_three_lines_go(spark):
             if tuple(lines[k : k + 3]) in seen:
                 gone |= {k, k + 1, k + 2}
             seen.add(tuple(lines[k : k + 3]))
+        if 0 < len(lines) < 3:  # whole documents
+            if ("whole", *lines) in seen:
+                gone = set(range(len(lines)))
+            seen.add(("whole", *lines))
         assert found[i] == len(gone)
 
 
+def test_later_long_lines_and_short_documents_go(spark):
+    long, half, other = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("a", 50), ("b", 25), ("c", 25)))
+    rows = [
+        (1, f"x\n{long}\ny"), (2, f"{long} \nz"), (3, f"{half}\n{other}"), (4, f"p\n{half}\n\n{other}\nq"), (5, f"{half}\nr"),
+        (6, "one\ntwo"), (7, "one\n\ntwo"), (8, "one\ntwo\nthree"), (9, "x"), (10, "x"), (11, long),
+    ]
+    found = {x["doc_id"]: (x["text"], x["n_removed"]) for x in remove_repeated_lines(table(spark, rows)).collect()}
+    changed = {2: ("z", 1), 4: ("p\n\nq", 2), 7: ("", 2), 10: ("", 1), 11: ("", 1)}
+    assert found == {i: changed.get(i, (t, 0)) for i, t in rows}
+
+
 def test_empty_tables_give_empty_results(spark):
     nothing = table(spark, texts()).where("false")
     assert remove_repeated_words(nothing).count() == remove_repeated_bytes(nothing).count() == remove_repeated_lines(nothing).count() == 0
