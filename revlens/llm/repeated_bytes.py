@@ -8,12 +8,14 @@ sorting only among contexts that share an anchor:
 2. A context is the stretch of text whose windows share one anchor. Equal contexts
    need no sorting: all but the one in the earliest document repeat as a whole.
 3. The first copies of contexts that differ but share an anchor meet in one task.
-   Their suffixes are sorted into an array with common-prefix lengths. A scan cuts
-   it into intervals: every interval holds all occurrences of one passage, and all
-   but the earliest document's are repeats.
+   The windows of these are sorted by their bytes and compared with their neighbours.
+   Equal ones form an interval, and all but the earliest document's are repeats.
 
 An anchor with very many different contexts is split: each of its windows becomes a
 context of its own, sent once per block, and meets only its copies.
+
+The result is what to remove. Common-prefix lengths beyond a window, and groups of
+maximal repeats with all their occurrences, are not produced.
 """
 
 from __future__ import annotations
