@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,13 @@ _SLOTS = 1 << 21
 _STEP_BYTES = 1 << 20
 
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte with its three predecessors as one number, and where each text starts and ends."""
-    data = np.frombuffer(b"".join(x for t in texts for x in (_PAD, t)) + _PAD, np.uint8).astype(np.uint32)
+def _grams(texts: list[bytes], before: list[bytes] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every byte with its three predecessors as one number, and where each text starts and ends.
+
+    `before` gives the three bytes ahead of each text, if it is part of a longer one.
+    """
+    parts = zip(before or [_PAD] * len(texts), texts, strict=True)
+    data = np.frombuffer(b"".join(x for part in parts for x in part) + _PAD, np.uint8).astype(np.uint32)
     sizes = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(sizes + _ORDER) - sizes - _ORDER
     return data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:], starts, starts + sizes
@@ -109,29 +114,42 @@ class ContextTrees:
         return out
 
     def measure(self, texts: list[bytes]) -> np.ndarray:
-        """Code length in bits of each whole text in each language."""
-        grams, starts, ends = _grams(texts)
+        """Code length in bits of each whole text in each language. Long texts go piece by piece."""
+        pieces = [(i, at) for i, t in enumerate(texts) for at in range(0, len(t), _STEP_BYTES)]
+        steps = np.cumsum([min(len(texts[i]) - at, _STEP_BYTES) for i, at in pieces]) // _STEP_BYTES
         total = np.zeros((len(texts), len(self.languages)))
-        rows = np.repeat(np.arange(len(texts)), np.diff(np.append(starts, len(grams))))
-        for at in range(0, len(grams), _STEP_BYTES):  # long texts go piece by piece
-            part = grams[at : at + _STEP_BYTES].astype(np.int64)
-            slots = (part * 0x9E3779B1 & 0xFFFFFFFF) >> 11
-            fresh = np.unique(part[self._keys[slots] != part])
-            if len(fresh):
-                where = (fresh * 0x9E3779B1 & 0xFFFFFFFF) >> 11
-                self._bits[where] = self._code_lengths(fresh)
-                self._keys[where] = fresh
-            bits = self._bits[slots]
-            lost = np.flatnonzero(self._keys[slots] != part)  # strings that share a slot
-            if len(lost):
-                strings, back = np.unique(part[lost], return_inverse=True)
-                bits[lost] = self._code_lengths(strings)[back]
-            row, place = rows[at : at + len(part)], np.arange(at, at + len(part))
-            bits[place >= ends[row]] = 0
-            edges = np.flatnonzero(np.diff(row, prepend=-1))
-            total[row[edges]] += np.add.reduceat(bits, edges, axis=0, dtype=np.float64)
+        for step in np.unique(steps):
+            part = pieces[np.searchsorted(steps, step) : np.searchsorted(steps, step, "right")]
+            before = [texts[i][at - _ORDER : at] if at else _PAD for i, at in part]
+            np.add.at(total, [i for i, _ in part], self._measure([texts[i][at : at + _STEP_BYTES] for i, at in part], before))
         return total
 
+    def _measure(self, texts: list[bytes], before: list[bytes]) -> np.ndarray:
+        grams, starts, ends = _grams(texts, before)
+        grams = grams.astype(np.int64)
+        slots = (grams * 0x9E3779B1 & 0xFFFFFFFF) >> 11
+        fresh = np.unique(grams[self._keys[slots] != grams])
+        if len(fresh):
+            where = (fresh * 0x9E3779B1 & 0xFFFFFFFF) >> 11
+            self._bits[where] = self._code_lengths(fresh)
+            self._keys[where] = fresh
+        bits = self._bits[slots]
+        lost = np.flatnonzero(self._keys[slots] != grams)  # strings that share a slot
+        if len(lost):
+            strings, back = np.unique(grams[lost], return_inverse=True)
+            bits[lost] = self._code_lengths(strings)[back]
+        rows = np.repeat(np.arange(len(texts)), np.diff(np.append(starts, len(grams))))
+        bits[np.arange(len(grams)) >= ends[rows]] = 0
+        return np.add.reduceat(bits, starts, axis=0, dtype=np.float64)
+
+
+def _steps(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of a few megabytes of text, or of single texts that are longer."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0).to_numpy().astype(np.int64)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // (4 * _STEP_BYTES), prepend=-1))
+    for at, end in zip(edges, [*edges[1:], len(sizes)], strict=True):
+        yield batch.slice(at, end - at)
+
 
 _PREPARED: dict[str, ContextTrees] = {}
 
@@ -168,9 +186,9 @@ def identify(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFr
         return languages[np.where(unknown, -1, best)], np.where(unknown, 0.0, share)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _steps(whole, text)):
             texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
-            if len(languages) > 1 and texts:
+            if len(languages) > 1:
                 lang, score = judge(texts)
             else:
                 lang, score = np.full(len(texts), UNKNOWN), np.zeros(len(texts))
