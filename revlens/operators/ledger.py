@@ -13,6 +13,8 @@ stored history of subscriptions that appear in the new batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,18 +153,20 @@ def held_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(small, keys.columns, "left_semi").distinct()
 
 
-def first_arrivals(candidates: DataFrame, stored_keys: DataFrame, id_col: str) -> DataFrame:
+def first_arrivals(candidates: DataFrame, stored_keys: DataFrame | Callable[[DataFrame], DataFrame], id_col: str) -> DataFrame:
     """Candidates that hold their dedupe key first; rows without a key always pass.
 
     `candidates` has `dedupe_key`, `received_at` and `id_col`; a stored key beats
     every candidate, else the smallest (received_at, id) wins. A delivery is
     identified by (id, received_at), since a redelivery may repeat its id.
+    `stored_keys` holds the ledger's keys, or is a function that finds those among given ones.
     """
     keyed = candidates.where(F.col("dedupe_key").isNotNull())
     unkeyed = candidates.where(F.col("dedupe_key").isNull())
     order = F.struct(F.col("received_at"), F.col(id_col).alias("id"))
     first = materialize(keyed.groupBy("dedupe_key").agg(F.min(order).alias("o")), "first_arrivals")
-    hits = held_among(stored_keys, first.select("dedupe_key"))
+    asked = first.select("dedupe_key")
+    hits = stored_keys(asked) if callable(stored_keys) else held_among(stored_keys, asked)
     winners = first.join(hits, "dedupe_key", "left_anti").select(
         F.col("dedupe_key").alias("_k"), F.col("o.id").alias("_winner"), F.col("o.received_at").alias("_wra")
     )
@@ -199,7 +203,25 @@ def history_rows(df: DataFrame, row_id: Column, is_new: bool) -> DataFrame:
     )
 
 
-def with_history_flags(history: DataFrame) -> DataFrame:
+SUBSCRIPTION = ["original_transaction_id", "is_sandbox"]
+
+
+def contributions(history: DataFrame) -> DataFrame:
+    """History rows of subscriptions with what each adds: spend, payments, and the time of an anchor or billing issue."""
+    ttype = F.col("transaction_type")
+    paid = ttype.isin(*config.PAID_TYPES)
+    micros = F.unix_micros(F.col("received_at"))
+    return history.where(F.col("original_transaction_id") != "").withColumns({
+        "_micros": micros,
+        "_number": F.col("row_id").try_cast("bigint"),
+        "_delta": F.when(paid, F.col("price")).when(ttype == "refund", -F.abs(F.col("price"))).otherwise(F.lit(0)).cast("decimal(38,6)"),
+        "_paid": F.when(paid, F.lit(1)).otherwise(F.lit(0)).cast("bigint"),
+        "_anchor_at": F.when(ttype.isin(*ANCHOR_TYPES), micros),
+        "_issue_at": F.when(ttype == "billing_issue", micros),
+    })
+
+
+def with_history_flags(history: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Add recovered_from_billing, lifetime_spend and lifetime_payments to history rows.
 
     recovered: a renewal whose history (same subscription, received strictly
@@ -214,31 +236,27 @@ def with_history_flags(history: DataFrame) -> DataFrame:
     spread over many tasks. "Strictly earlier" compares arrival times, so the
     last anchor and issue times are scanned over (subscription, arrival time)
     groups, which also collapses any pile of copies sharing one arrival time.
+
+    `opening` holds rows of `opening_rows` that stand for earlier history; they are in the result, too.
     """
-    has_id = F.col("original_transaction_id") != ""
-    part = ["original_transaction_id", "is_sandbox"]
-    keyed = history.where(has_id).withColumns(
-        {"_micros": F.unix_micros(F.col("received_at")), "_number": F.col("row_id").try_cast("bigint")}
-    )
-    unkeyed = history.where(~has_id)
+    keyed = contributions(history)
+    if opening is not None:
+        keyed = keyed.unionByName(opening, allowMissingColumns=True)
+    unkeyed = history.where(F.col("original_transaction_id") == "")
     ttype = F.col("transaction_type")
-    paid = ttype.isin(*config.PAID_TYPES)
-    delta = F.when(paid, F.col("price")).when(ttype == "refund", -F.abs(F.col("price"))).otherwise(F.lit(0))
     totals = running(
-        keyed, part, ["received_at", "_number", "row_id"],
-        sums={"_spend": delta, "_payments": F.when(paid, F.lit(1)).otherwise(F.lit(0))},
+        keyed, SUBSCRIPTION, ["received_at", "_number", "row_id"], sums={"_spend": F.col("_delta"), "_payments": F.col("_paid")}
     )
-    per_time = keyed.groupBy(*part, "_micros").agg(
-        F.max(F.when(ttype.isin(*ANCHOR_TYPES), F.col("_micros"))).alias("_anchor_at"),
-        F.max(F.when(ttype == "billing_issue", F.col("_micros"))).alias("_issue_at"),
+    per_time = keyed.groupBy(*SUBSCRIPTION, "_micros").agg(
+        F.max("_anchor_at").alias("_anchor_at"), F.max("_issue_at").alias("_issue_at")
     )
     earlier = running(
-        per_time, part, ["_micros"], maxes={"_last_anchor": F.col("_anchor_at"), "_last_issue": F.col("_issue_at")},
+        per_time, SUBSCRIPTION, ["_micros"], maxes={"_last_anchor": F.col("_anchor_at"), "_last_issue": F.col("_issue_at")},
         inclusive=False,
     ).select(
-        *[F.col(c).alias(f"_e_{c}") for c in part], F.col("_micros").alias("_e_micros"), "_last_anchor", "_last_issue"
+        *[F.col(c).alias(f"_e_{c}") for c in SUBSCRIPTION], F.col("_micros").alias("_e_micros"), "_last_anchor", "_last_issue"
     )
-    match = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in part] + [F.col("_micros") == F.col("_e_micros")]
+    match = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in SUBSCRIPTION] + [F.col("_micros") == F.col("_e_micros")]
     joined = totals.join(earlier, match, "left")
     last_anchor, last_issue = F.col("_last_anchor"), F.col("_last_issue")
     recovered = (
@@ -247,6 +265,7 @@ def with_history_flags(history: DataFrame) -> DataFrame:
         & last_issue.isNotNull()
         & (last_anchor.isNull() | (last_issue > last_anchor))
     )
+    paid = ttype.isin(*config.PAID_TYPES)
     flagged = joined.select(
         *history.columns,
         F.coalesce(recovered, F.lit(False)).alias("recovered_from_billing"),
@@ -262,6 +281,44 @@ def with_history_flags(history: DataFrame) -> DataFrame:
     return flagged.unionByName(rest)
 
 
+def subscription_states(rows: DataFrame) -> DataFrame:
+    """What later events of each subscription need to know of the history in `rows` (see `contributions`).
+
+    Totals, the last row's place in the order, and the latest anchor and billing issue: of all
+    rows, and of those received before the last arrival time.
+    """
+    last = rows.groupBy(*SUBSCRIPTION).agg(
+        F.max(F.struct("received_at", "_number", "row_id")).alias("last"),
+        F.sum("_delta").cast("decimal(38,6)").alias("spend"), F.sum("_paid").alias("payments"),
+        F.max("_anchor_at").alias("anchor_at"), F.max("_issue_at").alias("issue_at"),
+    )
+    ends = last.select(*SUBSCRIPTION, F.col("last.received_at").alias("_end"))
+    earlier = rows.join(ends, SUBSCRIPTION).where(F.col("received_at") < F.col("_end")).groupBy(*SUBSCRIPTION).agg(
+        F.max("_anchor_at").alias("earlier_anchor_at"), F.max("_issue_at").alias("earlier_issue_at")
+    )
+    return last.join(earlier, SUBSCRIPTION, "left")
+
+
+def opening_rows(states: DataFrame) -> DataFrame:
+    """Two rows per subscription that add up to its stored state, in the columns of `contributions`."""
+
+    def row(at: Column, number: Column, row_id: Column, delta: Column, paid: Column, anchor: str, issue: str) -> Column:
+        return F.struct(
+            at.alias("received_at"), number.alias("_number"), row_id.alias("row_id"), delta.cast("decimal(38,6)").alias("_delta"),
+            paid.cast("bigint").alias("_paid"), F.col(anchor).alias("_anchor_at"), F.col(issue).alias("_issue_at"),
+        )
+
+    just_before = F.timestamp_micros(F.unix_micros("last.received_at") - 1)
+    nothing = F.lit(None).cast("bigint")
+    both = F.array(
+        row(F.col("last.received_at"), F.col("last._number"), F.col("last.row_id"), F.col("spend"), F.col("payments"), "anchor_at", "issue_at"),
+        row(just_before, nothing, F.lit(""), F.lit(0), F.lit(0), "earlier_anchor_at", "earlier_issue_at"),
+    )
+    return states.select(*SUBSCRIPTION, F.explode(both).alias("r")).select(
+        *SUBSCRIPTION, "r.*", F.unix_micros("r.received_at").alias("_micros"), F.lit(False).alias("is_new")
+    )
+
+
 def billing_recovery_flags(ledger: DataFrame) -> DataFrame:
     """Recovery flag of every renewal in the ledger."""
     flags = with_history_flags(history_rows(ledger, F.col("event_id"), False))
@@ -276,18 +333,38 @@ def running_lifetime_spend(ledger: DataFrame) -> DataFrame:
     return flags.select(F.col("row_id").alias("event_id"), "lifetime_spend", "lifetime_payments")
 
 
+def _with_flags(new_rows: DataFrame, row_id: str, flagged: DataFrame) -> DataFrame:
+    flags = flagged.where(F.col("is_new")).select(
+        F.col("row_id").alias("_hist_id"), "recovered_from_billing", "lifetime_spend", "lifetime_payments"
+    )
+    return new_rows.join(flags, F.col(row_id).cast("string") == F.col("_hist_id"), "left").drop("_hist_id")
+
+
 def enrich_new_rows(new_rows: DataFrame, ledger: DataFrame, row_id: str) -> DataFrame:
     """Recovery flag and lifetime totals of new rows over stored plus new history.
 
     Only the stored history of subscriptions present in the new rows is read.
     """
     new_hist = history_rows(new_rows, F.col(row_id), True)
-    touched = new_hist.where(F.col("original_transaction_id") != "").select("original_transaction_id", "is_sandbox").distinct()
-    stored_hist = history_rows(ledger, F.col("event_id"), False).join(touched, ["original_transaction_id", "is_sandbox"], "left_semi")
-    flags = with_history_flags(stored_hist.unionByName(new_hist)).where(F.col("is_new")).select(
-        F.col("row_id").alias("_hist_id"), "recovered_from_billing", "lifetime_spend", "lifetime_payments"
-    )
-    return new_rows.join(flags, F.col(row_id).cast("string") == F.col("_hist_id"), "left").drop("_hist_id")
+    touched = new_hist.where(F.col("original_transaction_id") != "").select(*SUBSCRIPTION).distinct()
+    stored_hist = history_rows(ledger, F.col("event_id"), False).join(touched, SUBSCRIPTION, "left_semi")
+    return _with_flags(new_rows, row_id, with_history_flags(stored_hist.unionByName(new_hist)))
+
+
+def enrich_from_states(new_rows: DataFrame, states: DataFrame, ledger: Callable[[], DataFrame], row_id: str) -> DataFrame:
+    """The same from the stored states of the subscriptions in the new rows, without their history.
+
+    The ledger is read only if a row belongs before the last one that its subscription's
+    state covers, and then only for such subscriptions.
+    """
+    new_hist = history_rows(new_rows, F.col(row_id), True)
+    first = contributions(new_hist).groupBy(*SUBSCRIPTION).agg(F.min(F.struct("received_at", "_number", "row_id")).alias("first"))
+    late = first.join(states, SUBSCRIPTION).where(F.col("first") < F.col("last")).select(*SUBSCRIPTION)
+    history = new_hist
+    if not late.isEmpty():
+        history = history.unionByName(history_rows(ledger(), F.col("event_id"), False).join(late, SUBSCRIPTION, "left_semi"))
+        states = states.join(late, SUBSCRIPTION, "left_anti")
+    return _with_flags(new_rows, row_id, with_history_flags(history, opening_rows(states)))
 
 
 SUB_INGEST_COLUMNS = [
@@ -306,6 +383,16 @@ def subscription_candidates(webhooks: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def ledger_keys(rows: DataFrame) -> DataFrame:
+    """Every key by which the ledger recognises a row again, one per row: of the event, the subscription and billing."""
+    keys = F.array(
+        F.concat(F.lit("event|"), F.col("event_id")),
+        subscription_key(or_empty(F.col("original_transaction_id")), F.col("transaction_type"), F.col("purchased_at_ms")),
+        billing_key(F.col("stripe_dedupe_key"), F.col("transaction_type")),
+    )
+    return rows.select(F.explode(keys).alias("key")).where(F.col("key").isNotNull())
+
+
 def subscription_webhook_ingest(webhooks: DataFrame, ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """New ledger rows from landed subscription webhooks."""
     cands = materialize(subscription_candidates(webhooks, rules))

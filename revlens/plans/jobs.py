@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from revlens import config
 from revlens.functions.exprs import ts_lit
 from revlens.operators import billing, cohorts, ledger, mrr, roas, spend, subscriptions
-from revlens.plans.tables import GrowingLedger, append_rows, read_if_exists, replace_table, upsert_by_key
+from revlens.plans.growing_ledger import GrowingLedger
+from revlens.plans.tables import append_rows, read_if_exists, replace_table, upsert_by_key
 from revlens.session import configure, materialize, run_dir
 from revlens.sources import Tables
 from revlens.sources.tables import LEDGER
@@ -368,14 +369,37 @@ def not_held(batch: DataFrame, id_col: str, stored: DataFrame) -> DataFrame:
     return batch.join(held, F.col(id_col).cast("string") == F.col("_held"), "left_anti")
 
 
-def append_subscription_webhooks(table: GrowingLedger, webhooks: DataFrame, rules: DataFrame, run: int) -> None:
+def _not_added(rows: DataFrame, id_col: str, table: GrowingLedger, run: int) -> DataFrame:
+    """Rows whose event no earlier run has added."""
+    event = F.concat(F.lit("event|"), F.col(id_col).cast("string"))
+    held = table.held(materialize(rows.select(event.alias("_event")).distinct(), "batch_ids"), run)
+    return rows.withColumn("_event", event).join(held, "_event", "left_anti").drop("_event")
+
+
+def append_subscription_webhooks(table: GrowingLedger, webhooks: DataFrame, rules: DataFrame, run: int, seen_again: bool = True) -> None:
     """Ingest landed subscription webhooks into the ledger as run number `run`.
 
-    Webhooks whose rows an earlier run added are skipped, also those without a dedupe key.
+    Webhooks whose rows an earlier run added are skipped, also those without a dedupe key. Where the input never
+    holds a webhook of an earlier run again, `seen_again=False` saves looking for them.
     """
-    stored = table.rows(before=run)
-    new = ledger.subscription_webhook_ingest(not_held(webhooks, "event_id", stored), stored, rules)
-    table.add(as_ledger_rows(new, F.col("event_id")), run)
+    candidates = materialize(ledger.subscription_candidates(webhooks, rules), "candidates")
+    if seen_again:
+        candidates = _not_added(candidates, "event_id", table, run)
+    kept = materialize(ledger.first_arrivals(candidates, lambda keys: table.held(keys, run), "event_id"), "kept")
+    states = table.states_of(kept, run)
+    rows = ledger.enrich_from_states(kept, states, lambda: table.rows(before=run), "event_id")
+    table.add(as_ledger_rows(rows, F.col("event_id")), run, states)
+
+
+def append_billing_envelopes(table: GrowingLedger, envelopes: DataFrame, invoices: DataFrame, products: DataFrame, rules: DataFrame,
+                             run: int) -> None:
+    """Ingest landed billing envelopes into the ledger as run number `run`."""
+    candidates = materialize(ledger.billing_candidates(envelopes, invoices, products, rules), "candidates")
+    kept = ledger.first_arrivals(candidates, lambda keys: table.held(keys, run), "envelope_id")
+    kept = materialize(kept.withColumn("_rid", F.concat_ws("@", "envelope_id", F.col("received_at").cast("string"))), "kept")
+    states = table.states_of(kept, run)
+    rows = ledger.enrich_from_states(kept, states, lambda: table.rows(before=run), "_rid")
+    table.add(as_ledger_rows(rows.withColumn("recovered_from_billing", F.lit(False)), F.col("envelope_id")), run, states)
 
 
 def backfill_store_history(spark: SparkSession, base: str, table: GrowingLedger, run: int) -> DataFrame:

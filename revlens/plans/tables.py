@@ -10,30 +10,49 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from revlens.session import materialize, run_dir
-from revlens.sources.tables import LEDGER
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The table at `path`, or None. A declared schema also reads a table without rows."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException:
         return None
 
 
+def merge_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """`current` with the columns and rows of `updates` put in by key.
+
+    Rows without an update stay as they are, new keys are added, and columns that only one side
+    has survive: NULL where the other side's row has no partner. An updated column takes the
+    update's value, also NULL. NULL keys match each other.
+    """
+    match = [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys]
+    both = current.alias("c").join(updates.withColumn("_new", F.lit(True)).alias("u"), match, "full")
+    columns = current.columns + [c for c in updates.columns if c not in current.columns]
+    return both.select(*[
+        F.col(f"c.{c}") if c not in updates.columns
+        else F.col(f"u.{c}") if c not in current.columns
+        else F.when(F.col("_new"), F.col(f"u.{c}")).otherwise(F.col(f"c.{c}")).alias(c)
+        for c in columns
+    ])
+
+
 def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition_col: str) -> None:
-    """Insert or replace rows of a partitioned table by key.
+    """Insert or replace rows of a partitioned table by key (see `merge_by_key`).
 
-    Rows of the target whose key is not in `updates` survive, inside and outside
-    the touched partitions. An update without rows changes nothing.
+    The partition column is one of the keys, so only partitions that the update names are rewritten.
+    An update without rows changes nothing.
     """
-    updates = materialize(updates.select(*sorted(updates.columns)), "updates")
+    updates = materialize(updates, "updates")
     if updates.isEmpty():
         return
     existing = read_if_exists(spark, path)
@@ -41,13 +60,11 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
         merged = updates
     else:
         touched = updates.select(partition_col).distinct()
-        current = existing.join(touched, partition_col, "left_semi").select(*updates.columns)
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        merged = merge_by_key(existing.join(touched, partition_col, "left_semi"), updates, keys)
     staged = f"{run_dir(spark, 'staged')}/{uuid.uuid4().hex}"
     merged.write.parquet(staged)
     (
         spark.read.schema(merged.schema).parquet(staged)
-        .select(*updates.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -55,8 +72,8 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
     )
 
 
-def replace_table(df: DataFrame, path: str) -> int:
-    """Replace a table with `df`; returns its row count.
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Replace a table with `df`, in folders by `partition_by` if given; returns its row count.
 
     The new version is written beside the old one and then renamed into place,
     so a failure while writing leaves the old table as it was, and rows are
@@ -67,11 +84,12 @@ def replace_table(df: DataFrame, path: str) -> int:
     path = path.rstrip("/")
     folder, _, name = path.rpartition("/")
     new = f"{folder}/.{name}.new-{uuid.uuid4().hex}"
-    df.write.parquet(new)
+    df.write.partitionBy(*partition_by).parquet(new)
     jvm = spark.sparkContext._jvm
     target, staged = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, new))
     files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     before = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.before-{time.time_ns()}")
+    files.mkdirs(target.getParent())
     replaced = files.exists(target)
     if replaced and not files.rename(target, before):
         raise OSError(f"cannot move {path} aside")
@@ -80,7 +98,7 @@ def replace_table(df: DataFrame, path: str) -> int:
             files.rename(before, target)
         raise OSError(f"cannot move the new version to {path}")
     spark.catalog.refreshByPath(path)
-    return spark.read.parquet(path).count()
+    return spark.read.schema(df.schema).parquet(path).count()
 
 
 def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> None:
@@ -90,30 +108,5 @@ def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> N
     writer.parquet(path)
 
 
-@dataclass(frozen=True)
-class GrowingLedger:
-    """A stored ledger and the rows that ingest runs add to it.
-
-    Each run owns one folder `run=N` beside the stored rows and writes it whole, so a
-    repeated run replaces its own rows and never adds them twice.
-    """
-
-    spark: SparkSession
-    stored: str
-    added: str
-
-    def rows(self, before: int | None = None) -> DataFrame:
-        """All rows with the `run` that added them, 0 for stored ones; only runs below `before` if given."""
-        stored = self.spark.read.schema(LEDGER).parquet(self.stored).withColumn("run", F.lit(0))
-        added = read_if_exists(self.spark, self.added)
-        if added is None:
-            return stored
-        return stored.unionByName(added if before is None else added.where(F.col("run") < before))
-
-    def add(self, rows: DataFrame, run: int) -> None:
-        """Write the rows of one run, numbered from 1, in the ledger's columns."""
-        rows.write.mode("overwrite").parquet(f"{self.added}/run={run}")
-
-
 def with_date_partition(df: DataFrame, ts_col: str, name: str = "received_day") -> DataFrame:
     return df.withColumn(name, F.to_date(F.col(ts_col)))

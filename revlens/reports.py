@@ -16,7 +16,7 @@ from revlens import config
 from revlens.functions.exprs import ts_lit
 from revlens.operators import billing, cohorts, kpis, ledger, roas, spend, subscribers, subscriptions
 from revlens.plans import jobs
-from revlens.plans.tables import GrowingLedger
+from revlens.plans.growing_ledger import GrowingLedger
 from revlens.streaming import ledger_stream
 from revlens.session import configure, run_dir
 from revlens.sources import Tables
@@ -438,48 +438,47 @@ def cohort_snapshot_payloads(spark: SparkSession, base: str) -> DataFrame:
 # Streaming ingest over the stored webhook tables as landing folders
 
 
-def _stream_inputs(spark: SparkSession, base: str) -> ledger_stream.StreamInputs:
-    t = _tables(spark, base)
-    return ledger_stream.StreamInputs(t.ledger, t.label_rules, t.products, t.invoices)
-
-
-def ledger_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+def _run_streams(spark: SparkSession, base: str) -> tuple[DataFrame, str]:
     t = _tables(spark, base)
     folder = run_dir(spark, "ledger_stream")
-    return ledger_stream.run_ledger_stream(
-        spark, t.path("sub_webhooks"), t.path("billing_events"), _stream_inputs(spark, base), f"{folder}/out",
+    rows = ledger_stream.run_ledger_stream(
+        spark, t.path("sub_webhooks"), t.path("billing_events"), ledger_stream.StreamInputs.of(t), f"{folder}/added",
         f"{folder}/checkpoint",
     )
+    return rows, f"{folder}/added"
+
+
+def ledger_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream both landing folders into a ledger that grows beside the stored one; returns the added rows."""
+    rows, _ = _run_streams(spark, base)
+    return rows.withColumn("lifetime_spend", F.col("lifetime_spend").cast("decimal(18,2)"))
 
 
 def live_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
-    t = _tables(spark, base)
-    folder = run_dir(spark, "live_revenue")
-    ledger_stream.run_ledger_stream(
-        spark, t.path("sub_webhooks"), t.path("billing_events"), _stream_inputs(spark, base), f"{folder}/out",
-        f"{folder}/checkpoint",
-    )
-    return ledger_stream.live_daily_revenue(spark, t.ledger, f"{folder}/out")
+    _, added = _run_streams(spark, base)
+    return ledger_stream.live_daily_revenue(spark, _tables(spark, base).ledger, added)
 
 
 def _subscription_stream(spark: SparkSession, base: str, landed: str = "sub_webhooks") -> DataFrame:
     t = _tables(spark, base)
     folder = run_dir(spark, "subscription_stream")
-    out = f"{folder}/out"
+    inputs = ledger_stream.StreamInputs.of(t)
     ledger_stream.start_subscription_stream(
-        spark, t.path(landed), _stream_inputs(spark, base), out, f"{folder}/checkpoint"
+        spark, t.path(landed), inputs, f"{folder}/added", f"{folder}/checkpoint"
     ).awaitTermination()
-    return ledger_stream.appended_subscription_rows(spark, out)
+    rows = ledger_stream.streamed_rows(spark, inputs, f"{folder}/added")
+    return rows.withColumns({
+        "event_id": F.col("event_id").cast("bigint"), "lifetime_spend": F.col("lifetime_spend").cast("decimal(18,2)")
+    })
 
 
 def webhook_stream_dedupe(spark: SparkSession, base: str) -> DataFrame:
-    return _subscription_stream(spark, base).select(F.col("event_id").cast("bigint"), "transaction_type")
+    return _subscription_stream(spark, base).select("event_id", "transaction_type")
 
 
 def stream_lifetime_state(spark: SparkSession, base: str) -> DataFrame:
     return _subscription_stream(spark, base).select(
-        F.col("event_id").cast("bigint"), "transaction_type", F.col("recovered_from_billing").cast("boolean"),
-        F.col("lifetime_spend").cast("decimal(18,2)"), F.col("lifetime_payments").cast("bigint"),
+        "event_id", "transaction_type", "recovered_from_billing", "lifetime_spend", "lifetime_payments"
     )
 
 

@@ -1,13 +1,18 @@
 """Ingest runs that add to a stored ledger: repeated input adds nothing, and streamed totals equal the ledger's."""
 
+from datetime import datetime, timedelta, timezone
+from decimal import Decimal
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
 from revlens import reports
 from revlens.operators import billing, ledger
-from revlens.plans import jobs
-from revlens.plans.tables import GrowingLedger
+from revlens.plans import growing_ledger, jobs
+from revlens.plans.growing_ledger import GrowingLedger
 from revlens.sources import Tables
+from revlens.sources.tables import LEDGER
 
 from compare import same_rows
 
@@ -61,3 +66,49 @@ def test_audit_names_each_difference(spark, odd):
     audit = billing.billing_ledger_audit(t.invoices, t.charges, t.products, t.label_rules, stored)
     got = {r["stripe_dedupe_key"]: r["status"] for r in audit.where(key.isin(*keys, "unknown") & (F.col("kind") == "sale")).collect()}
     assert got == dict(zip(keys, ["stored_twice", "amount_differs", "type_differs", "missing", "ok"])) | {"unknown": "unexpected"}
+
+
+EVENTS = "event_id bigint, received_at timestamp, type string, price decimal(18,6), otid string"
+
+
+def made_up_webhooks(spark, rows):
+    """Webhooks made up for the test, in the provider's layout."""
+    data = ", ".join([
+        "'APP_STORE' store", "'PRODUCTION' environment", "'b' bundleId", "'p' productId", "'NORMAL' periodType", "false isTrialConversion",
+        "price", "price proceeds", "price priceInPurchasedCurrency", "'USD' currencyCode", "'US' countryCode",
+        "cast(event_id as string) purchasedAt", "'u' originalAppUserId", "otid originalTransactionId",
+    ])
+    return spark.createDataFrame(rows, EVENTS).selectExpr("event_id", "received_at", "type", f"struct({data}) data")
+
+
+def test_states_stand_in_for_the_history(spark, odd, tmp_path, monkeypatch):
+    """Many small runs equal one; the ledger is only read where an event arrives out of order."""
+    random = Random(5)
+    at = lambda: datetime(2024, 6, 1, tzinfo=timezone.utc) + timedelta(minutes=random.randrange(300))
+    kinds = ["renewal", "billing_issue", "initial_purchase", "expiration"]
+    rows = sorted((at(), i, random.choice(kinds), random.choice("aaaaabc")) for i in range(400))
+    rows = [(i, t, kind, Decimal(i % 7 - 1), otid) for t, i, kind, otid in rows]
+    rules = Tables(spark, odd).label_rules
+    stored = spark.createDataFrame([], LEDGER)
+    monkeypatch.setattr(growing_ledger, "FOLD_RUNS", 2)
+    reads = []
+    monkeypatch.setattr(GrowingLedger, "rows", lambda self, before=None, rows=GrowingLedger.rows: reads.append(before) or rows(self, before))
+    table = GrowingLedger(spark, stored, str(tmp_path / "added"), parts=4)
+    columns = ["event_id", "recovered_from_billing", "lifetime_spend", "lifetime_payments"]
+    # Cut within groups that share an arrival time, too.
+    for run, cut in enumerate(range(0, 400, 80), 1):
+        jobs.append_subscription_webhooks(table, made_up_webhooks(spark, rows[cut : cut + 80]), rules, run, seen_again=False)
+    assert reads == []
+    whole = ledger.subscription_webhook_ingest(made_up_webhooks(spark, rows), stored, rules)
+    whole = whole.withColumn("event_id", F.col("event_id").cast("string")).select(*columns)
+    ok, why = same_rows(table.added_rows().select(*columns).collect(), whole.collect())
+    assert ok, why
+    late = [(900, rows[200][1], "renewal", Decimal(5), "a"), (901, rows[-1][1] + timedelta(1), "renewal", Decimal(5), "b")]
+    jobs.append_subscription_webhooks(table, made_up_webhooks(spark, late), rules, 6)
+    assert reads == [6]
+    whole = ledger.subscription_webhook_ingest(made_up_webhooks(spark, rows + late), stored, rules)
+    ok, why = same_rows(
+        table.added_rows().where("run = 6").select(*columns).collect(),
+        whole.where("event_id >= 900").withColumn("event_id", F.col("event_id").cast("string")).select(*columns).collect(),
+    )
+    assert ok, why
