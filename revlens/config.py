@@ -88,11 +88,11 @@ TRACKED_COUNTRIES = (
     ("GB", ("united kingdom", "uk", "gb")),
 )
 
-# Label rule tables are configuration; a larger table is an error, not a silent cut.
-MAX_RULES = 5000
+# Up to this many rules of a scope are compiled into one expression; more are joined.
+COMPILED_RULES = 200
 
-# Keywords of one rule scope, the rows of a broadcast lookup table.
-MAX_RULE_KEYS = 100_000
+# Up to this many rule keywords (a few MB) are broadcast as a lookup table.
+BROADCAST_RULE_KEYS = 100_000
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.exprs import first_nonempty, is_true, nonempty, or_empty
-from revlens.functions.rules import first_label, load_rules
+from revlens.functions.rules import with_label
 
 
 def route_billing_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -80,15 +80,13 @@ def identity_columns(meta: Column, subscription: Column | None, livemode: Column
     }
 
 
-def app_label(rules: DataFrame, meta: Column, name: Column) -> Column:
-    """App name: exact application id rule, then ordered name rules, then the name, then Stripe."""
-    billing_rules = load_rules(rules, "billing")
-    exact = [r for r in billing_rules if r.kind == "exact"]
-    named = [r for r in billing_rules if r.kind != "exact"]
+def with_app_label(df: DataFrame, rules: DataFrame, meta: Column, name: Column) -> DataFrame:
+    """Add app_name: exact application id rule, then ordered name rules, then the name, then Stripe."""
     app_ref = or_empty(first_nonempty(_meta(meta, "_sw_initiating_application_id"), _meta(meta, "_sw_application_id")))
-    by_ref = first_label(exact, app_ref, lower_keywords=False)
-    by_name = first_label(named, F.lower(or_empty(name)), lower_keywords=True)
-    return F.coalesce(by_ref, by_name, nonempty(name), F.lit("Stripe"))
+    df = with_label(df.withColumns({"_app_ref": app_ref, "_app_text": name}), rules, "billing", F.col("_app_ref"), "_by_ref", ("exact",), lower_keywords=False)
+    df = with_label(df, rules, "billing", F.lower(or_empty(F.col("_app_text"))), "_by_name", ("any", "all", "prefix"))
+    named = F.coalesce("_by_ref", "_by_name", nonempty(F.col("_app_text")), F.lit("Stripe"))
+    return df.withColumn("app_name", named).drop("_app_ref", "_app_text", "_by_ref", "_by_name")
 
 
 def _product_names(products: DataFrame) -> DataFrame:
@@ -124,13 +122,14 @@ def invoice_ledger_rows(invoices: DataFrame, products: DataFrame, rules: DataFra
             "_product": F.coalesce(line["price"]["product"], line["plan"]["product"]),
         }
     ).join(_product_names(products), "_product", "left")
+    df = with_app_label(df, rules, F.col("_meta"), F.col("_product_name"))
     amount = _money(F.col("amount_paid"))
     ident = identity_columns(F.col("_meta"), F.col("subscription"), F.col("livemode") if livemode is None else livemode)
     return df.select(
         "id",
         F.lit("invoice.paid").alias("event_type"),
         "transaction_type",
-        app_label(rules, F.col("_meta"), F.col("_product_name")).alias("app_name"),
+        "app_name",
         or_empty(first_nonempty(F.col("_price_id"), F.col("_product_name"))).alias("product_id"),
         amount.alias("price"),
         amount.alias("proceeds"),
@@ -154,7 +153,7 @@ def standalone_charges(charges: DataFrame) -> DataFrame:
 
 def charge_ledger_rows(charges: DataFrame, rules: DataFrame, livemode: Column | None = None) -> DataFrame:
     """Ledger sales of standalone charges."""
-    df = standalone_charges(charges)
+    df = with_app_label(standalone_charges(charges), rules, F.col("metadata"), F.col("description"))
     plan = or_empty(_meta(F.col("metadata"), "plan"))
     amount = _money(F.col("amount"))
     ident = identity_columns(F.col("metadata"), None, F.col("livemode") if livemode is None else livemode)
@@ -164,7 +163,7 @@ def charge_ledger_rows(charges: DataFrame, rules: DataFrame, livemode: Column |
         "id",
         F.lit("charge.succeeded").alias("event_type"),
         F.when(plan != "", F.lit("new_subscription")).otherwise(F.lit("one_time_purchase")).alias("transaction_type"),
-        app_label(rules, F.col("metadata"), F.col("description")).alias("app_name"),
+        "app_name",
         product.alias("product_id"),
         amount.alias("price"),
         amount.alias("proceeds"),
@@ -204,7 +203,7 @@ def refund_ledger_rows(charges: DataFrame, invoices: DataFrame, products: DataFr
     name = F.coalesce(F.when(found, F.col("_product_name")), nonempty(F.col("description")))
     refunded = F.when(is_true(F.col("amount_refunded") != 0), F.col("amount_refunded")).otherwise(F.col("amount"))
     amount = (-_money(F.abs(refunded))).cast("decimal(18,6)")
-    df = df.withColumns({"_meta": meta, "_name": name})
+    df = with_app_label(df.withColumns({"_meta": meta, "_name": name}), rules, F.col("_meta"), F.col("_name"))
     ident = identity_columns(
         F.col("_meta"), F.when(found, F.col("_inv_subscription")), F.col("livemode") if livemode is None else livemode
     )
@@ -213,7 +212,7 @@ def refund_ledger_rows(charges: DataFrame, invoices: DataFrame, products: DataFr
         "id",
         F.lit("charge.refunded").alias("event_type"),
         F.lit("refund").alias("transaction_type"),
-        app_label(rules, F.col("_meta"), F.col("_name")).alias("app_name"),
+        "app_name",
         or_empty(first_nonempty(F.when(found, F.col("_inv_price_id")), F.col("_name"))).alias("product_id"),
         amount.alias("price"),
         amount.alias("proceeds"),
@@ -279,15 +278,12 @@ def resolve_billing_identity(invoices: DataFrame, charges: DataFrame) -> DataFra
 def label_billing_apps(invoices: DataFrame, charges: DataFrame, products: DataFrame, rules: DataFrame) -> DataFrame:
     """App name of every invoice (by its product name) and charge (by its description)."""
     line = first_line()
-    inv = (
-        invoices.withColumn("_product", F.coalesce(line["price"]["product"], line["plan"]["product"]))
-        .join(_product_names(products), "_product", "left")
-        .select(F.lit("invoice").alias("kind"), "id", app_label(rules, invoice_metadata(), F.col("_product_name")).alias("app_name"))
+    inv = invoices.withColumn("_product", F.coalesce(line["price"]["product"], line["plan"]["product"])).join(
+        _product_names(products), "_product", "left"
     )
-    ch = charges.select(
-        F.lit("charge").alias("kind"), "id", app_label(rules, F.col("metadata"), F.col("description")).alias("app_name")
-    )
-    return inv.unionByName(ch)
+    inv = with_app_label(inv, rules, invoice_metadata(), F.col("_product_name"))
+    ch = with_app_label(charges, rules, F.col("metadata"), F.col("description"))
+    return inv.select(F.lit("invoice").alias("kind"), "id", "app_name").unionByName(ch.select(F.lit("charge").alias("kind"), "id", "app_name"))
 
 
 def envelope_objects(envelopes: DataFrame) -> DataFrame:

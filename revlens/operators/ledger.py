@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.exprs import MONEY, is_true, nonempty, or_empty, round_money, utc_date
-from revlens.functions.rules import exact_lookup, first_label, load_rules
+from revlens.functions.rules import exact_lookup, with_label
 from revlens.operators import billing
 from revlens.operators.running import running
 from revlens.session import materialize
@@ -75,18 +75,18 @@ def classify_subscription_events(webhooks: DataFrame) -> DataFrame:
     )
 
 
-def store_app_label(rules: DataFrame) -> Column:
-    """App name from ordered keyword rules over bundle id + product id, then fixed fallbacks."""
+def with_store_app(webhooks: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add app_name from ordered keyword rules over bundle id + product id, then fixed fallbacks."""
     d = F.col("data")
     subject = F.lower(F.concat(or_empty(d["bundleId"]), or_empty(d["productId"])))
-    by_rule = first_label(load_rules(rules, "store"), subject, lower_keywords=True)
     parts = F.split(or_empty(d["productId"]), r"\.", -1)
     third = F.when(F.size(parts) >= 3, nonempty(F.get(parts, 2)))
-    return F.coalesce(by_rule, third, nonempty(d["productId"]), nonempty(d["bundleId"]), F.lit("Unknown"))
+    named = F.coalesce(F.col("app_name"), third, nonempty(d["productId"]), nonempty(d["bundleId"]), F.lit("Unknown"))
+    return with_label(webhooks, rules, "store", subject, "app_name").withColumn("app_name", named)
 
 
 def label_store_apps(webhooks: DataFrame, rules: DataFrame) -> DataFrame:
-    return webhooks.select("event_id", store_app_label(rules).alias("app_name"))
+    return with_store_app(webhooks, rules).select("event_id", "app_name")
 
 
 def purchased_at_ms(text: Column) -> Column:
@@ -376,7 +376,7 @@ SUB_INGEST_COLUMNS = [
 
 def subscription_candidates(webhooks: DataFrame, rules: DataFrame) -> DataFrame:
     """Classified webhooks as ledger rows with app label, arrival time and dedupe key."""
-    classified = classify_subscription_events(webhooks).withColumn("app_name", store_app_label(rules))
+    classified = with_store_app(classify_subscription_events(webhooks), rules)
     rows = subscription_ledger_rows(classified, ("received_at", "app_name"))
     return rows.withColumn(
         "dedupe_key", subscription_key(F.col("original_transaction_id"), F.col("transaction_type"), F.col("purchased_at_ms"))
@@ -624,8 +624,7 @@ def repair_actions(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     stripe = F.col("store") == "STRIPE"
     legacy = F.col("app_name").rlike(LEGACY_LABEL) | (F.col("app_name") == "Stripe Web")
     df = ledger.withColumn("_price", F.regexp_extract(or_empty(F.col("product_id")), PRICE_ID, 0))
-    # The lookup holds one row per price-rule keyword, a bounded configuration table.
-    df = df.join(F.broadcast(prices), "_price", "left")
+    df = df.join(prices, "_price", "left")
     action = (
         F.when(~is_true(stripe), F.lit("untouched"))
         .when(is_true(F.col("backfilled")), F.lit("deleted"))

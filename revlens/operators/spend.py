@@ -52,8 +52,7 @@ def normalize_spend(rows: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("key").alias("_key"), F.col("app_id").alias("app_id")
     )
     lines = rows.withColumn("_key", F.lower(F.trim(F.col("app"))))
-    # The lookup has one row per rule keyword, a bounded configuration table.
-    mapped = lines.join(F.broadcast(lookup), "_key", "left")
+    mapped = lines.join(lookup, "_key", "left")
     cost = F.coalesce(F.trim(F.col("network_cost")).try_cast("decimal(18,6)"), F.lit(0).cast("decimal(18,6)"))
     return mapped.select(
         "report_id",
