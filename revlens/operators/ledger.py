@@ -612,6 +612,34 @@ def activity_history(ledger: DataFrame, cursor: tuple | None = None, n: int = co
     return _ranked(top)
 
 
+# Repair of rows stored twice
+
+
+def duplicate_repair(ledger: DataFrame) -> DataFrame:
+    """The ledger without events that were stored twice, with flags and totals set anew, and `changed` where they differed.
+
+    Of rows with one dedupe key (the billing key, else the subscription key) the first by arrival and id
+    stays; rows without a key all stay. Recovery flags are set on renewals only.
+    """
+    key = F.coalesce(
+        F.concat(F.lit("billing|"), billing_key(F.col("stripe_dedupe_key"), F.col("transaction_type"))),
+        subscription_key(or_empty(F.col("original_transaction_id")), F.col("transaction_type"), F.col("purchased_at_ms")),
+    )
+    keyed = ledger.withColumn("_key", key)
+    order = F.struct("received_at", "event_id")
+    first = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min(order).alias("_first"))
+    joined = keyed.join(first, "_key", "left")
+    kept = joined.where(F.col("_first").isNull() | (order == F.col("_first"))).drop("_key", "_first")
+    fresh = ["recovered_from_billing", "lifetime_spend", "lifetime_payments"]
+    stored = kept.withColumnsRenamed({c: f"_stored_{c}" for c in fresh}).withColumns({"row_id": F.col("event_id"), "is_new": F.lit(False)})
+    flagged = with_history_flags(materialize(stored, "kept"))
+    renewal = is_true(F.col("transaction_type") == "renewal")
+    flag = F.when(renewal, F.col("recovered_from_billing")).otherwise(F.col("_stored_recovered_from_billing"))
+    repaired = flagged.withColumn("recovered_from_billing", flag)
+    same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in fresh]
+    return repaired.withColumn("changed", ~(same[0] & same[1] & same[2])).select(*ledger.columns, "changed")
+
+
 # Legacy repair
 
 LEGACY_LABEL = r"^(live:|test:)?price_"

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.functions.exprs import is_true, local_date, round_money, ts_lit
+from revlens.functions.exprs import MONEY, is_true, local_date, raw_pct, round_money, ts_lit
 from revlens.operators.cohorts import monday_of
-from revlens.operators.subscriptions import anchors_view, paid_name, with_state
+from revlens.operators.subscriptions import anchors_view, net_proceeds, paid_name, with_state
 from revlens.session import materialize
 
 COHORT_KEY = ["app_id", "geo", "cohort_day"]
@@ -330,36 +330,81 @@ def roas_proas_reconciliation(roas: DataFrame, proas: DataFrame) -> DataFrame:
     )
 
 
-def roas_projection(proas: DataFrame, estimate: DataFrame, retention_weeks: DataFrame | None = None,
-                    horizon_weeks: int = 52) -> DataFrame:
-    """Forward projection of each cohort's return on ad spend.
+def expected_payments(rates: Column, made: Column, horizon: int) -> Column:
+    """Payments to expect of a live subscription in its next `horizon` renewals, after `made` of them.
+
+    `rates` holds the share that makes each renewal among those due. Beyond the last known renewal the
+    geometric mean of all known ones goes on. NULL without any known renewal.
+    """
+    known = F.size(rates)
+    usual = F.pow(F.aggregate(rates, F.lit(1.0), lambda all_, r: all_ * r), F.lit(1.0) / known)
+    start = F.struct(F.lit(1.0).alias("alive"), F.lit(0.0).alias("total"))
+
+    def step(so_far: Column, k: Column) -> Column:
+        alive = so_far["alive"] * F.when(made + k <= known, F.get(rates, made + k - 1)).otherwise(usual)
+        return F.struct(alive.alias("alive"), (so_far["total"] + alive).alias("total"))
 
-    Projected proceeds = net to date + live weekly subscribers x expected weekly
-    net proceeds x expected remaining paid weeks, where the remaining weeks follow
-    a geometric survival with the cohort's observed weekly survival rate
-    (live / all weekly subscribers), summed over `horizon_weeks`. Annual
-    subscribers still on are valued at one more year of their mean net.
+    return F.when(known > 0, F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step)["total"])
+
+
+def roas_projection(proas: DataFrame, estimate: DataFrame, survival: DataFrame, params: config.Params = config.Params(),
+                    horizon_weeks: int = 52) -> DataFrame:
+    """Forward projection of each install cohort's return on ad spend over the next `horizon_weeks`.
+
+    Net to date, plus for each live weekly subscriber the cohort's own mean weekly price (where it has none, the
+    app's estimate) times the payments still to expect, plus for each annual subscriber still on
+    the cohort's mean annual net times the chance of the next renewal. Renewal rates by number of
+    renewals come from `survival` (see `retention.renewal_survival`), which counts young subscriptions
+    fairly; a cohort's subscribers have made one weekly renewal per week since install. Apps without known
+    renewals add nothing beyond the net to date.
     """
-    est = estimate.select("app_id", "geo", F.col("value").alias("weekly_net"), F.col("source").alias("estimate_source"))
-    df = proas.join(est, ["app_id", "geo"], "left")
-    survival = F.when(F.col("weekly_subs") > 0, F.col("weekly_alive") / F.col("weekly_subs")).otherwise(F.lit(0.0))
-    # Expected paid weeks of a live subscriber: s + s^2 + ... + s^h, a geometric sum.
-    s = survival.cast("double")
-    weeks = F.when(s >= 1.0, F.lit(float(horizon_weeks))).otherwise(
-        s * (F.lit(1.0) - F.pow(s, F.lit(horizon_weeks))) / (F.lit(1.0) - s)
+    ordered = F.array_sort(F.collect_list(F.when(F.col("due") > 0, F.struct("renewal", (F.col("renewed") / F.col("due")).alias("rate")))))
+    rates = survival.groupBy("app_id").pivot("plan", ["weekly", "annual"]).agg(F.transform(ordered, lambda r: r["rate"]))
+    est = estimate.select("app_id", "geo", F.col("value").alias("weekly_estimate"))
+    none = F.array().cast("array<double>")
+    df = proas.join(est, ["app_id", "geo"], "left").join(rates, "app_id", "left")
+    age_weeks = F.floor(F.datediff(F.lit(params.today), F.col("cohort_day")) / 7).cast("int")
+    price = F.when(F.col("price_n") > 0, F.col("price_mean")).otherwise(F.col("weekly_estimate")).cast("double")
+    weeks = expected_payments(F.coalesce("weekly", none), age_weeks, horizon_weeks)
+    renews = expected_payments(F.coalesce("annual", none), F.floor(age_weeks / 52).cast("int"), 1)
+    annual_price = F.when(F.col("annual_subs") > 0, F.col("net_annual").cast("double") / F.col("annual_subs"))
+    projected = (
+        F.col("net_total").cast("double")
+        + F.coalesce(F.col("weekly_alive") * price * weeks, F.lit(0.0))
+        + F.coalesce(F.col("annual_on") * annual_price * renews, F.lit(0.0))
     )
-    weekly_tail = F.col("weekly_alive") * F.coalesce(F.col("weekly_net").cast("double"), F.lit(0.0)) * weeks
-    annual_mean = F.when(F.col("annual_subs") > 0, F.col("net_annual").cast("double") / F.col("annual_subs"))
-    annual_tail = F.col("annual_on") * F.coalesce(annual_mean, F.lit(0.0))
-    projected = F.col("net_total").cast("double") + weekly_tail + annual_tail
+    ratio = F.when(F.col("spend") > 0, F.round(F.lit(100.0) * projected / F.col("spend").cast("double"), 1))
     return df.select(
-        "app_id", "geo", "cohort_day",
-        F.round(s, 4).alias("weekly_survival"),
-        F.col("weekly_net"),
-        "estimate_source",
-        F.round(projected, 2).cast("decimal(18,2)").alias("projected_net"),
-        "spend",
-        F.when(F.col("spend") > 0, F.round(F.lit(100.0) * projected / F.col("spend").cast("double"), 1)).alias(
-            "projected_roas_pct"
-        ),
+        "app_id", "geo", "cohort_day", F.round(price, 3).alias("weekly_price"), F.round(weeks, 3).alias("expected_weeks"),
+        F.round(projected, 2).cast("decimal(18,2)").alias("projected_net"), "spend", ratio.alias("projected_roas_pct"),
+    )
+
+
+def paid_install_return(installs: DataFrame, revenue_events: DataFrame, spend: DataFrame, tz: str = config.COHORT_TZ) -> DataFrame:
+    """Return on ad spend from users whom ads brought, per app and month of their first install.
+
+    `installs` comes from `kpis.install_sources`. Users who installed on their own stand beside those
+    from ads. Months with spend but no users count, too.
+    """
+    users = installs.groupBy("app_id", "user_id").agg(F.min(F.struct("ts", "event_id", "source")).alias("first")).select(
+        "app_id", "user_id", F.trunc(local_date(F.col("first.ts"), tz), "month").alias("month"),
+        is_true(F.col("first.source") == "paid").alias("paid"),
+    )
+    columns = ["event_id", "app_id", "user_id", "name", "is_refund", "proceeds"]
+    events = revenue_events.where((F.col("is_sandbox") == F.lit(False)) & (F.col("user_id") != "")).select(*columns).distinct()
+    nets = events.groupBy("app_id", "user_id").agg(net_proceeds().alias("net"))
+    paid = F.col("paid")
+    zero = F.lit(0).cast(MONEY)
+    grouped = users.join(nets, ["app_id", "user_id"], "left").groupBy("app_id", "month").agg(
+        F.count_if(paid).alias("paid_users"), F.count_if(~paid).alias("other_users"),
+        F.sum(F.when(paid, F.col("net"))).cast(MONEY).alias("paid_net"), F.sum(F.when(~paid, F.col("net"))).cast(MONEY).alias("other_net"),
+    )
+    monthly = spend.where((F.col("geo") == "all") & (F.col("spend_usd") > 0)).groupBy("app_id", F.trunc("date", "month").alias("month")).agg(
+        F.sum("spend_usd").cast("decimal(18,2)").alias("spend")
+    )
+    both = grouped.join(monthly, ["app_id", "month"], "full").select(
+        "app_id", "month", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("paid_users", "other_users")],
+        *[F.coalesce(c, zero).alias(c) for c in ("paid_net", "other_net")],
+        F.coalesce("spend", F.lit(0).cast("decimal(18,2)")).alias("spend"),
     )
+    return both.withColumn("paid_roas", raw_pct(F.col("paid_net"), F.col("spend")))

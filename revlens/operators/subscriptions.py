@@ -38,7 +38,7 @@ def production_revenue_events(
     Repeated rows are kept; the predicates reach the Parquet scan.
     """
     cond = (F.col("is_sandbox") == F.lit(False)) & F.col("otid").isNotNull() & (F.col("otid") != "")
-    if apps:
+    if apps is not None:
         cond = cond & F.col("app_id").isin(*apps)
     if start is not None:
         cond = cond & (F.col("ts") >= ts_lit(start))
@@ -162,6 +162,9 @@ def subscription_facts(unique: DataFrame, geos: tuple = config.GEOS) -> DataFram
         F.sum(F.when(paid_name() & ~is_refund, F.col("proceeds"))).alias("paid_proceeds"),
         F.sum(F.when(is_refund, F.abs(F.col("proceeds")))).alias("refund_proceeds"),
         _first(paid & F.lower(F.col("product_id")).contains("week"), F.col("proceeds")).alias("weekly_price"),
+        # payments in order of purchase
+        F.count_if(paid).alias("payments"),
+        F.max_by(F.col("expiration_at"), F.when(paid, order_key())).alias("last_paid_expiry"),
         # refunds on the event clock, by price
         F.sum(F.when(paid_name() & ~is_refund & (F.col("price") > 0), F.col("price"))).alias("gross_price"),
         F.sum(F.when(is_refund, F.col("price"))).alias("refund_price"),

@@ -449,7 +449,18 @@ def ingest_webhooks(spark: SparkSession, base: str, ledger_path: str, rejects_di
     return Ingest(sub_rows, bill_rows, sub_rejects, bill_rejects)
 
 
-# Legacy ledger repair
+# Ledger repairs
+
+
+def repair_duplicates(spark: SparkSession, ledger_path: str, out_path: str) -> DataFrame:
+    """Write the ledger without doubled events and stale totals as a new table; returns it with `changed` per row.
+
+    The input ledger is only read. Repairing the result again changes nothing.
+    """
+    configure(spark)
+    repaired = materialize(ledger.duplicate_repair(spark.read.schema(LEDGER).parquet(ledger_path)), "repaired")
+    replace_table(repaired.drop("changed"), out_path)
+    return repaired
 
 
 def repair_legacy_ledger(spark: SparkSession, base: str, ledger_path: str, out_path: str) -> tuple[DataFrame, DataFrame]:

@@ -7,18 +7,18 @@ collected; the caller decides whether to show, write or count it.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.exprs import ts_lit
-from revlens.operators import billing, cohorts, kpis, ledger, roas, spend, subscribers, subscriptions
+from revlens.operators import billing, cohorts, earnings, kpis, ledger, retention, roas, spend, subscribers, subscriptions
 from revlens.plans import jobs
 from revlens.plans.growing_ledger import GrowingLedger
 from revlens.streaming import ledger_stream
-from revlens.session import configure, run_dir
+from revlens.session import configure, materialize, run_dir
 from revlens.sources import Tables
 
 PARAMS = config.Params()
@@ -26,6 +26,9 @@ PARAMS = config.Params()
 # Arrival time that divides the landed webhooks between the two runs of the repeated ingest.
 FIRST_RUN_UNTIL = datetime(2024, 6, 15, tzinfo=timezone.utc)
 
+# The last month that had ended at the job clock.
+LAST_FULL_MONTH = date(2024, 6, 1)
+
 
 def _tables(spark: SparkSession, base: str) -> Tables:
     configure(spark)
@@ -104,6 +107,18 @@ def payment_recovery(spark: SparkSession, base: str) -> DataFrame:
     return subscribers.payment_recovery(subscriptions.unique_events(_tables(spark, base).revenue_events))
 
 
+def renewal_survival(spark: SparkSession, base: str) -> DataFrame:
+    return retention.renewal_survival(_facts(spark, base), PARAMS)
+
+
+def churn_risk(spark: SparkSession, base: str) -> DataFrame:
+    return retention.churn_risk(_tables(spark, base).revenue_events)
+
+
+def earned_revenue_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return earnings.earned_revenue_monthly(_tables(spark, base).revenue_events, LAST_FULL_MONTH)
+
+
 # Ad spend
 
 
@@ -199,13 +214,20 @@ def roas_proas_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def roas_projection(spark: SparkSession, base: str) -> DataFrame:
-    _, facts, _ = _revenue(spark, base)
+    facts = materialize(_facts(spark, base), "facts")
     return roas.roas_projection(
         roas.proas_inputs(facts, _spend_rollup(spark, base), PARAMS),
         roas.weekly_proceeds_estimate(_production(spark, base), PARAMS),
+        retention.renewal_survival(facts, PARAMS),
+        PARAMS,
     )
 
 
+def paid_install_return(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return roas.paid_install_return(kpis.install_sources(t.app_events), t.revenue_events, _spend_rollup(spark, base), PARAMS.tz)
+
+
 # Dashboard KPIs
 
 
@@ -300,6 +322,15 @@ def legacy_ledger_repair(spark: SparkSession, base: str) -> DataFrame:
     return repaired.select("event_id", "app_name", "relabeled_from_legacy", "store", "product_id")
 
 
+def ledger_duplicate_repair(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger without doubled events and stale totals, written as a new table; the stored one is only read."""
+    repaired = jobs.repair_duplicates(spark, _tables(spark, base).path("ledger"), f"{run_dir(spark, 'repair')}/ledger")
+    return repaired.select(
+        "event_id", "transaction_type", "original_transaction_id", "price", "recovered_from_billing",
+        F.col("lifetime_spend").cast("decimal(18,2)").alias("lifetime_spend"), "lifetime_payments", "changed",
+    )
+
+
 def legacy_repair_counts(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return ledger.legacy_repair_counts(t.ledger, t.label_rules)
