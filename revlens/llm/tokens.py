@@ -3,7 +3,7 @@
 Byte-level BPE never merges across a change from a non-space character to a
 space, so a text's ids are the joined ids of its space-led chunks. Words repeat
 a lot, so each task encodes a chunk once with the `tokenizers` library and then
-only looks it up. The lookup table has a fixed size; it starts anew when full.
+only looks it up. The lookup table has a fixed size.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# A chunk made of one word and closing punctuation: the tokenizer splits it there.
-_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A chunk without a line end or other space inside: it gives the same ids on a line of its own.
+_WORD = re.compile(r" ?\S+")
 _RUN_OF_SPACES = re.compile(r" \s|\s ")
 _CHUNK_START = re.compile(r"(?<=\S)(?= )")
-TABLE_CHUNKS = 400_000
-TABLE_IDS = 4_000_000
+TABLE_CHUNKS = 800_000
+TABLE_IDS = 6_000_000
+STEP_LETTERS = 6_000_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -42,31 +45,30 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # marker strings inside a text are ordinary text
-        self._clear()
-
-    def _clear(self) -> None:
+        [self._line_end] = self._plain(["\n"])[0]
         self._index: dict[str, int] = {}
-        self._ids = np.empty(1 << 16, np.uint32)
+        self._ids = np.empty(1 << 20, np.uint32)
         self._ends = np.zeros(TABLE_CHUNKS + 1, np.int64)
-        self._stems: dict[str, list[int]] = {}
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: list[str]) -> None:
-        parts = [m.groups() if m else (c, "") for c, m in zip(chunks, map(_WORD.fullmatch, chunks), strict=True)]
-        stems, start = self._stems, len(self._index)
-        fresh = list({p for pair in parts for p in pair} - stems.keys())
-        stems.update(zip(fresh, self._plain(fresh), strict=True))
-        found = [stems[a] + stems[b] if b else stems[a] for a, b in parts]
-        self._index.update(zip(chunks, range(start, start + len(chunks)), strict=True))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32)
-        used = self._ends[start]
-        if used + len(flat) > len(self._ids):
-            self._ids = np.concatenate([self._ids[:used], np.empty(max(len(flat), used) + (1 << 16), np.uint32)])
-        self._ids[used : used + len(flat)] = flat
-        self._ends[start + 1 : start + 1 + len(chunks)] = used + np.cumsum(np.fromiter(map(len, found), np.int64))
+    def _fresh(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks in a row, and how many each has. Single words are encoded together, a line each."""
+        word = np.fromiter(map(bool, map(_WORD.fullmatch, chunks)), bool, len(chunks))
+        sizes = np.zeros(len(chunks), np.int64)
+        words = np.flatnonzero(word)
+        lines = np.array(self._plain(["\n".join([chunks[i] for i in words])])[0] if len(words) else [], np.uint32)
+        ends = np.flatnonzero(np.append(lines, self._line_end) == self._line_end)
+        sizes[words] = np.diff(ends, prepend=-1)[: len(words)] - 1
+        others = np.flatnonzero(~word)
+        rest = self._plain([chunks[i] for i in others])
+        sizes[others] = [len(r) for r in rest]
+        flat = np.empty(sizes.sum(), np.uint32)
+        own = np.repeat(word, sizes)
+        flat[own] = lines[lines != self._line_end]
+        flat[~own] = np.fromiter(chain.from_iterable(rest), np.uint32)
+        return flat, sizes
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has. A NULL text counts as empty."""
@@ -74,37 +76,39 @@ class ChunkEncoder:
         for text in texts:
             held.append(text or "")
             size += len(held[-1])
-            if size > 2_000_000:  # keeps the index arrays of one step small
+            if size > STEP_LETTERS:  # keeps the index arrays of one step small
                 self._step(held, ids, counts)
                 held, size = [], 0
-        self._step(held, ids, counts)
+        if held:
+            self._step(held, ids, counts)
         return np.concatenate(ids) if ids else np.empty(0, np.uint32), np.concatenate([np.empty(0, np.int64), *counts])
 
     def _step(self, texts: list[str], ids: list[np.ndarray], counts: list[np.ndarray]) -> None:
-        chunks: list[str] = []
-        ends = np.zeros(len(texts) + 1, np.int64)
-        for k, text in enumerate(texts):
-            if _RUN_OF_SPACES.search(text):
-                chunks += _CHUNK_START.split(text)
-            elif text:
-                first, *rest = text.split(" ")
-                chunks.append(first)
-                chunks += [" " + w for w in rest]
-            ends[k + 1] = len(chunks)
-        fresh = list(dict.fromkeys(c for c in chunks if c not in self._index))
-        if len(self._index) + len(fresh) > TABLE_CHUNKS or self._ends[len(self._index)] > TABLE_IDS:
-            self._clear()
-            fresh = list(dict.fromkeys(chunks))
-            if len(fresh) > TABLE_CHUNKS:  # many tiny distinct chunks
-                self._ends = np.zeros(len(fresh) + 1, np.int64)
-        if fresh:
-            self._learn(fresh)
-        at = np.fromiter(map(self._index.__getitem__, chunks), np.int64, len(chunks))
-        starts = self._ends[at]
-        lengths = self._ends[at + 1] - starts
+        edge = next(c for c in map(chr, range(0xE000, 0x110000)) if not any(c in t for t in texts))
+        marked = [edge.join(_CHUNK_START.split(t)) if _RUN_OF_SPACES.search(t) else t.replace(" ", edge + " ") for t in texts]
+        split = pc.split_pattern(pa.array(marked, pa.string()), edge)
+        chunks = split.flatten().dictionary_encode()
+        names, at = chunks.dictionary.to_pylist(), chunks.indices.to_numpy()
+        place = np.fromiter(map(self._index.get, names, repeat(-1)), np.int64, len(names))
+        unknown = np.flatnonzero(place < 0)
+        starts, lengths = self._ends[place], self._ends[place + 1] - self._ends[place]
+        used = self._ends[len(self._index)]
+        if len(unknown):
+            fresh = [names[i] for i in unknown]
+            flat, sizes = self._fresh(fresh)
+            if used + len(flat) > len(self._ids):
+                self._ids = np.concatenate([self._ids[:used], np.empty(max(len(flat), used) + (1 << 16), np.uint32)])
+            self._ids[used : used + len(flat)] = flat
+            starts[unknown], lengths[unknown] = used + np.cumsum(sizes) - sizes, sizes
+            # Frequent chunks come early, so a full table stays as it is. What follows it is written over by the next step.
+            kept = len(self._index)
+            if kept + len(fresh) <= TABLE_CHUNKS and used + len(flat) <= TABLE_IDS:
+                self._index.update(zip(fresh, range(kept, kept + len(fresh)), strict=True))
+                self._ends[kept + 1 : kept + 1 + len(fresh)] = used + np.cumsum(sizes)
+        starts, lengths = starts[at], lengths[at]
         total = np.concatenate([[0], np.cumsum(lengths)])
         ids.append(self._ids[np.repeat(starts - total[:-1], lengths) + np.arange(total[-1])])
-        counts.append(np.diff(total[ends]))
+        counts.append(np.diff(total[split.offsets.to_numpy()]))
 
 
 _ENCODERS: dict[int, ChunkEncoder] = {}

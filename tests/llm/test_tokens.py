@@ -14,12 +14,11 @@ from revlens.llm.tokens import ChunkEncoder, read_tokenizer, tokenizer_file
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda t: tokenizer.encode(t or "", add_special_tokens=False).ids
 
 
 def test_chunks_give_the_ids_of_whole_texts(encode):
-    odd = ["  a  b \n c\t d", "a\n\n b", "x  ", " 's it's 'll don't!! ''s", "日本語 テキスト です", "<|endoftext|> hi", "\x1c a \x85 b \xa0c"]
+    odd = ["  a  b \n c\t d", "a\n\n b", "x  ", " 's it's 'll don't!! ''s", "日本語 テキスト です", "<|endoftext|> hi", "a <|endoftext|>b<|endoftext|>  c", "\ue000 \ue001", "\x1c a \x85 b \xa0c"]
     rows = [t for _, t in texts(4)] + odd
     ids, counts = ChunkEncoder(read_tokenizer(tokenizer_file())).encode(rows)
     assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == [encode(t) for t in rows]
