@@ -202,6 +202,26 @@ def _confirmed_clusters(members: DataFrame, confirm: Callable[[DataFrame, list[s
     return first.join(large, "cluster", "left_anti").select("class_id", "component_id").union(whole)
 
 
+# Bits of the filter that drops texts before their shuffle, and of one part of it.
+FILTER_BITS = 1 << 26
+_PART_BITS = 1 << 15
+
+
+def _maybe_among(docs: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows of `docs` whose id may be among `ids`: all that are, and few others while the filter has room.
+
+    The filter is a bitmap of hashed ids in parts of 4 kB, at most 8 MB in all, so it can be broadcast whatever the corpus.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).cast("int")
+    bit = F.pmod(place, F.lit(_PART_BITS)).cast("long")
+    part = F.floor(place / _PART_BITS).cast("int").alias("part")
+    parts = materialize(ids.select(part, bit.alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")), "filter")
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumns({"part": part, "_bit": F.pmod(bit, F.lit(8)).cast("int")}).join(F.broadcast(parts), "part")
+    set_ = F.expr("shiftright(_byte, _bit) & 1") == 1
+    return found.withColumn("_byte", byte).where(set_).select(docs.columns)
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text",
                     block: int = BLOCK) -> DataFrame:
     """Component of each document over links of at least `percent` shared shingles of `length` words.
@@ -227,7 +247,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
     members = clusters.join(classes, F.col("node") == F.col("class_id")).select("class_id", F.col("component").alias("cluster"), "n_shingles")
 
     def confirm(rows: DataFrame, key: list[str]) -> DataFrame:
-        texts = rows.join(docs, rows["class_id"] == docs["doc_id"]).select(*key, "label", "doc_id", "text")
+        asked = _maybe_among(docs, "doc_id", rows.select(F.col("class_id").alias("doc_id")))
+        texts = rows.join(asked, rows["class_id"] == asked["doc_id"]).select(*key, "label", "doc_id", "text")
         return texts.groupBy(*key).applyInArrow(
             lambda g: _confirmed(length, percent, g), "cluster long, class_id long, component_id long"
         )
