@@ -14,6 +14,7 @@ stored history of subscriptions that appear in the new batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -589,10 +590,32 @@ def _ranked(top: DataFrame) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *FEED_COLUMNS)
 
 
+# Days before the newest row that a page is looked for in, one after the other, before the whole ledger.
+FEED_DAYS = (1, 7, 60)
+
+
+def _page(ledger: DataFrame, n: int, before: Column | None = None, newest: datetime | None = None) -> DataFrame:
+    """The n newest feed rows among those that fit `before`, from as few of the newest days as hold so many.
+
+    The time bound reaches the scan; a ledger in folders by `day` only opens those of the days looked at.
+    """
+    rows = feed_rows(ledger) if before is None else feed_rows(ledger).where(before)
+    newest = newest or rows.agg(F.max("received_at")).first()[0]
+    if newest is not None:
+        for days in FEED_DAYS:
+            since = newest - timedelta(days=days)
+            some = rows.where(F.col("received_at") >= F.lit(since))
+            if "day" in ledger.columns:
+                some = some.where(F.col("day") >= utc_date(F.lit(since)))
+            if some.limit(n).count() == n:
+                rows = some
+                break
+    return _ranked(rows.orderBy(F.col("received_at").desc(), F.col("event_id").desc()).limit(n))
+
+
 def activity_feed(ledger: DataFrame, n: int = config.FEED_SIZE) -> DataFrame:
     """Newest n production sales, renewals and refunds (top-k, then ranked)."""
-    top = feed_rows(ledger).orderBy(F.col("received_at").desc(), F.col("event_id").desc()).limit(n)
-    return _ranked(top)
+    return _page(ledger, n)
 
 
 def activity_history(ledger: DataFrame, cursor: tuple | None = None, n: int = config.FEED_SIZE) -> DataFrame:
@@ -600,16 +623,14 @@ def activity_history(ledger: DataFrame, cursor: tuple | None = None, n: int = co
 
     The default cursor is the last row of the first page.
     """
-    rows = feed_rows(ledger)
     if cursor is None:
         last = activity_feed(ledger, n).orderBy(F.col("rank").desc()).select("received_at", "event_id").first()
         if last is None:
-            return _ranked(rows.limit(0))
+            return _ranked(feed_rows(ledger).limit(0))
         cursor = (last["received_at"], last["event_id"])
     at, eid = cursor
     before = (F.col("received_at") < F.lit(at)) | ((F.col("received_at") == F.lit(at)) & (F.col("event_id") < F.lit(eid)))
-    top = rows.where(before).orderBy(F.col("received_at").desc(), F.col("event_id").desc()).limit(n)
-    return _ranked(top)
+    return _page(ledger, n, before, at)
 
 
 # Repair of rows stored twice

@@ -1,5 +1,6 @@
 """Ingest runs that add to a stored ledger: repeated input adds nothing, and streamed totals equal the ledger's."""
 
+import re
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from random import Random
@@ -112,3 +113,18 @@ def test_states_stand_in_for_the_history(spark, odd, tmp_path, monkeypatch):
         whole.where("event_id >= 900").withColumn("event_id", F.col("event_id").cast("string")).select(*columns).collect(),
     )
     assert ok, why
+
+
+def test_feed_pages_open_only_the_newest_days(spark, odd, table):
+    table.add(Tables(spark, odd).ledger.withColumn("event_id", F.concat(F.lit("again:"), "event_id")), run=1)
+    rows = table.rows()
+    whole = ledger.feed_rows(rows).orderBy(F.desc("received_at"), F.desc("event_id")).select("received_at", "event_id").collect()
+    first = ledger.activity_feed(rows, 100)
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >= ", first._jdf.queryExecution().toString())
+    pages = [tuple(r) for r in first.orderBy("rank").select("received_at", "event_id").collect()]
+    for _ in range(3):
+        page = ledger.activity_history(rows, pages[-1], 100).orderBy("rank")
+        pages += [tuple(r) for r in page.select("received_at", "event_id").collect()]
+    assert pages == [tuple(r) for r in whole[:400]]
+    small = ledger.activity_history(rows, tuple(whole[-3]), 100)
+    assert small.count() == 2

@@ -209,3 +209,15 @@ def test_legacy_repair_writes_new_table_and_is_stable(spark, sf001, tmp_path):
     _, second = jobs.repair_legacy_ledger(spark, sf001, str(tmp_path / "repaired"), str(tmp_path / "repaired2"))
     s = second.first()
     assert s["deleted"] == 0 and s["relabeled"] == 0
+
+
+def test_merge_keeps_rows_and_columns_without_an_update(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    wide = spark.createDataFrame([(1, "a", 10, "x"), (1, "b", 20, "y"), (2, "a", 30, "z"), (1, None, 5, "n")], "day int, k string, v int, note string")
+    wide.write.partitionBy("day").parquet(path)
+    updates = spark.createDataFrame([(1, "a", None, True), (1, "c", 3, True), (1, None, 6, True)], "day int, k string, v int, extra boolean")
+    tables.upsert_by_key(spark, path, updates, ["day", "k"], "day")
+    merged = spark.read.option("mergeSchema", "true").parquet(path).select("day", "k", "v", "note", "extra")
+    assert {tuple(r) for r in merged.collect()} == {
+        (1, "a", None, "x", True), (1, "b", 20, "y", None), (2, "a", 30, "z", None), (1, "c", 3, None, True), (1, None, 6, "n", True)
+    }

@@ -13,8 +13,7 @@ def test_approximate_funnel_is_close_to_exact(spark, sf001):
     assert set(approx) == set(exact)
     for k, e in exact.items():
         for col in ("new_users", "paywalled_users", "trial_users"):
-            # The sketch's relative standard deviation is 5%; allow three of them plus one.
-            assert abs(approx[k][col] - e[col]) <= 0.15 * e[col] + 1, (k, col)
+            assert abs(approx[k][col] - e[col]) <= (0.05 * e[col] if e[col] >= 40 else 2 * (e[col] > 0)), (k, col)
 
 
 def test_revenue_curve_sums_to_lifetime(spark, sf001):
@@ -37,7 +36,7 @@ def test_projection_never_below_net_to_date(spark, sf001):
     for r in rows:
         key = (r["app_id"], r["geo"], r["cohort_day"])
         assert r["projected_net"] >= proas[key].quantize(Decimal("0.01")) - Decimal("0.01"), key
-        assert r["weekly_survival"] is None or 0 <= r["weekly_survival"] <= 1
+        assert r["expected_weeks"] is None or 0 <= r["expected_weeks"] <= 52, key
 
 
 def test_snapshots_hold_each_slice_in_order(spark, sf001):
