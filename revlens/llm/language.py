@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.worker import kept
+
 UNKNOWN = "und"
 _ORDER = 3
 _PAD = b"\n" * _ORDER
@@ -151,9 +153,6 @@ def _steps(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, end - at)
 
 
-_PREPARED: dict[str, ContextTrees] = {}
-
-
 def learn(docs: DataFrame, per_language: int = 400) -> ContextTrees:
     """Fit the context trees on labelled documents (doc_id, text, lang). No labelled text gives no languages."""
     found: dict[str, list[tuple[int, int]]] = {}
@@ -176,10 +175,7 @@ def identify(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFr
     languages = np.array([*trees.languages, UNKNOWN])
 
     def judge(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        if sent.value.name not in _PREPARED:
-            _PREPARED.clear()
-            _PREPARED[sent.value.name] = sent.value.prepare()
-        bits = _PREPARED[sent.value.name].measure([(t or "").encode() for t in texts])
+        bits = kept(sent.value.name, sent.value.prepare).measure([(t or "").encode() for t in texts])
         best = bits.argmin(axis=1)
         share = 1 / np.exp2(np.clip(bits.min(axis=1, keepdims=True) - bits, -1000, 0)).sum(axis=1)
         unknown = np.array([not (t and regex.search(r"\p{L}", t)) for t in texts])

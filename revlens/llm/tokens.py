@@ -17,13 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from revlens.llm.worker import kept
+
 # A chunk without a line end or other space inside: it gives the same ids on a line of its own.
 _WORD = re.compile(r" ?\S+")
 _RUN_OF_SPACES = re.compile(r" \s|\s ")
 _CHUNK_START = re.compile(r"(?<=\S)(?= )")
-TABLE_CHUNKS = 800_000
-TABLE_IDS = 6_000_000
-STEP_LETTERS = 6_000_000
+TABLE_CHUNKS = 400_000
+TABLE_IDS = 3_000_000
+STEP_LETTERS = 3_000_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -111,13 +113,6 @@ class ChunkEncoder:
         counts.append(np.diff(total[split.offsets.to_numpy()]))
 
 
-_ENCODERS: dict[int, ChunkEncoder] = {}
-
-
 def encoder(definition: str) -> ChunkEncoder:
     """The Python worker's encoder; workers are reused, so later tasks find the table filled."""
-    key = zlib.crc32(definition.encode())
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = ChunkEncoder(definition)
-    return _ENCODERS[key]
+    return kept(("encoder", zlib.crc32(definition.encode())), lambda: ChunkEncoder(definition))
