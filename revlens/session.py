@@ -56,7 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[[^-]*\])?", sc.master):
             raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="revlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
