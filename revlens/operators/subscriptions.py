@@ -111,9 +111,21 @@ def order_key() -> Column:
     return (micros + F.col("event_id").cast("decimal(38,0)") + F.lit(Decimal(2**63))).cast("decimal(38,0)")
 
 
-def _first(cond: Column, value: Column) -> Column:
-    """`value` on the earliest row by (purchased_at, event_id) among rows matching cond."""
-    return F.min_by(value, F.when(cond, order_key()))
+# How one aggregate over a subscription's events is computed, and how those of two parts of the events
+# combine. `first` and `last` take the value on the earliest or latest row by (purchased_at, event_id).
+COMBINED = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.sum, "any": F.bool_or}
+ORDERED = {"first": (F.min_by, F.min), "last": (F.max_by, F.max)}
+
+
+def _aggregate(kind: str, rows: Column, value: Column | None) -> Column:
+    """An aggregate of `value` over the rows where `rows` holds; `count` and `any` are about the rows themselves."""
+    if kind == "count":
+        return F.count_if(rows)
+    if kind == "any":
+        return F.bool_or(rows)
+    if kind in ORDERED:
+        return ORDERED[kind][0](value, F.when(rows, order_key()))
+    return COMBINED[kind](F.when(rows, value))
 
 
 def net_proceeds() -> Column:
@@ -129,59 +141,89 @@ def is_annual(product: Column) -> Column:
     return p.contains("annual") | p.contains("year")
 
 
-def subscription_facts(unique: DataFrame, geos: tuple = config.GEOS) -> DataFrame:
-    """All per-subscription aggregates in one pass over unique production events."""
-    roles = role_columns()
-    ev = unique.select(
-        "app_id", "otid", "event_id", "name", "ts", "purchased_at", "install_at", "expiration_at",
-        "product_id", "price", "proceeds", "is_refund", "country_code",
-        *[c.alias(n) for n, c in roles.items()],
-    )
+def _declared_facts(geos: tuple) -> dict[str, tuple[str, Column, Column | None]]:
+    """Every fact about a subscription: its kind, the events that count, and their value."""
     is_refund = is_true(F.col("is_refund"))
     initial = F.col("name") == "initial_purchase"
     leave = F.col("name").isin("cancellation", "billing_issue")
     paid_renewal = (F.col("name") == "renewal") & ~is_refund & (F.col("price") > 0)
     paid = F.col("paid")
-    aggs = [
+    sale = paid_name() & ~is_refund
+    purchased, annual = F.col("purchased_at"), is_annual(F.col("product_id"))
+    facts = {
         # starts
-        F.min(F.when(initial, F.col("purchased_at"))).alias("start_at"),
-        _first(initial, is_annual(F.col("product_id"))).alias("start_annual"),
+        "start_at": ("min", initial, purchased),
+        "start_annual": ("first", initial, annual),
         # intent churn on the event clock
-        F.min(F.when(leave, F.col("ts"))).alias("leave_at"),
-        F.max(F.when(paid_renewal, whole_seconds(F.col("ts")))).alias("last_renewal_s"),
+        "leave_at": ("min", leave, F.col("ts")),
+        "last_renewal_s": ("max", paid_renewal, whole_seconds(F.col("ts"))),
         # state on the purchase clock
-        F.min(F.when(F.col("loss"), F.col("purchased_at"))).alias("first_loss"),
-        F.max(F.when(F.col("loss"), F.col("purchased_at"))).alias("last_loss"),
-        F.max(F.when(paid, F.col("purchased_at"))).alias("last_paid"),
-        F.min(F.when(F.col("unsub"), F.col("purchased_at"))).alias("first_unsub"),
-        F.max(F.when(F.col("billing"), F.col("purchased_at"))).alias("last_billing"),
-        F.max(F.when(paid, F.col("expiration_at"))).alias("paid_expiry"),
-        F.bool_or(F.col("unsub")).alias("ever_unsub"),
-        F.bool_or(F.col("expire")).alias("ever_expired"),
+        "first_loss": ("min", F.col("loss"), purchased),
+        "last_loss": ("max", F.col("loss"), purchased),
+        "last_paid": ("max", paid, purchased),
+        "first_unsub": ("min", F.col("unsub"), purchased),
+        "last_billing": ("max", F.col("billing"), purchased),
+        "paid_expiry": ("max", paid, F.col("expiration_at")),
+        "ever_unsub": ("any", F.col("unsub"), None),
+        "ever_expired": ("any", F.col("expire"), None),
         # economics
-        F.sum(F.when(paid_name() & ~is_refund, F.col("proceeds"))).alias("paid_proceeds"),
-        F.sum(F.when(is_refund, F.abs(F.col("proceeds")))).alias("refund_proceeds"),
-        _first(paid & F.lower(F.col("product_id")).contains("week"), F.col("proceeds")).alias("weekly_price"),
+        "paid_proceeds": ("sum", sale, F.col("proceeds")),
+        "refund_proceeds": ("sum", is_refund, F.abs(F.col("proceeds"))),
+        "weekly_price": ("first", paid & F.lower(F.col("product_id")).contains("week"), F.col("proceeds")),
         # payments in order of purchase
-        F.count_if(paid).alias("payments"),
-        F.max_by(F.col("expiration_at"), F.when(paid, order_key())).alias("last_paid_expiry"),
+        "payments": ("count", paid, None),
+        "last_paid_expiry": ("last", paid, F.col("expiration_at")),
         # refunds on the event clock, by price
-        F.sum(F.when(paid_name() & ~is_refund & (F.col("price") > 0), F.col("price"))).alias("gross_price"),
-        F.sum(F.when(is_refund, F.col("price"))).alias("refund_price"),
-        F.min(F.when(is_refund, F.col("ts"))).alias("first_refund_at"),
-    ]
+        "gross_price": ("sum", sale & (F.col("price") > 0), F.col("price")),
+        "refund_price": ("sum", is_refund, F.col("price")),
+        "first_refund_at": ("min", is_refund, F.col("ts")),
+    }
     for g in geos:
         cond = paid_name() & _geo_condition(g)
+        facts |= {
+            f"{g}_n": ("count", cond, None),
+            f"{g}_install": ("min", cond, F.col("install_at")),
+            f"{g}_purchase": ("min", cond, purchased),
+            f"{g}_annual": ("first", cond, annual),
+            f"{g}_first_paid": ("min", cond & paid, purchased),
+        }
+    return facts
+
+
+def subscription_facts(unique: DataFrame, geos: tuple = config.GEOS, mergeable: bool = False) -> DataFrame:
+    """All per-subscription aggregates in one pass over unique production events.
+
+    With `mergeable`, each fact that depends on the order of purchase also gets the place of its row in
+    that order, as `<fact>_order`, so that `merged_facts` can combine the facts of several parts of the log.
+    """
+    roles = role_columns()
+    ev = unique.select(
+        "app_id", "otid", "event_id", "name", "ts", "purchased_at", "install_at", "expiration_at",
+        "product_id", "price", "proceeds", "is_refund", "country_code",
+        *[c.alias(n) for n, c in roles.items()],
+    )
+    declared = _declared_facts(geos)
+    aggs = [_aggregate(*fact).alias(name) for name, fact in declared.items()]
+    if mergeable:
         aggs += [
-            F.count_if(cond).alias(f"{g}_n"),
-            F.min(F.when(cond, F.col("install_at"))).alias(f"{g}_install"),
-            F.min(F.when(cond, F.col("purchased_at"))).alias(f"{g}_purchase"),
-            _first(cond, is_annual(F.col("product_id"))).alias(f"{g}_annual"),
-            F.min(F.when(cond & paid, F.col("purchased_at"))).alias(f"{g}_first_paid"),
+            ORDERED[kind][1](F.when(rows, order_key())).alias(f"{name}_order")
+            for name, (kind, rows, _) in declared.items() if kind in ORDERED
         ]
     return ev.groupBy("app_id", "otid").agg(*aggs)
 
 
+def merged_facts(parts: DataFrame, geos: tuple = config.GEOS) -> DataFrame:
+    """Mergeable facts of several parts of the log, which share no event, as those of the whole log."""
+    aggs = []
+    for name, (kind, _, _) in _declared_facts(geos).items():
+        if kind in ORDERED:
+            pick, bound = ORDERED[kind]
+            aggs += [pick(name, f"{name}_order").alias(name), bound(f"{name}_order").alias(f"{name}_order")]
+        else:
+            aggs.append(COMBINED[kind](name).cast(parts.schema[name].dataType).alias(name))
+    return parts.groupBy("app_id", "otid").agg(*aggs)
+
+
 def plan_of(annual: Column) -> Column:
     """annual when the first row's product says so, else weekly."""
     return F.when(F.coalesce(annual, F.lit(False)), F.lit("annual")).otherwise(F.lit("weekly"))

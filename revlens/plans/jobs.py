@@ -15,15 +15,17 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens import config
-from revlens.functions.exprs import ts_lit
+from revlens.functions.exprs import nonempty, ts_lit
 from revlens.operators import billing, cohorts, ledger, mrr, roas, spend, subscriptions
 from revlens.plans.growing_ledger import GrowingLedger
+from revlens.plans.growing_log import GrowingLog
 from revlens.plans.tables import append_rows, read_if_exists, replace_table, upsert_by_key
 from revlens.session import configure, materialize, run_dir
 from revlens.sources import Tables
-from revlens.sources.tables import LEDGER
+from revlens.sources.tables import BILLING_EVENTS, LEDGER
 
 SPEND_KEYS = ["app_id", "geo", "date"]
 SPEND_COLUMNS = ["app_id", "geo", "date", "app_name", "spend_usd"]
@@ -286,9 +288,12 @@ def cohort_snapshots(spark: SparkSession, base: str, as_of: datetime = config.AS
     return union_all([snapshot_payloads(frame, name, as_of) for name, frame in frames.items()])
 
 
-def daily_refresh(spark: SparkSession, base: str, out_dir: str, as_of: datetime = config.AS_OF) -> DataFrame:
+def daily_refresh(spark: SparkSession, base: str, out_dir: str, as_of: datetime = config.AS_OF,
+                  load: Callable[[], RefreshInputs] | None = None) -> DataFrame:
     """Rebuild every refresh output under `out_dir` and return the status table.
 
+    `load` can give the inputs in place of a scan of the whole revenue log (see `refresh_with_new_events`).
+
     Each output is built and written on its own; a failure is logged and recorded,
     its earlier table and snapshots stay, and the rest go on. The ROAS and
     projection outputs use all spend reports. When the spend sync fails, they use
@@ -308,7 +313,7 @@ def daily_refresh(spark: SparkSession, base: str, out_dir: str, as_of: datetime
 
     @cache
     def inputs() -> RefreshInputs:
-        return RefreshInputs.load(spark, base, config.Params(as_of=as_of))
+        return load() if load else RefreshInputs.load(spark, base, config.Params(as_of=as_of))
 
     def publish(name: str) -> int:
         rows = replace_table(inputs().build(name, spend_rows), f"{out_dir}/{name}")
@@ -335,6 +340,23 @@ def daily_refresh(spark: SparkSession, base: str, out_dir: str, as_of: datetime
     )
 
 
+def refresh_with_new_events(spark: SparkSession, base: str, log: GrowingLog, events: DataFrame, run: int, out_dir: str,
+                            as_of: datetime = config.AS_OF) -> DataFrame:
+    """The daily refresh from a log that only takes in new events, as its run number `run`.
+
+    `events` may repeat what earlier runs had. The tables equal those of a full rebuild over all events so far.
+    """
+    configure(spark)
+
+    def load() -> RefreshInputs:
+        log.add(events, run)
+        production = log.events(run)
+        facts = materialize(log.facts(run), "refresh")
+        return RefreshInputs(production, subscriptions.with_subscription_id(production), facts, config.Params(as_of=as_of))
+
+    return daily_refresh(spark, base, out_dir, as_of, load)
+
+
 # Webhook ingest into the ledger table
 
 
@@ -393,13 +415,78 @@ def append_subscription_webhooks(table: GrowingLedger, webhooks: DataFrame, rule
 
 def append_billing_envelopes(table: GrowingLedger, envelopes: DataFrame, invoices: DataFrame, products: DataFrame, rules: DataFrame,
                              run: int) -> None:
-    """Ingest landed billing envelopes into the ledger as run number `run`."""
+    """Ingest landed billing envelopes into the ledger as run number `run`.
+
+    A refund whose invoice is not known yet gets the attributes of its charge, and waits. The run that finds
+    the invoice writes it anew, with the totals of the subscriptions it moves between.
+    """
     candidates = materialize(ledger.billing_candidates(envelopes, invoices, products, rules), "candidates")
-    kept = ledger.first_arrivals(candidates, lambda keys: table.held(keys, run), "envelope_id")
-    kept = materialize(kept.withColumn("_rid", F.concat_ws("@", "envelope_id", F.col("received_at").cast("string"))), "kept")
-    states = table.states_of(kept, run)
-    rows = ledger.enrich_from_states(kept, states, lambda: table.rows(before=run), "_rid")
-    table.add(as_ledger_rows(rows.withColumn("recovered_from_billing", F.lit(False)), F.col("envelope_id")), run, states)
+    kept = materialize(ledger.first_arrivals(candidates, lambda keys: table.held(keys, run), "envelope_id"), "kept")
+    settled = _settled_refunds(table, invoices, products, rules, run)
+    _write_waiting(table, envelopes, kept, invoices, run)
+    new = _unflagged(as_ledger_rows(kept, F.col("envelope_id")))
+    if settled is None:
+        states, old, known = table.states_of(new, run), None, lambda: table.rows(before=run)
+    else:
+        new, states, old = _with_settled(table, new, settled, run)
+        known = lambda: table.rows(before=run).join(old.select("event_id"), "event_id", "left_anti")
+    rows = ledger.enrich_from_states(new, states, known, "_rid").withColumn("recovered_from_billing", F.lit(False))
+    table.add(as_ledger_rows(rows, F.col("event_id")), run, states, old)
+
+
+def _unflagged(rows: DataFrame) -> DataFrame:
+    """Billing rows in the ledger's columns without flags and totals, with an id of their delivery."""
+    delivery = F.concat_ws("@", "event_id", F.col("received_at").cast("string"))
+    return rows.select(*LEDGER.names).drop("recovered_from_billing", "lifetime_spend", "lifetime_payments").withColumn("_rid", delivery)
+
+
+def _known_invoices(invoices: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Ids of the invoices that refund envelopes name and the table of invoices has, as `_invoice`."""
+    named = materialize(refunds.select(F.col("data.object.invoice").alias("_invoice")).distinct(), "named_invoices")
+    return ledger.held_among(invoices.select(F.col("id").alias("_invoice")), named)
+
+
+def _write_waiting(table: GrowingLedger, envelopes: DataFrame, kept: DataFrame, invoices: DataFrame, run: int) -> None:
+    """Keep the envelopes of this run's refunds that name an unknown invoice."""
+    refunds = kept.where(F.col("transaction_type") == "refund").select(F.col("envelope_id").alias("id"), "received_at")
+    named = envelopes.join(refunds, ["id", "received_at"], "left_semi").where(nonempty(F.col("data.object.invoice")).isNotNull())
+    named = materialize(named.select(*BILLING_EVENTS.names), "refunds")
+    unknown = named.withColumn("_invoice", F.col("data.object.invoice")).join(_known_invoices(invoices, named), "_invoice", "left_anti")
+    unknown.drop("_invoice").dropDuplicates(["id"]).write.mode("overwrite").parquet(f"{table.added}/waiting/source={table.source}/run={run}")
+
+
+def _settled_refunds(table: GrowingLedger, invoices: DataFrame, products: DataFrame, rules: DataFrame, run: int) -> DataFrame | None:
+    """New versions of refunds that waited for an invoice which is known now, in the ledger's columns; None if nothing waits."""
+    schema = T.StructType([*BILLING_EVENTS.fields, T.StructField("source", T.StringType()), T.StructField("run", T.IntegerType())])
+    waiting = read_if_exists(table.spark, f"{table.added}/waiting", schema)
+    if waiting is None:
+        return None
+    waiting = waiting.where((F.col("source") == table.source) & (F.col("run") < run)).drop("source", "run")
+    replaced = table.replaced(run)
+    if replaced is not None:
+        waiting = waiting.join(replaced.where("settled").select(F.col("event_id").alias("id")), "id", "left_anti")
+    waiting = materialize(waiting, "waiting")
+    if waiting.isEmpty():
+        return None
+    due = waiting.withColumn("_invoice", F.col("data.object.invoice")).join(_known_invoices(invoices, waiting), "_invoice", "left_semi")
+    rows = ledger.billing_candidates(due.drop("_invoice"), invoices, products, rules)
+    return materialize(as_ledger_rows(rows, F.col("envelope_id")), "settled")
+
+
+def _with_settled(table: GrowingLedger, new: DataFrame, settled: DataFrame, run: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A run's new rows with those it writes anew, the states before them, and the old versions.
+
+    All rows that earlier runs added to the touched subscriptions are written anew, since their totals may change.
+    """
+    earlier = table.added_rows(run).select(*LEDGER.names)
+    ids = settled.select("event_id")
+    touched = earlier.join(ids, "event_id", "left_semi").select(*ledger.SUBSCRIPTION)
+    touched = materialize(touched.unionByName(settled.select(*ledger.SUBSCRIPTION)).distinct(), "touched")
+    old = earlier.join(touched, ledger.SUBSCRIPTION, "left_semi").join(ids.withColumn("settled", F.lit(True)), "event_id", "left")
+    old = materialize(old.withColumn("settled", F.coalesce("settled", F.lit(False))), "old_versions")
+    again = _unflagged(old.where(~F.col("settled")).unionByName(settled, allowMissingColumns=True))
+    states = table.states_of(new.join(touched, ledger.SUBSCRIPTION, "left_anti"), run).unionByName(table.states_of(touched, 1))
+    return materialize(new.unionByName(again), "new_versions"), states, old
 
 
 def backfill_store_history(spark: SparkSession, base: str, table: GrowingLedger, run: int) -> DataFrame:

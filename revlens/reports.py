@@ -7,7 +7,7 @@ collected; the caller decides whether to show, write or count it.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from revlens.functions.exprs import ts_lit
 from revlens.operators import billing, cohorts, earnings, kpis, ledger, retention, roas, spend, subscribers, subscriptions
 from revlens.plans import jobs
 from revlens.plans.growing_ledger import GrowingLedger
+from revlens.plans.growing_log import GrowingLog
 from revlens.streaming import ledger_stream
 from revlens.session import configure, materialize, run_dir
 from revlens.sources import Tables
@@ -153,7 +154,7 @@ def spend_rollup(spark: SparkSession, base: str) -> DataFrame:
 def _revenue(spark: SparkSession, base: str):
     t = _tables(spark, base)
     unique = subscriptions.unique_events(t.revenue_events)
-    facts = subscriptions.subscription_facts(unique)
+    facts = materialize(subscriptions.subscription_facts(unique), "facts")
     return unique, facts, roas.cohort_revenue_by_age(unique, facts, PARAMS)
 
 
@@ -462,6 +463,16 @@ def daily_cohort_refresh(spark: SparkSession, base: str) -> DataFrame:
     return jobs.daily_refresh(spark, base, run_dir(spark, "daily_refresh"), PARAMS.as_of)
 
 
+def incremental_cohort_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The refresh of a day on which only the log's last days are read; the second run overlaps the first by two days."""
+    events = _tables(spark, base).revenue_events
+    folder = run_dir(spark, "incremental_refresh")
+    log = GrowingLog(spark, f"{folder}/log")
+    log.add(events.where(F.col("ts") < ts_lit(FIRST_RUN_UNTIL)), 1)
+    recent = events.where(F.col("ts") >= ts_lit(FIRST_RUN_UNTIL - timedelta(days=2)))
+    return jobs.refresh_with_new_events(spark, base, log, recent, 2, f"{folder}/tables", PARAMS.as_of)
+
+
 def cohort_snapshot_payloads(spark: SparkSession, base: str) -> DataFrame:
     return jobs.cohort_snapshots(spark, base, PARAMS.as_of)
 

@@ -12,8 +12,10 @@ from revlens import reports
 from revlens.operators import billing, ledger
 from revlens.plans import growing_ledger, jobs
 from revlens.plans.growing_ledger import GrowingLedger
+from revlens.session import materialize
 from revlens.sources import Tables
 from revlens.sources.tables import LEDGER
+from revlens.streaming import ledger_stream
 
 from compare import same_rows
 
@@ -128,3 +130,38 @@ def test_feed_pages_open_only_the_newest_days(spark, odd, table):
     assert pages == [tuple(r) for r in whole[:400]]
     small = ledger.activity_history(rows, tuple(whole[-3]), 100)
     assert small.count() == 2
+
+
+def test_refunds_before_their_invoice_end_up_as_in_one_batch(spark, odd, tmp_path):
+    """Half of the invoices become known only to the second run; live totals follow the rows that it writes anew."""
+    t = Tables(spark, odd)
+    stored = spark.createDataFrame([], LEDGER)
+    table = GrowingLedger(spark, stored, str(tmp_path / "added"), "billing", parts=4)
+    # Refunds made up for the test: every third charge of an invoice is refunded two hours later.
+    charges = t.billing_events.where("type = 'charge.succeeded' and data.object.invoice is not null and pmod(xxhash64(id), 3) = 0")
+    paid_back = F.col("data.object").withField("refunded", F.lit(True)).withField("amount_refunded", F.col("data.object.amount"))
+    refunds = charges.withColumns({
+        "id": F.concat(F.lit("refund:"), "id"), "type": F.lit("charge.refunded"), "data": F.struct(paid_back.alias("object")),
+        "received_at": F.col("received_at") + F.expr("interval 2 hours"),
+    })
+    events = materialize(t.billing_events.unionByName(refunds))
+    half = t.invoices.where(F.pmod(F.xxhash64("id"), F.lit(2)) == 0)
+    early = F.col("received_at") < F.lit("2024-06-20").cast("timestamp")
+    columns = ["event_id", "transaction_type", "app_name", "product_id", "original_transaction_id", "price", "lifetime_spend", "lifetime_payments"]
+
+    def ingest(run, envelopes, invoices):
+        jobs.append_billing_envelopes(table, envelopes, invoices, t.products, t.label_rules, run)
+        ledger_stream.write_daily_revenue(table, run)
+
+    ingest(1, events.where(early), half)
+    assert spark.read.parquet(f"{table.added}/waiting").count() > 0
+    whole = ledger.billing_webhook_ingest(events, t.invoices, t.products, t.label_rules, stored)
+    whole = whole.withColumn("event_id", F.col("envelope_id")).select(*columns).collect()
+    for _ in range(2):  # the second time as a replay
+        ingest(2, events.where(~early), t.invoices)
+        ok, why = same_rows(table.added_rows().select(*columns).collect(), whole)
+        assert ok, why
+    assert table.replaced().where("settled").count() > 0
+    live = ledger_stream.live_daily_revenue(spark, stored, table.added)
+    ok, why = same_rows(live.collect(), ledger.added_up(ledger.daily_revenue(table.added_rows())).collect())
+    assert ok, why
