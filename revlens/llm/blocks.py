@@ -27,6 +27,8 @@ from revlens.session import materialize
 
 BLOCK_BYTES = 6_000_000
 _CODEC = pa.Codec("zstd", compression_level=3)
+# Stands for a missing document id in blocks, and sorts before all others. Results turn it back with `with_missing_ids`.
+NO_ID = -(2**63)
 BLOCK_SCHEMA = "block long, ids array<long>, sizes array<long>, text binary"
 
 
@@ -61,10 +63,15 @@ def write_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
                     yield block_batch(block, ids[lo:hi], texts[lo:hi])
                     block += 1
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     return materialize(rows.mapInArrow(packed, BLOCK_SCHEMA), "blocks")
 
 
+def with_missing_ids(results: DataFrame) -> DataFrame:
+    """Results of blocks with NULL where a document had no id."""
+    return results.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
 def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, list[bytes]]]:
     """Rows of a block table one at a time: other columns, document ids, texts."""
     for batch in batches:
@@ -99,6 +106,8 @@ def ask(
         for batch in batches:
             for row, ids, texts in each_block(iter([batch])):
                 found, numbers, *place = keys(ids, texts, answers(row, earlier))
+                if not len(found):
+                    continue
                 shard = (((place or [found])[0] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
                 if key_bytes == 4:
                     found = found.astype(np.uint32)

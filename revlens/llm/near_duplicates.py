@@ -227,7 +227,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
     """Component of each document over links of at least `percent` shared shingles of `length` words.
 
     Returns doc_id, n_shingles and component_id, the smallest id that can be
-    reached. NULL texts and texts without words are linked with nothing. One task
+    reached. NULL texts and texts without words are linked with nothing. A document without
+    an id links nothing either, but gets the component of an equal one that has an id. One task
     confirms up to `block` shingles of a cluster; the result does not depend on it.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
@@ -238,7 +239,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
     )
     same = ["n_shingles", "mark_a", "mark_b"]
     classes = materialize(
-        sketches.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "bands")).alias("x"))
+        sketches.where("n_shingles > 0").groupBy(*same)
+        .agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "bands"))).alias("x"))
         .select(*same, F.col("x.doc_id").alias("class_id"), F.col("x.bands").alias("bands")), "classes",
     )
     banded = classes.select("class_id", F.explode("bands").alias("band"))

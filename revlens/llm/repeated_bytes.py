@@ -175,7 +175,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, doc_id: str = "doc_
 
     Returns doc_id, n_bytes, n_removed, spans (start and stop of each removed run)
     and kept, the remaining bytes. NULL texts count as empty; texts shorter than
-    `length` stay whole. Copies inside one document do not count. Anchors with over
+    `length` stay whole. Copies inside one document do not count. Documents without
+    an id come before all others and lose nothing. Anchors with over
     `many` different contexts are split; the result is the same for any number.
     """
 
@@ -228,9 +229,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, doc_id: str = "doc_
     )
     # At most the contexts of one block in each list.
     items = materialize(met.groupBy("block").agg(F.collect_list(F.struct("item", "windows")).alias("items")), "repeats")
-    return known.join(items, "block", "left").mapInArrow(
+    return blocks.with_missing_ids(known.join(items, "block", "left").mapInArrow(
         removed, "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,stop:long>>, kept binary"
-    )
+    ))
 
 
 def _cut(ids: np.ndarray, found: _Contexts, gone: np.ndarray) -> pa.RecordBatch:

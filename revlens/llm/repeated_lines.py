@@ -95,17 +95,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ).where("first != last").select("stretch", "first")
     later = found.join(first, "stretch").where(F.struct("doc_id", "line") > F.col("first"))
     repeated = later.select("doc_id", F.explode(F.sequence(F.col("line"), F.col("line") + F.col("length") - 1)).alias("line"))
-    removed = repeated.groupBy("doc_id").agg(F.collect_set("line").alias("removed"))  # at most a document's lines
+    removed = repeated.groupBy("doc_id").agg(F.collect_set("line").alias("_removed"))  # at most a document's lines
     joined = docs.join(removed, "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
-    # `removed` counts filled lines only; blank lines stay where they are.
+    # `_removed` counts filled lines only; blank lines stay where they are.
     filled = F.filter(F.transform("_lines", lambda x, i: F.when(F.trim(x) != "", i)), lambda i: i.isNotNull())
-    joined = joined.withColumn("_filled", F.when(F.col("removed").isNotNull(), filled))
-    gone = F.transform("removed", lambda k: F.get("_filled", k))
+    joined = joined.withColumn("_filled", F.when(F.col("_removed").isNotNull(), filled))
+    gone = F.transform("_removed", lambda k: F.get("_filled", k))
     left = F.array_except(F.transform("_lines", lambda _, i: i), gone)
     kept = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept)
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept)
     return joined.select(
         *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
         F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).cast("long").alias("n_lines"),
-        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_removed"),
+        F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).cast("long").alias("n_removed"),
     )

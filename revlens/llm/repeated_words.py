@@ -97,4 +97,4 @@ def remove_repeated_words(docs: DataFrame, length: int = 35, doc_id: str = "doc_
                 "kept": pa.array(kept, pa.binary()),
             })
 
-    return exact.mapInArrow(removed, "doc_id long, n_words long, n_removed long, kept binary")
+    return blocks.with_missing_ids(exact.mapInArrow(removed, "doc_id long, n_words long, n_removed long, kept binary"))
