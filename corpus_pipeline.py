@@ -31,9 +31,13 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Documents without an id stay, since they can't be told apart. Rows that share an id stay or go together.
+    """
     firsts = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
