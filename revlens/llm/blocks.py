@@ -86,7 +86,8 @@ Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def ask(
-    blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", earlier: str = "", key_bytes: int = 8, squeeze: bool = False
+    blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", earlier: str = "", key_bytes: int = 8, squeeze: bool = False,
+    total: Answer | None = None, keep: bool = True,
 ) -> DataFrame:
     """Add to each block a column `name`: what `answer` says about each of its keys, in ascending key order.
 
@@ -98,6 +99,10 @@ def ask(
     shard that agree in their lowest 32 bits count as one key, so a sum over a key
     can be too large but never too small. With squeeze=True all is compressed on its
     way, which pays for many keys with mostly small numbers.
+
+    total(keys, said) gets every distinct key of a shard once, with what was answered, and returns
+    numbers that the blocks carry in a column `<name>_total`, those of each shard in one place.
+    With keep=False the answers are not written as a table, which saves disk where they are read only once.
     """
     pack = _squeezed if squeeze else _packed
     shards = max(1, blocks.count())
@@ -125,19 +130,27 @@ def ask(
     def answered(group: pa.Table) -> pa.Table:
         kind = np.uint32 if key_bytes == 4 else np.uint64
         found = [np.cumsum(_unpacked(k).astype(kind), dtype=kind) if squeeze else np.frombuffer(k, kind) for k in group["keys"].to_pylist()]
-        _, at = np.unique(np.concatenate(found), return_inverse=True)
+        distinct, first, at = np.unique(np.concatenate(found), return_index=True, return_inverse=True)
         said = answer(at, np.concatenate([_unpacked(n) for n in group["numbers"].to_pylist()]))
+        totals = [None] * len(found)
+        if total:
+            totals[0] = _packed(total(distinct, said[first]))
         parts = np.split(said, np.cumsum([len(f) for f in found])[:-1])
-        return pa.table({"block": group["block"], "shard": group["shard"], "said": pa.array([pack(p) for p in parts], pa.binary())})
+        return pa.table({
+            "block": group["block"], "shard": group["shard"], "said": pa.array([pack(p) for p in parts], pa.binary()),
+            "total": pa.array(totals, pa.binary()),
+        })
 
     replies = (
         blocks.mapInArrow(sent, "shard long, block long, keys binary, numbers binary")
-        .groupBy("shard").applyInArrow(answered, "block long, shard long, said binary")
-        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "said"))).alias("replies"))
+        .groupBy("shard").applyInArrow(answered, "block long, shard long, said binary, total binary")
+        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "said", *["total"] * bool(total)))).alias("replies"))
     )
     # One row per shard in each list. A block without keys gets no answers.
-    replies = materialize(replies, "replies")
-    return blocks.join(replies, "block", "left").select(blocks["*"], F.col("replies.said").alias(name))
+    if keep:
+        replies = materialize(replies, "replies")
+    totals = [F.col("replies.total").alias(f"{name}_total")] if total else []
+    return blocks.join(replies, "block", "left").select(blocks["*"], F.col("replies.said").alias(name), *totals)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -165,4 +178,4 @@ def _unpacked(data: bytes) -> np.ndarray:
 def answers(row: dict, name: str) -> np.ndarray:
     """The answers in column `name` of a block's row as one array, in ascending key order."""
     said = (row[name].as_py() or []) if name else []
-    return np.concatenate([np.empty(0, np.int64), *(_unpacked(s) for s in said)])
+    return np.concatenate([np.empty(0, np.int64), *(_unpacked(s) for s in said if s)])
