@@ -147,9 +147,27 @@ def revenue_curves(revenue: DataFrame, params: config.Params = config.Params())
     return per_age.groupBy(*COHORT_KEY).agg(F.sort_array(F.collect_list(entry)).alias("curve"))
 
 
-def break_even_age(curves: DataFrame, roas: DataFrame) -> DataFrame:
-    """First age at which a cohort's running net reaches its spend (first crossing wins)."""
-    rows = roas.where(F.col("spend").isNotNull()).select(*COHORT_KEY, "spend").join(curves, COHORT_KEY, "left")
+def _by_period(curves: DataFrame, spend: DataFrame, grain: str) -> tuple[DataFrame, DataFrame]:
+    """Curves and spend of all install days of a period together; the period's first day stands for it."""
+    period = period_start(F.col("cohort_day"), grain).alias("cohort_day")
+    entries = curves.join(spend, COHORT_KEY, "left_semi").select("app_id", "geo", period, F.inline("curve"))
+    per_age = entries.groupBy(*COHORT_KEY, "age").agg(F.sum("net").cast("decimal(18,2)").alias("net"))
+    return (
+        per_age.groupBy(*COHORT_KEY).agg(F.sort_array(F.collect_list(F.struct("age", "net"))).alias("curve")),
+        spend.groupBy("app_id", "geo", period).agg(F.sum("spend").cast("decimal(18,2)").alias("spend")),
+    )
+
+
+def break_even_age(curves: DataFrame, roas: DataFrame, grain: str = "day") -> DataFrame:
+    """First age at which a cohort's running net reaches its spend (first crossing wins).
+
+    With grain `week` or `month`, the install days of a period that have spend count as one cohort.
+    Days too young for an age add spend but no revenue there yet, so a recent period's age can still fall.
+    """
+    spend = roas.where(F.col("spend").isNotNull()).select(*COHORT_KEY, "spend")
+    if grain != "day":
+        curves, spend = _by_period(curves, spend, grain)
+    rows = spend.join(curves, COHORT_KEY, "left")
     zero = F.lit(0).cast("decimal(38,2)")
     init = F.struct(
         zero.alias("run"),

@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,6 +213,7 @@ SNAPSHOT_SLICES = {
     "retention_cohorts": ("plan", ["cohort_day", "milestone"]),
     "roas_cohorts": ("geo", ["cohort_day"]),
     "proas_inputs": ("geo", ["cohort_day"]),
+    "weekly_proceeds_estimate": ("geo", ["value"]),
 }
 
 
@@ -220,7 +221,8 @@ def snapshot_payloads(df: DataFrame, output: str, generated_at: datetime) -> Dat
     """One record per (app_id, slice) with the slice's rows, in order, as a JSON array.
 
     A slice holds the cohorts of one app inside the report horizon (weeks or
-    days), so its size is bounded by the horizon, not by the event volume.
+    days), so its size is bounded by the horizon, not by the event volume. Fields
+    without a value are written as null.
     """
     slice_col, order = SNAPSHOT_SLICES[output]
     body = [c for c in df.columns if c not in ("app_id", slice_col)]
@@ -231,7 +233,7 @@ def snapshot_payloads(df: DataFrame, output: str, generated_at: datetime) -> Dat
         F.col(slice_col).alias("slice"),
         ts_lit(generated_at).alias("generated_at"),
         F.size("_rows").cast("bigint").alias("rows"),
-        F.to_json("_rows").alias("payload"),
+        F.to_json("_rows", {"ignoreNullFields": "false"}).alias("payload"),
     )
 
 
@@ -269,12 +271,23 @@ class RefreshInputs:
         if output == "retention_cohorts":
             return cohorts.retention_cohorts(self.facts, p)
         if output == "roas_cohorts":
-            revenue = roas.cohort_revenue_by_age(self.unique, self.facts, p)
-            return roas.roas_cohorts(revenue, self.facts, spend_rows(), p)
+            return roas.roas_cohorts(self.revenue, self.facts, spend_rows(), p)
         if output == "proas_inputs":
             return roas.proas_inputs(self.facts, spend_rows(), p)
         return roas.weekly_proceeds_estimate(self.production, p)
 
+    @cached_property
+    def revenue(self) -> DataFrame:
+        return materialize(roas.cohort_revenue_by_age(self.unique, self.facts, self.params), "refresh")
+
+    def published(self, output: str, rows: DataFrame) -> DataFrame:
+        """The rows of an output as its snapshots show them: with revenue curve and break-even age, if they are about returns."""
+        if output != "roas_cohorts":
+            return rows
+        curves = roas.revenue_curves(self.revenue, self.params)
+        reached = roas.break_even_age(curves, rows).select(*roas.COHORT_KEY, "break_even_age")
+        return rows.join(reached, roas.COHORT_KEY, "left").join(curves, roas.COHORT_KEY, "left")
+
 
 def computed_spend(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
@@ -285,7 +298,7 @@ def cohort_snapshots(spark: SparkSession, base: str, as_of: datetime = config.AS
     """Snapshot records of every sliced refresh output, from one scan of the revenue log."""
     inputs = RefreshInputs.load(spark, base, config.Params(as_of=as_of))
     frames = {name: inputs.build(name, lambda: computed_spend(spark, base)) for name in SNAPSHOT_SLICES}
-    return union_all([snapshot_payloads(frame, name, as_of) for name, frame in frames.items()])
+    return union_all([snapshot_payloads(inputs.published(name, frame), name, as_of) for name, frame in frames.items()])
 
 
 def daily_refresh(spark: SparkSession, base: str, out_dir: str, as_of: datetime = config.AS_OF,
@@ -318,7 +331,7 @@ def daily_refresh(spark: SparkSession, base: str, out_dir: str, as_of: datetime
     def publish(name: str) -> int:
         rows = replace_table(inputs().build(name, spend_rows), f"{out_dir}/{name}")
         if name in SNAPSHOT_SLICES:
-            payloads = snapshot_payloads(spark.read.parquet(f"{out_dir}/{name}"), name, as_of)
+            payloads = snapshot_payloads(inputs().published(name, spark.read.parquet(f"{out_dir}/{name}")), name, as_of)
             replace_table(payloads.drop("output"), f"{out_dir}/snapshots/output={name}")
         return rows
 

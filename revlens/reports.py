@@ -1,7 +1,7 @@
 """Named reports over a data folder.
 
-Each function takes a session and the folder holding the stored tables and
-returns the report as a lazy DataFrame with its published columns. Nothing is
+Each function takes a session and the folder holding the stored tables, or a
+`Tables` view of some apps, and returns the report as a lazy DataFrame with its published columns. Nothing is
 collected; the caller decides whether to show, write or count it.
 """
 
@@ -31,9 +31,9 @@ FIRST_RUN_UNTIL = datetime(2024, 6, 15, tzinfo=timezone.utc)
 LAST_FULL_MONTH = date(2024, 6, 1)
 
 
-def _tables(spark: SparkSession, base: str) -> Tables:
+def _tables(spark: SparkSession, base: str | Tables) -> Tables:
     configure(spark)
-    return Tables(spark, base)
+    return base if isinstance(base, Tables) else Tables(spark, base)
 
 
 def _facts(spark: SparkSession, base: str) -> DataFrame:
@@ -189,6 +189,22 @@ def break_even_age(spark: SparkSession, base: str) -> DataFrame:
     return roas.break_even_age(roas.revenue_curves(revenue, PARAMS), cohorts_)
 
 
+def break_even_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """When the revenue of a week's installs covers the week's ad spend."""
+    _, facts, revenue = _revenue(spark, base)
+    cohorts_ = roas.roas_cohorts(revenue, facts, _spend_rollup(spark, base), PARAMS)
+    weeks = roas.break_even_age(roas.revenue_curves(revenue, PARAMS), cohorts_, "week")
+    return weeks.withColumnRenamed("cohort_day", "week")
+
+
+def leading_app_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Install-cohort returns of the app with the most proceeds, read from that app's rows only."""
+    t = _tables(spark, base)
+    earned = subscriptions.unique_events(t.revenue_events).groupBy("app_id").agg(F.sum("proceeds").alias("proceeds"))
+    top = earned.orderBy(F.desc("proceeds"), "app_id").first()
+    return _roas(spark, Tables(spark, t.base, (top["app_id"],) if top else ()))
+
+
 def roas_by_period(spark: SparkSession, base: str) -> DataFrame:
     return roas.roas_by_period(_roas(spark, base), PARAMS)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 6)
@@ -190,15 +191,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 @dataclass
 class Tables:
-    """Lazy access to every table of one data folder."""
+    """Lazy access to every table of one data folder.
+
+    With `only_apps`, tables that have an app_id give the rows of these apps only; the filter reaches the
+    scan. Reports accept such a view in place of the folder, and then cover these apps.
+    """
 
     spark: SparkSession
     base: str
+    only_apps: tuple[int, ...] | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        table = read_table(self.spark, self.base, name)
+        return table if self.only_apps is None or "app_id" not in table.columns else table.where(F.col("app_id").isin(*self.only_apps))
 
     def path(self, name: str) -> str:
         return table_path(self.base, name)

@@ -1,9 +1,13 @@
 """Properties of reports whose exact output is not fixed: approximate counts, sparse curves, projections."""
 
 import json
+from datetime import date
 from decimal import Decimal
 
 from revlens import reports
+from revlens.operators import roas
+from revlens.plans import jobs
+from revlens.sources import Tables
 
 
 def test_approximate_funnel_is_close_to_exact(spark, sf001):
@@ -48,6 +52,34 @@ def test_snapshots_hold_each_slice_in_order(spark, sf001):
     for r in snaps:
         rows = json.loads(r["payload"])
         assert len(rows) == r["rows"] > 0
-        first = "week" if r["output"] in ("churn_cohorts", "refund_cohorts") else "cohort_day"
+        first = jobs.SNAPSHOT_SLICES[r["output"]][1][0]
+        if r["output"] == "roas_cohorts":
+            assert all({"curve", "break_even_age", "spend"} <= set(row) for row in rows)
         keys = [row[first] for row in rows]
         assert keys == sorted(keys)
+
+
+def test_reports_on_one_app_equal_their_rows_of_the_full_report(spark, sf001):
+    for report in (reports.roas_cohorts, reports.churn_cohorts, reports.trial_kpis):
+        every = report(spark, sf001).collect()
+        app = next(r["app_id"] for r in every if r["app_id"])
+        one = report(spark, Tables(spark, sf001, (app,))).collect()
+        assert sorted(map(str, (r for r in one if r["app_id"] == app))) == sorted(str(r) for r in every if r["app_id"] == app)
+
+
+def test_a_week_breaks_even_on_the_sum_of_its_days(spark):
+    days = "app_id long, geo string, cohort_day date"
+    spend = spark.sql("""
+        SELECT 1L app_id, 'all' geo, DATE(d) cohort_day, CAST(s AS DECIMAL(18,2)) spend
+        FROM VALUES ('2024-06-03', 10), ('2024-06-04', 5), ('2024-06-05', NULL), ('2024-06-10', 3) AS t(d, s)""")
+    rows = [("2024-06-03", [(0, 4), (1, 3)]), ("2024-06-04", [(0, 2), (2, 7)]), ("2024-06-05", [(0, 100)])]
+    curves = spark.createDataFrame(
+        [(1, "all", date.fromisoformat(d), [(age, Decimal(net)) for age, net in curve]) for d, curve in rows],
+        f"{days}, curve array<struct<age:int,net:decimal(18,2)>>",
+    )
+    found = {
+        grain: {str(r["cohort_day"]): (r["spend"], r["break_even_age"], r["running_net"]) for r in roas.break_even_age(curves, spend, grain).collect()}
+        for grain in ("day", "week")
+    }
+    assert found["day"] == {"2024-06-03": (10, None, None), "2024-06-04": (5, 2, 9), "2024-06-10": (3, None, None)}
+    assert found["week"] == {"2024-06-03": (15, 2, 16), "2024-06-10": (3, None, None)}
