@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 10_000
-QUERY_ROWS = 65_536
+QUERY_NUMBERS = 1 << 22  # vector components of the queries sent at once
 _INDEX_ROWS = 8_192
 _NEAR = np.bitwise_count(np.arange(256, dtype=np.uint8))
 
@@ -98,7 +98,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both tables have a long id and an array of numbers, in this order. A row is
     no neighbour of its own id; ties go to the smaller id. Vectors that are NULL,
     all zero, hold NULL or non-finite numbers, or have another length than most
-    take no part. Queries go out in bounded parts, each against all rows.
+    take no part. Repeated query rows count once; of different vectors with one id, the
+    smallest is searched for. Queries go out in bounded parts, each against all rows.
     """
     vectors = _usable(vectors.toDF("id", "vector").withColumn("vector", F.col("vector").cast("array<double>")))
     queries = _usable(queries.toDF("id", "vector").withColumn("vector", F.col("vector").cast("array<double>")))
@@ -108,11 +109,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     if lengths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors, queries = (t.where(F.size("vector") == lengths["n"]) for t in (vectors, queries))
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     share = SAMPLE_ROWS / lengths["count"]
     chosen = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * SAMPLE_ROWS)
     sample = np.array([r["vector"] for r in chosen.collect()] or [[1.0] * lengths["n"]])
     codes = learn_codes(sample, k)
-    parts = -(-queries.count() // QUERY_ROWS)
+    parts = -(-queries.count() * lengths["n"] // QUERY_NUMBERS)
     found = []
     for part in range(parts):
         rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).collect()
