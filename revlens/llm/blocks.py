@@ -87,7 +87,7 @@ Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def ask(
     blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", earlier: str = "", key_bytes: int = 8, squeeze: bool = False,
-    total: Answer | None = None, keep: bool = True,
+    total: Answer | None = None, keep: bool = True, more: bool = False, spread: int = 1,
 ) -> DataFrame:
     """Add to each block a column `name`: what `answer` says about each of its keys, in ascending key order.
 
@@ -103,9 +103,12 @@ def ask(
     total(keys, said) gets every distinct key of a shard once, with what was answered, and returns
     numbers that the blocks carry in a column `<name>_total`, those of each shard in one place.
     With keep=False the answers are not written as a table, which saves disk where they are read only once.
+    With more=True an answer also has a varying count of further numbers for each entry: answer(group, numbers)
+    returns the rows, these counts and all further numbers, and the blocks carry the latter in a column `<name>_more`.
+    With `spread` shards for each block, a shard of very many keys takes less memory.
     """
     pack = _squeezed if squeeze else _packed
-    shards = max(1, blocks.count())
+    shards = max(1, blocks.count()) * spread
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,27 +133,35 @@ def ask(
     def answered(group: pa.Table) -> pa.Table:
         kind = np.uint32 if key_bytes == 4 else np.uint64
         found = [np.cumsum(_unpacked(k).astype(kind), dtype=kind) if squeeze else np.frombuffer(k, kind) for k in group["keys"].to_pylist()]
-        distinct, first, at = np.unique(np.concatenate(found), return_index=True, return_inverse=True)
+        ends, further, totals = np.cumsum([len(f) for f in found]), [None] * len(found), [None] * len(found)
+        found = np.concatenate(found)
+        distinct, at = np.unique(found, return_inverse=True)
         said = answer(at, np.concatenate([_unpacked(n) for n in group["numbers"].to_pylist()]))
-        totals = [None] * len(found)
+        if more:
+            said, sizes, others = said
+            further = [pack(o) if len(o) else None for o in np.split(others, np.append(0, np.cumsum(sizes))[ends[:-1]])]
         if total:
-            totals[0] = _packed(total(distinct, said[first]))
-        parts = np.split(said, np.cumsum([len(f) for f in found])[:-1])
+            one = np.empty(len(distinct), np.int64)
+            one[at] = np.arange(len(at))
+            totals[0] = _packed(total(distinct, said[one]))
+        parts = np.split(said, ends[:-1])
         return pa.table({
             "block": group["block"], "shard": group["shard"], "said": pa.array([pack(p) for p in parts], pa.binary()),
-            "total": pa.array(totals, pa.binary()),
+            "total": pa.array(totals, pa.binary()), "more": pa.array(further, pa.binary()),
         })
 
+    extra = ["total"] * bool(total) + ["more"] * more
     replies = (
         blocks.mapInArrow(sent, "shard long, block long, keys binary, numbers binary")
-        .groupBy("shard").applyInArrow(answered, "block long, shard long, said binary, total binary")
-        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "said", *["total"] * bool(total)))).alias("replies"))
+        .groupBy("shard").applyInArrow(answered, "block long, shard long, said binary, total binary, more binary")
+        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "said", *extra))).alias("replies"))
     )
     # One row per shard in each list. A block without keys gets no answers.
     if keep:
         replies = materialize(replies, "replies")
-    totals = [F.col("replies.total").alias(f"{name}_total")] if total else []
-    return blocks.join(replies, "block", "left").select(blocks["*"], F.col("replies.said").alias(name), *totals)
+    return blocks.join(replies, "block", "left").select(
+        blocks["*"], F.col("replies.said").alias(name), *[F.col(f"replies.{e}").alias(f"{name}_{e}") for e in extra]
+    )
 
 
 def _packed(numbers: np.ndarray) -> bytes:

@@ -1,15 +1,16 @@
 """Log-probability of whole texts by online logistic mixing of context predictors.
 
-Tokens are lower-cased words and one end per document. A token is coded in two
-parts. First come the eight bits of its hash cell, each predicted from
+Tokens are lower-cased words and one end per document. All words form one binary tree,
+in which frequent words stand near the root. A token is coded as the branches taken on
+the way to its word, so these decide the whole word. Each branch is predicted from
 
-    order 0   the share of training tokens below each node of the cell tree
-    order 1   bits seen after the previous word
-    order 2   bits seen after the two previous words
+    order 0   the share of training tokens on each side
+    order 1   branches taken there after the previous word
+    order 2   branches taken there after the two previous words
 
 and mixed in the logistic domain with weights chosen by a gate (how often the
-order-2 context was seen). Then comes the token among those of its cell, by its
-smoothed count. With order 0 alone the result is exactly the unigram score.
+order-2 context was seen there). With order 0 alone the result is the unigram score,
+but words with more than 31 training tokens count as the mean of those with about as many (within 6 %).
 
 Counts come from the training documents. Each block of texts gets those of its own
 contexts, so every context keeps its own counts however large the corpus. The weights start
@@ -26,17 +27,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from revlens.llm import blocks
 from revlens.llm.hashing import mix, words
 
 _END = np.uint64(0x5851F42D4C957F2D)
-_CONTEXT, _CELL = np.uint64(0xFFFF_FFFF_FFFF_0000), np.uint64(0xFF)
-_TOKENS_AT_ONCE = 60_000
+# A context is known by the upper 40 bits of its hash; the others number the words of a block.
+_CONTEXT = np.uint64(0xFFFF_FFFF_FF00_0000)
+_CODE_BITS = 62
+_TOKENS_AT_ONCE = 20_000
 _SMOOTH = 0.1
 _RATE = 0.3
-_DEPTH = np.arange(8)
 
 
 def _training(ids: np.ndarray, folds: int) -> np.ndarray:
@@ -50,92 +51,213 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, first[1:], _END), first + np.arange(len(first))
 
 
-def _known(tokens: np.ndarray, said: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens, all unknown words as one token of the first cell, and their training counts."""
-    count = said[np.unique(tokens, return_inverse=True)[1]]
-    return np.where(count > 0, tokens, np.uint64(0)), count
+def _grade(count: np.ndarray) -> np.ndarray:
+    """Counts up to 31 as they are, larger ones in 16 steps for each doubling."""
+    halved = np.maximum(np.frexp(count.astype(float))[1] - 5, 0)
+    return (count >> halved) + 16 * halved
 
 
-def _nodes(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The path of each token's cell through the cell tree: node numbers and the bit taken there."""
-    cell = (token >> np.uint64(56)).astype(np.int64)[:, None]
-    return (1 << _DEPTH) | (cell >> (8 - _DEPTH)), cell >> (7 - _DEPTH) & 1
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of every run."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _followed(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For order 1 and 2, the context before each token: 48 bits of its hash, and in the lowest eight the token's cell."""
-    inside = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    context, found = np.zeros(len(tokens), np.uint64), []
-    for order in (1, 2):
-        before = np.where(inside >= order, np.roll(tokens, order), np.uint64(0))
-        context = (context + before) * np.uint64(0x9E3779B97F4A7C15)
-        found.append(mix(context + np.uint64(order)) & _CONTEXT | tokens >> np.uint64(56))
-    return np.stack(found)
+def _ranked(at: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Training count of each word, and its place among the words of its grade in the shard."""
+    count = np.bincount(at, numbers).astype(np.int64)
+    grade = _grade(count)
+    order, sizes = np.argsort(grade, kind="stable"), np.bincount(grade)
+    place = np.empty(len(count), np.int64)
+    place[order] = _spread(np.zeros(len(sizes), np.int64), sizes)
+    return np.stack([count, np.where(count > 0, place, 0)], axis=1)[at]
 
 
-def _visits(context: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """How many training tokens after a context left the path to a cell at each of its eight nodes, and how many reached it.
+def _grades(keys: np.ndarray, said: np.ndarray) -> np.ndarray:
+    """The shard's first key, grade, words and training tokens of each grade in a shard."""
+    grade = _grade(said[:, 0])
+    n, v = np.bincount(grade, said[:, 0]).astype(np.int64), np.bincount(grade)
+    found = np.flatnonzero(n)
+    return np.stack([np.full(len(found), keys[0] >> np.uint64(32)).astype(np.int64), found, v[found], n[found]], axis=1).ravel()
 
-    `numbers` has a count and a cell for each entry.
+
+def _branched(context: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What training tokens did after a context on the way to a word.
+
+    `numbers` has a count and a word's code for each entry. Returns how many reached the word and a
+    bitmap of the branches where others left the way, then how many such branches each entry has and how many left there.
     """
-    count, cell = numbers.reshape(-1, 2).T
-    path, at = np.unique(context * 256 + cell, return_inverse=True)
-    ends = np.bincount(at, count, len(path)).astype(np.int64)
-    passed = np.empty((len(path), 9), np.int64)
-    for depth in range(9):
-        starts = np.flatnonzero(np.diff(path >> (8 - depth), prepend=-1))
-        passed[:, depth] = np.repeat(np.add.reduceat(ends, starts), np.diff(starts, append=len(path)))
-    return -np.diff(passed, append=0)[at]
+    count, code = numbers.reshape(-1, 2).T
+    order = np.lexsort((code, context)).astype(np.int32)
+    context, code = context[order], code[order]
+    new = np.append(True, (np.diff(context) != 0) | (np.diff(code) != 0))
+    at = np.empty(len(order), np.int32)
+    at[order] = np.cumsum(new) - 1
+    del order
+    reached = np.bincount(at, count).astype(np.int64)
+    context, code = context[new], code[new]
+    # Branches shared with the word before; none with another context's.
+    shared = _CODE_BITS - np.frexp((code ^ np.roll(code, 1)).astype(float))[1].astype(np.int64)
+    shared[np.diff(context, prepend=-1) != 0] = -1
+    del context, code
+    ways, left_at, left = np.zeros(len(reached), np.int64), [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    there, passed, depth = np.arange(len(reached), dtype=np.int32), None, 0
+    while len(there):
+        starts = np.flatnonzero(shared[there] < depth)
+        sizes = np.diff(starts, append=len(there))
+        now = np.repeat(np.add.reduceat(reached[there], starts), sizes)
+        if passed is not None:
+            some = np.flatnonzero(passed > now)
+            ways[there[some]] |= 1 << (depth - 1)
+            left_at.append(there[some])
+            left.append((passed - now)[some])
+        several = np.repeat(sizes > 1, sizes)
+        there, passed, depth = there[several], now[several], depth + 1
+    owner = np.concatenate(left_at)
+    left = np.concatenate(left)[np.argsort(owner, kind="stable")]
+    sizes = np.bincount(owner, minlength=len(reached))
+    return np.stack([reached, ways], axis=1)[at], sizes[at], left[_spread((np.cumsum(sizes) - sizes)[at], sizes[at])]
 
 
 @dataclass
 class Model:
-    """Frozen statistics of the training documents; its size does not depend on them."""
+    """The tree of all words, given by how many words and tokens each grade has.
+
+    Words are ordered by grade, then by hash. The unknown word comes first. A node is a range
+    of words and splits where both sides have about as many tokens.
+    """
 
     tokens: int
     distinct: int
-    share: np.ndarray  # of the right branch at each node of the cell tree
-    cells: np.ndarray  # smoothed tokens of each cell
-
-    def inputs(self, tokens: np.ndarray, visits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What each predictor says about each cell bit of the tokens, the bits, and the gates; `visits` of the nodes on the way, by order and token."""
-        nodes, bits = _nodes(tokens)
-        share = self.share[nodes]
-        flat = np.log(share / (1 - share))
-        inputs, gate = [flat], None
-        for passed in visits:
-            taken, other = passed[:, 1:], passed[:, :-1] - passed[:, 1:]
-            zero, one = np.where(bits == 1, other, taken), np.where(bits == 1, taken, other)
-            inputs.append(np.log((one + 2 * share) / (zero + 2 * (1 - share))) - flat)
-            gate = np.minimum(np.log2(zero + one + 1).astype(np.int64), 5) // 2
-        return np.stack(inputs), bits, gate
-
-
-def _mixed(model: Model, tokens: np.ndarray, first: np.ndarray, visits: np.ndarray) -> np.ndarray:
-    """Natural-log probability of the cell bits of each document; `visits` has a row for each distinct context and cell."""
-    which_visits = np.unique(_followed(tokens, first), return_inverse=True)[1].reshape(2, -1)
+    shards: np.ndarray  # first key of each
+    parts: np.ndarray  # shard and grade in one number, ascending
+    begins: np.ndarray  # place of a part's first word
+    first: np.ndarray  # place of a grade's first word, and the end
+    below: np.ndarray  # smoothed tokens of all grades before
+    each: np.ndarray  # smoothed tokens of one word
+
+    @classmethod
+    def of(cls, found: np.ndarray) -> Model:
+        """`found` has first key, grade, words and tokens of each grade in each shard."""
+        key, grade, v, n = found[np.lexsort((found[:, 0], found[:, 1]))].T
+        shards, shard = np.unique(key, return_inverse=True)
+        parts, begins = shard << 10 | grade, 1 + np.cumsum(v) - v
+        order = np.argsort(parts)
+        starts = np.flatnonzero(np.diff(grade, prepend=-1))
+        v_all = np.append(1, np.add.reduceat(v, starts) if len(v) else v)
+        n_all = np.append(0, np.add.reduceat(n, starts) if len(n) else n) + _SMOOTH * v_all
+        return cls(int(n.sum()), int(v.sum()), shards, parts[order], begins[order],
+                   np.append(0, np.cumsum(v_all)), np.cumsum(n_all) - n_all, n_all / v_all)
+
+    def places(self, keys: np.ndarray, count: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Where words stand among all, from their place within shard and grade."""
+        out, known = np.zeros(len(keys), np.int64), count > 0
+        shard = np.searchsorted(self.shards, (keys[known] >> np.uint64(32)).astype(np.int64), "right") - 1
+        out[known] = self.begins[np.searchsorted(self.parts, shard << 10 | _grade(count[known]))] + place[known]
+        return out
+
+    def _before(self, place: np.ndarray) -> np.ndarray:
+        grade = np.searchsorted(self.first[:-1], place, "right") - 1
+        return self.below[grade] + (place - self.first[grade]) * self.each[grade]
+
+    def _split(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where nodes split, and the share of the right side."""
+        a, b = self._before(low), self._before(high)
+        half = (a + b) / 2
+        grade = np.searchsorted(self.below, half, "right") - 1
+        middle = self.first[grade] + np.ceil((half - self.below[grade]) / self.each[grade] - 0.5).astype(np.int64)
+        middle = np.clip(middle, low + 1, high - 1)
+        return middle, (b - self._before(middle)) / (b - a)
+
+    def ways(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Code and length of the way to each word, and the share of the right side at each node on it (by depth and word)."""
+        low, high = np.zeros(len(places), np.int64), np.full(len(places), self.first[-1])
+        grade = np.searchsorted(self.first, places, "right") - 1
+        begin, end = self.first[grade], self.first[grade + 1]
+        code, length, shares = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64), np.empty((_CODE_BITS, len(places)))
+        there, depth = np.flatnonzero(high - low > 1), 0
+        while len(there):
+            a, b = low[there], high[there]
+            middle = (a + b) >> 1
+            right = (b - middle) / (b - a)
+            mixed = np.flatnonzero((a < begin[there]) | (b > end[there]))
+            middle[mixed], right[mixed] = self._split(a[mixed], b[mixed])
+            taken = places[there] >= middle
+            code[there] |= taken.astype(np.int64) << (_CODE_BITS - 1 - depth)
+            low[there], high[there] = np.where(taken, middle, a), np.where(taken, b, middle)
+            length[there] += 1
+            shares[depth, there] = right
+            there, depth = there[high[there] - low[there] > 1], depth + 1
+        return code, length, shares
+
+
+@dataclass
+class Coded:
+    """The tokens of a block as words of the tree."""
+
+    first: np.ndarray  # where each document begins
+    count: np.ndarray  # of each token, in training
+    word: np.ndarray  # each token's word; words are numbered as in the tree
+    code: np.ndarray  # of each word, as `length` and `shares`
+    length: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, model: Model, texts: list[bytes], said: np.ndarray) -> tuple[Coded, np.ndarray]:
+        """The block's tokens, and for order 1 and 2 the context before each with the word that follows."""
+        tokens, first = _tokens(texts)
+        keys, at = np.unique(tokens, return_inverse=True)
+        count, place = said.reshape(-1, 2).T
+        places, word = np.unique(model.places(keys, count, place), return_inverse=True)
+        coded = cls(first, count[at], word[at], *model.ways(places))
+        known = np.where(coded.count > 0, tokens, np.uint64(0))
+        inside = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+        context, found = np.zeros(len(tokens), np.uint64), []
+        for order in (1, 2):
+            before = np.where(inside >= order, np.roll(known, order), np.uint64(0))
+            context = (context + before) * np.uint64(0x9E3779B97F4A7C15)
+            found.append(mix(context + np.uint64(order)) & _CONTEXT | coded.word.astype(np.uint64))
+        return coded, np.stack(found)
+
+
+def _mixed(coded: Coded, entries: np.ndarray, seen: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Natural-log probability of each document. `entries` gives the row of `seen` for each order and token."""
+    first, (reached, ways) = coded.first, seen.reshape(-1, 2).T
+    exits = np.bitwise_count(ways).astype(np.int64)
+    exit_at = np.cumsum(exits) - exits
     sizes, documents = np.diff(first), len(first) - 1
-    weights = np.tile(np.array([1.0, 0.2, 0.2])[:, None, None], (1, documents, 3))
+    weights = np.tile(np.array([1.0, 0.2, 0.2])[:, None], (1, documents * 3))
     total, low, high = np.zeros(documents), 0, 64
     while low < sizes.max(initial=0):
         alive = np.flatnonzero(sizes > low)
         count = np.minimum(sizes[alive], high) - low
-        owner = np.repeat(alive, count)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + low
-        gradient = np.zeros((3, documents * 3))
-        used = np.zeros(documents * 3)
-        for at in range(0, len(owner), _TOKENS_AT_ONCE):
-            o, p = owner[at : at + _TOKENS_AT_ONCE], place[at : at + _TOKENS_AT_ONCE]
-            inputs, bits, gate = model.inputs(tokens[first[o] + p], visits[which_visits[:, first[o] + p]])
-            which = o[:, None] * 3 + gate
-            logit = (weights.reshape(3, -1)[:, which] * inputs).sum(axis=0)
-            chance = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-            total += np.bincount(o, np.log(np.where(bits == 1, chance, 1 - chance)).sum(axis=1), minlength=documents)
-            error = (bits - chance).ravel()
+        owners, tokens = np.repeat(alive, count), _spread(first[alive] + low, count)
+        gradient, used = np.zeros((3, documents * 3)), np.zeros(documents * 3)
+        for at in range(0, len(owners), _TOKENS_AT_ONCE):
+            token = tokens[at : at + _TOKENS_AT_ONCE]
+            word = coded.word[token]
+            length = coded.length[word]
+            depth, word = _spread(np.zeros(len(token), np.int64), length), np.repeat(word, length)
+            owner = np.repeat(owners[at : at + _TOKENS_AT_ONCE], length)
+            right = (coded.code[word] >> (_CODE_BITS - 1 - depth) & 1).astype(bool)
+            share = coded.shares[depth, word]
+            share = np.where(right, share, 1 - share)  # of the side taken, as all that follows
+            flat = np.log(share / (1 - share))
+            inputs, ends = [flat], np.cumsum(length)
+            for entry in entries[:, token]:
+                other = np.zeros(len(depth))
+                other[(np.repeat(ways[entry], length) >> depth & 1).astype(bool)] = left[_spread(exit_at[entry], exits[entry])]
+                gone = np.append(0, np.cumsum(other))
+                same = np.repeat(reached[entry] + gone[ends], length) - gone[1:]
+                inputs.append(np.log((same + 2 * share) / (other + 2 * (1 - share))) - flat)
+            times = same + other
+            which = owner * 3 + (times >= 3) + (times >= 15)
+            logit = sum(w[which] * x for w, x in zip(weights, inputs, strict=True))
+            miss = 1 / (1 + np.exp(np.clip(logit, -30, 30)))
+            total += np.bincount(owner, np.log1p(-miss), documents)
             for k in range(3):
-                gradient[k] += np.bincount(which.ravel(), error * inputs[k].ravel(), minlength=documents * 3)
-            used += np.bincount(which.ravel(), minlength=documents * 3)
-        weights += (_RATE * gradient / np.maximum(used, 64)).reshape(3, documents, 3)
+                gradient[k] += np.bincount(which, miss * inputs[k], documents * 3)
+            used += np.bincount(which, minlength=documents * 3)
+        weights += _RATE * gradient / np.maximum(used, 64)
         low, high = high, high + min(high, 16_384)
     return total
 
@@ -154,51 +276,39 @@ def learn_and_score(docs: DataFrame, folds: int = 10, doc_id: str = "doc_id", te
         keys, at = np.unique(tokens, return_inverse=True)
         return keys, np.bincount(at, np.repeat(_training(ids, folds), np.diff(first)), len(keys)).astype(np.int64)
 
-    def summed(at: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        return np.bincount(at, numbers).astype(np.int64)[at]
-
-    def cell_sums(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Cell, training tokens and distinct training tokens of each cell that a shard's tokens lie in."""
-        cell = (keys[counts > 0] >> np.uint64(56)).astype(np.int64)
-        n, v = np.bincount(cell, counts[counts > 0], 256).astype(np.int64), np.bincount(cell, minlength=256)
-        return np.stack([np.arange(256), n, v], axis=1)[v > 0].ravel()
-
     def followers(ids: np.ndarray, texts: list[bytes], said: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Contexts, once for each cell that follows in the block, with its training count and the cell."""
-        tokens, first = _tokens(texts)
-        keys, at = np.unique(_followed(_known(tokens, said)[0], first), return_inverse=True)
-        count = np.bincount(at.ravel(), np.tile(np.repeat(_training(ids, folds), np.diff(first)), 2), len(keys))
-        return keys & _CONTEXT, np.stack([count.astype(np.int64), (keys & _CELL).astype(np.int64)], axis=1)
+        """Contexts, once for each word that follows in the block, with its training count and code."""
+        coded, found = Coded.of(sent.value, texts, said)
+        coded.shares = None
+        keys, at = np.unique(found, return_inverse=True)
+        count = np.bincount(at.ravel(), np.tile(np.repeat(_training(ids, folds), np.diff(coded.first)), 2), len(keys))
+        return keys & _CONTEXT, np.stack([count.astype(np.int64), coded.code[(keys & ~_CONTEXT).astype(np.int64)]], axis=1)
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                found = blocks.answers({"total": batch.column(0)[i]}, "total").reshape(-1, 3).T
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["cell", "n", "v"])
+                found = blocks.answers({"total": batch.column(0)[i]}, "total").reshape(-1, 4).T
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["key", "grade", "v", "n"])
 
     stored = blocks.write_blocks(docs, doc_id, text)
-    asked = blocks.ask(stored, counted, summed, "counts", squeeze=True, total=cell_sums)
-    spark = docs.sparkSession
-    cells = np.zeros((256, 2), np.int64)
-    sums = asked.select("counts_total").mapInArrow(totals, "cell long, n long, v long")
-    for r in sums.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("v").alias("v")).collect():
-        cells[r["cell"]] = r["n"], r["v"]
-    sent = spark.sparkContext.broadcast(_model(cells))
-    asked = blocks.ask(asked.drop("counts_total"), followers, _visits, "visits", earlier="counts", squeeze=True, keep=False)
+    asked = blocks.ask(stored, counted, _ranked, "counts", squeeze=True, total=_grades)
+    # At most a few hundred rows for each shard, whatever the number of words.
+    grades = asked.select("counts_total").mapInArrow(totals, "key long, grade long, v long, n long").toArrow()
+    found = np.stack([c.to_numpy() for c in grades.columns], axis=1)
+    sent = docs.sparkSession.sparkContext.broadcast(Model.of(found))
+    asked = blocks.ask(asked.drop("counts_total"), followers, _branched, "seen", earlier="counts", squeeze=True, keep=False, more=True, spread=3)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         for row, ids, texts in blocks.each_block(batches):
-            tokens, first = _tokens(texts)
-            coded, count = _known(tokens, blocks.answers(row, "counts"))
-            visits = np.cumsum(blocks.answers(row, "visits").reshape(-1, 9)[:, ::-1], axis=1)[:, ::-1]
-            owner, size = np.repeat(np.arange(len(ids)), np.diff(first)), len(ids)
-            base = np.log10((count + _SMOOTH) / (model.tokens + _SMOOTH * (model.distinct + 1)))
-            inner = np.log10((count + _SMOOTH) / model.cells[(coded >> np.uint64(56)).astype(np.int64)])
-            score = np.bincount(owner, inner, size) + _mixed(model, coded, first, visits) / np.log(10)
+            coded, found = Coded.of(model, texts, blocks.answers(row, "counts"))
+            entries = np.unique(found, return_inverse=True)[1].reshape(2, -1)
+            owner, size = np.repeat(np.arange(len(ids)), np.diff(coded.first)), len(ids)
+            base = np.log10((coded.count + _SMOOTH) / (model.tokens + _SMOOTH * (model.distinct + 1)))
+            score = _mixed(coded, entries, blocks.answers(row, "seen"), blocks.answers(row, "seen_more")) / np.log(10)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(ids), "held_out": pa.array(~_training(ids, folds)), "n_tokens": pa.array(np.diff(first)),
-                "n_known": pa.array(np.bincount(owner, count > 0, size).astype(np.int64)),
+                "doc_id": pa.array(ids), "held_out": pa.array(~_training(ids, folds)), "n_tokens": pa.array(np.diff(coded.first)),
+                "n_known": pa.array(np.bincount(owner, coded.count > 0, size).astype(np.int64)),
                 "train_tokens": pa.array(np.full(size, model.tokens)), "base_score": pa.array(np.bincount(owner, base, size)),
                 "score": pa.array(score),
                 "bits_per_byte": pa.array(-score * np.log2(10) / np.maximum(1, [len(t) for t in texts])),
@@ -208,14 +318,3 @@ def learn_and_score(docs: DataFrame, folds: int = 10, doc_id: str = "doc_id", te
         scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
         "score double, bits_per_byte double"
     ))
-
-
-def _model(cells: np.ndarray) -> Model:
-    smoothed = cells[:, 0] + _SMOOTH * cells[:, 1]
-    smoothed[0] += _SMOOTH  # the unknown word
-    tree = np.concatenate([np.zeros(256), smoothed])
-    for node in range(255, 0, -1):
-        tree[node] = tree[2 * node] + tree[2 * node + 1]
-    right = np.full(256, 0.5)
-    right[1:] = tree[3::2] / np.maximum(tree[1:256], 1e-300)
-    return Model(int(cells[:, 0].sum()), int(cells[:, 1].sum()), np.clip(right, 1e-12, 1 - 1e-12), np.maximum(smoothed, 1e-300))

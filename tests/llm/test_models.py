@@ -139,14 +139,24 @@ def test_short_texts_score_by_the_exact_counts_of_their_contexts(spark):
     tokens = {i: [*lower(t), None] for i, t in rows}
     held = {i for i in tokens if zlib.crc32(str(i).encode()) % 10 == 0}
     count = Counter(w for i, t in tokens.items() if i not in held for w in t)
-    cell = {w: int(words(w.encode(), lower=True)[2][0]) >> 56 if w else 0x58 for w in count} | {"?": 0}
-    path = lambda w: [(d, cell[w] >> (8 - d)) for d in range(9)]
-    smooth = Counter({(8, 0): 0.1})
-    for w, n in count.items():
-        smooth[8, cell[w]] += n + 0.1
-    for d in range(7, -1, -1):
-        for k in range(1 << d):
-            smooth[d, k] = smooth[d + 1, 2 * k] + smooth[d + 1, 2 * k + 1]
+    place = {w: int(words(w.encode(), lower=True)[2][0]) if w else 0x5851F42D4C957F2D for w in count}
+    grade = {w: n >> (k := max(0, n.bit_length() - 5)) << k for w, n in count.items()}
+    order = ["?", *sorted(count, key=lambda w: (grade[w], place[w]))]
+    alike = {g: [count[w] + 0.1 for w in count if grade[w] == g] for g in set(grade.values())}
+    below = np.cumsum([0, 0.1, *(sum(alike[grade[w]]) / len(alike[grade[w]]) for w in order[1:])])
+    nodes = {w: [] for w in order}
+
+    def split(low: int, high: int) -> None:
+        if high - low > 1:
+            half = (below[low] + below[high]) / 2
+            middle = min(range(low + 1, high), key=lambda k: (round(abs(below[k] - half), 6), k))
+            for a, b in ((low, middle), (middle, high)):
+                for w in order[a:b]:
+                    nodes[w].append(((low, high), (a, b), (below[b] - below[a]) / (below[high] - below[low])))
+                split(a, b)
+
+    split(0, len(order))
+    path = lambda w: [(0, len(order)), *(after for _, after, _ in nodes[w])]
     coded = {i: ["", "", *(w if count[w] else "?" for w in t)] for i, t in tokens.items()}
     contexts = lambda t, k: [("" if t[k - 1] == "?" else t[k - 1],), tuple("" if w == "?" else w for w in t[k - 2 : k])]
     seen = Counter((c, n) for i, t in coded.items() if i not in held for k in range(2, len(t)) for c in contexts(t, k) for n in path(t[k]))
@@ -155,9 +165,7 @@ def test_short_texts_score_by_the_exact_counts_of_their_contexts(spark):
         total = 0.0
         for k in range(2, len(coded[i])):
             w = coded[i][k]
-            total += math.log((count[w] + 0.1) / smooth[8, cell[w]])
-            for node, after in zip(path(w), path(w)[1:], strict=False):
-                share = min(max(smooth[after] / smooth[node], 1e-12), 1 - 1e-12)
+            for node, after, share in nodes[w]:
                 flat = math.log(share / (1 - share))
                 logit = flat
                 for c in contexts(coded[i], k):
@@ -166,3 +174,10 @@ def test_short_texts_score_by_the_exact_counts_of_their_contexts(spark):
                 total -= math.log1p(math.exp(-logit))
         assert math.isclose(found[i], total / math.log(10), rel_tol=1e-6)
     assert len(short) > 10
+
+
+def test_contexts_tell_every_word_from_all_others(spark):
+    # Each first word always has the same word after it, out of 3000 that are all equally frequent.
+    rows = [(i, " ".join(f"first{k} next{k}" for k in range(i % 100, 3000, 100))) for i in range(400)]
+    found = [r for r in learn_and_score(table(spark, rows), 10).collect() if r["held_out"]]
+    assert sum(r["score"] for r in found) > 0.72 * sum(r["base_score"] for r in found) > -math.inf
