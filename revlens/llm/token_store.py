@@ -26,6 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from revlens.llm.tokens import encoder
 
 SEGMENT_IDS = 1 << 18
 _BLOCK_BYTES = 64
+_PART_BYTES = 4_000_000
 _SCHEMA = (
     "shard int, first long, n_ids long, docs array<long>, counts array<long>, "
     "chunks array<binary>, more array<binary>, ranks array<binary>"
@@ -88,6 +90,14 @@ class Codes:
         return out
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of a few megabytes of text."""
+    size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // _PART_BYTES)) + 1
+    for lo, hi in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+        yield batch.slice(lo, hi - lo)
+
+
 def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                 doc_id: str = "doc_id", text: str = "text") -> None:
     """Tokenize every document and write the store to `path`.
@@ -101,7 +111,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         from pyspark import TaskContext
 
         shard, first, encode = TaskContext.get().partitionId(), 0, encoder(definition.value).encode
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             ids, counts = encode(batch.column(1).to_pylist())
             ends = np.cumsum(counts)
             marked = np.insert(ids, ends, np.uint32(end_id))

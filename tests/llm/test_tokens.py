@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import table, texts
 from tokenizers import Tokenizer
@@ -24,6 +25,22 @@ def test_chunks_give_the_ids_of_whole_texts(encode):
     assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == [encode(t) for t in rows]
 
 
+def test_known_words_are_looked_up_on_any_line(monkeypatch, encode):
+    encoder = ChunkEncoder(read_tokenizer(tokenizer_file()))
+    words = [f"word{i}" for i in range(500)]
+    encoder.encode([" ".join(["", *words]), *words, "\n"])
+    monkeypatch.setattr(encoder, "_fresh", lambda chunks: pytest.fail(f"encoded again: {chunks}"))
+    text = "\n".join(f"{a} {b}" for a, b in zip(words, reversed(words), strict=True))
+    assert encoder.encode([text])[0].tolist() == encode(text)
+
+
+def test_large_batches_are_encoded_in_parts(monkeypatch):
+    monkeypatch.setattr(token_store, "_PART_BYTES", 10)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4, 5], "text": ["abcdef", None, "abcdef", "", "a" * 30]})
+    parts = list(token_store._parts(batch))
+    assert [r for p in parts for r in p.to_pylist()] == batch.to_pylist() and len(parts) == 3
+
+
 def test_any_code_is_read_on_its_own():
     ids = np.random.default_rng(5).integers(0, 1 << 32, 5000, np.uint32) >> np.tile([0, 8, 16, 25], 1250).astype(np.uint32)
     levels = token_store.encode_levels(ids)
