@@ -87,7 +87,7 @@ Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def ask(
     blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", earlier: str = "", key_bytes: int = 8, squeeze: bool = False,
-    total: Answer | None = None, keep: bool = True, more: bool = False, spread: int = 1,
+    total: Answer | None = None, keep: bool = True, more: bool = False,
 ) -> DataFrame:
     """Add to each block a column `name`: what `answer` says about each of its keys, in ascending key order.
 
@@ -105,10 +105,9 @@ def ask(
     With keep=False the answers are not written as a table, which saves disk where they are read only once.
     With more=True an answer also has a varying count of further numbers for each entry: answer(group, numbers)
     returns the rows, these counts and all further numbers, and the blocks carry the latter in a column `<name>_more`.
-    With `spread` shards for each block, a shard of very many keys takes less memory.
     """
     pack = _squeezed if squeeze else _packed
-    shards = max(1, blocks.count()) * spread
+    shards = max(1, blocks.count())
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -296,7 +296,7 @@ def learn_and_score(docs: DataFrame, folds: int = 10, doc_id: str = "doc_id", te
     grades = asked.select("counts_total").mapInArrow(totals, "key long, grade long, v long, n long").toArrow()
     found = np.stack([c.to_numpy() for c in grades.columns], axis=1)
     sent = docs.sparkSession.sparkContext.broadcast(Model.of(found))
-    asked = blocks.ask(asked.drop("counts_total"), followers, _branched, "seen", earlier="counts", squeeze=True, keep=False, more=True, spread=3)
+    asked = blocks.ask(asked.drop("counts_total"), followers, _branched, "seen", earlier="counts", squeeze=True, keep=False, more=True)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
