@@ -64,7 +64,7 @@ def write_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
                     block += 1
 
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    return materialize(rows.mapInArrow(packed, BLOCK_SCHEMA), "blocks")
+    return materialize(rows.mapInArrow(packed, BLOCK_SCHEMA), "blocks", by="block")
 
 
 def with_missing_ids(results: DataFrame) -> DataFrame:
@@ -82,12 +82,12 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.nda
 
 
 Keys = Callable[[np.ndarray, list[bytes], np.ndarray], tuple[np.ndarray, ...]]
-Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Answer = Callable[..., np.ndarray]
 
 
 def ask(
     blocks: DataFrame, keys: Keys, answer: Answer, name: str = "answers", earlier: str = "", key_bytes: int = 8, squeeze: bool = False,
-    total: Answer | None = None, keep: bool = True, more: bool = False,
+    total: Answer | None = None, gathered: bool = True, more: bool = False,
 ) -> DataFrame:
     """Add to each block a column `name`: what `answer` says about each of its keys, in ascending key order.
 
@@ -102,9 +102,11 @@ def ask(
 
     total(keys, said) gets every distinct key of a shard once, with what was answered, and returns
     numbers that the blocks carry in a column `<name>_total`, those of each shard in one place.
-    With keep=False the answers are not written as a table, which saves disk where they are read only once.
-    With more=True an answer also has a varying count of further numbers for each entry: answer(group, numbers)
-    returns the rows, these counts and all further numbers, and the blocks carry the latter in a column `<name>_more`.
+    With gathered=False the answers are written as the shards give them and gathered by block when they are read. That saves disk
+    where they are large and read only once, since the questions are gone by then.
+    With more=True an answer also has a varying count of further numbers for each entry: answer(group, numbers, first)
+    gets the place of each block's first entry as well and returns the rows, these counts and all further numbers, and the
+    blocks carry the latter in a column `<name>_more`.
     """
     pack = _squeezed if squeeze else _packed
     shards = max(1, blocks.count())
@@ -135,10 +137,12 @@ def ask(
         ends, further, totals = np.cumsum([len(f) for f in found]), [None] * len(found), [None] * len(found)
         found = np.concatenate(found)
         distinct, at = np.unique(found, return_inverse=True)
-        said = answer(at, np.concatenate([_unpacked(n) for n in group["numbers"].to_pylist()]))
+        numbers = np.concatenate([_unpacked(n) for n in group["numbers"].to_pylist()])
         if more:
-            said, sizes, others = said
+            said, sizes, others = answer(at, numbers, np.append(0, ends[:-1]))
             further = [pack(o) if len(o) else None for o in np.split(others, np.append(0, np.cumsum(sizes))[ends[:-1]])]
+        else:
+            said = answer(at, numbers)
         if total:
             one = np.empty(len(distinct), np.int64)
             one[at] = np.arange(len(at))
@@ -153,11 +157,13 @@ def ask(
     replies = (
         blocks.mapInArrow(sent, "shard long, block long, keys binary, numbers binary")
         .groupBy("shard").applyInArrow(answered, "block long, shard long, said binary, total binary, more binary")
-        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "said", *extra))).alias("replies"))
     )
+    if not gathered:
+        replies = materialize(replies, "replies", free=True)
     # One row per shard in each list. A block without keys gets no answers.
-    if keep:
-        replies = materialize(replies, "replies")
+    replies = replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "said", *extra))).alias("replies"))
+    if gathered:
+        replies = materialize(replies, "replies", free=True)
     return blocks.join(replies, "block", "left").select(
         blocks["*"], F.col("replies.said").alias(name), *[F.col(f"replies.{e}").alias(f"{name}_{e}") for e in extra]
     )

@@ -1,6 +1,7 @@
 """Near duplicates, leaks, neighbours, language and scores against direct evaluation on made-up rows."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from revlens.llm.decontamination import find_leaks
 from revlens.llm.hashing import words
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.neighbours import nearest
-from revlens.llm.scoring import learn_and_score
+from revlens.llm.scoring import _branched, learn_and_score
 
 
 def lower(text: str | None) -> list[str]:
@@ -181,3 +182,15 @@ def test_contexts_tell_every_word_from_all_others(spark):
     rows = [(i, " ".join(f"first{k} next{k}" for k in range(i % 100, 3000, 100))) for i in range(400)]
     found = [r for r in learn_and_score(table(spark, rows), 10).collect() if r["held_out"]]
     assert sum(r["score"] for r in found) > 0.72 * sum(r["base_score"] for r in found) > -math.inf
+
+
+def test_contexts_of_a_shard_need_little_more_memory_than_their_rows():
+    n, random = 600_000, np.random.default_rng(13)
+    context, code = np.sort(random.integers(0, n // 4, n)), random.integers(0, 1 << 20, n) << 42
+    numbers = np.stack([np.ones(n, np.int64), code[np.lexsort((code, context))]], axis=1).ravel()
+    tracemalloc.start()
+    try:
+        _branched(np.unique(context, return_inverse=True)[1], numbers, np.zeros(1, np.int64))
+        assert tracemalloc.get_traced_memory()[1] < 110 * n
+    finally:
+        tracemalloc.stop()
