@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.worker import give_back, giving_back
 from revlens.session import materialize
 
 BLOCK_BYTES = 6_000_000
@@ -153,10 +154,15 @@ def ask(
             "total": pa.array(totals, pa.binary()), "more": pa.array(further, pa.binary()),
         })
 
+    def replied(group: pa.Table) -> pa.Table:
+        replies = answered(group)
+        give_back()
+        return replies
+
     extra = ["total"] * bool(total) + ["more"] * more
     replies = (
-        blocks.mapInArrow(sent, "shard long, block long, keys binary, numbers binary")
-        .groupBy("shard").applyInArrow(answered, "block long, shard long, said binary, total binary, more binary")
+        blocks.mapInArrow(giving_back(sent), "shard long, block long, keys binary, numbers binary")
+        .groupBy("shard").applyInArrow(replied, "block long, shard long, said binary, total binary, more binary")
     )
     if not gathered:
         replies = materialize(replies, "replies", free=True)

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 
 from revlens.llm import blocks
 from revlens.llm.hashing import mix, words
+from revlens.llm.worker import giving_back
 
 _END = np.uint64(0x5851F42D4C957F2D)
 # A context is known by the upper 40 bits of its hash; the others number the words of a block.
@@ -414,6 +415,6 @@ def learn_and_score(docs: DataFrame, folds: int = 10, doc_id: str = "doc_id", te
             })
 
     return blocks.with_missing_ids(asked.mapInArrow(
-        scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+        giving_back(scored), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
         "score double, bits_per_byte double"
     ))

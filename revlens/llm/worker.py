@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+import ctypes
+import sys
+from collections.abc import Callable, Hashable, Iterator
 from typing import Any
 
 import pyarrow as pa
 
+Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 _KEPT: dict[Hashable, Any] = {}
 
 
@@ -21,3 +24,20 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
         pa.default_memory_pool().release_unused()
         _KEPT[key] = make()
     return _KEPT[key]
+
+
+def give_back() -> None:
+    """Return freed memory to the system. An idle worker would otherwise keep it beside those that work."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def giving_back(work: Work) -> Work:
+    """`work` on a task's batches, after which the worker gives back its memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        give_back()
+
+    return run

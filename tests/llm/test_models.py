@@ -1,11 +1,13 @@
 """Near duplicates, leaks, neighbours, language and scores against direct evaluation on made-up rows."""
 
 import math
+import sys
 import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from corpus import WORD, table, texts
 
 from revlens.llm import language
@@ -14,6 +16,7 @@ from revlens.llm.hashing import words
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.neighbours import nearest
 from revlens.llm.scoring import _branched, learn_and_score
+from revlens.llm.worker import giving_back
 
 
 def lower(text: str | None) -> list[str]:
@@ -194,3 +197,19 @@ def test_contexts_of_a_shard_need_little_more_memory_than_their_rows():
         assert tracemalloc.get_traced_memory()[1] < 110 * n
     finally:
         tracemalloc.stop()
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads /proc")
+def test_a_worker_gives_back_what_a_task_used():
+    resident = lambda: int(open("/proc/self/statm").read().split()[1]) * 4096
+
+    def work(batches):
+        parts = [np.ones(12_000) for _ in range(2000)]  # too small to be given back one by one
+        last = np.ones(1000)
+        yield from batches
+        del parts
+        yield last
+
+    before = resident()
+    assert len(list(giving_back(work)(iter([1, 2])))) == 3
+    assert resident() - before < 50_000_000
